@@ -32,12 +32,27 @@ def _cut(df: DataFrame, rnd: int, every: int) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _weighted_edges(edges: DataFrame, weight: str | None) -> DataFrame:
+    """Edges with their transition factor, hash-partitioned by source and kept for the loop.
+
+    Ranks are kept hash-partitioned by vertex id with the same partition count,
+    so the per-round join of ranks onto edges needs no shuffle; the only
+    exchange of a round is the one that combines messages per receiver.
+    """
     return (transition_weights(edges, weight)
             .select("src", "dst", F.col("p").alias("w"))
+            .repartition(_partitions(edges), "src")
             .persist(StorageLevel.MEMORY_AND_DISK))
 
 
+def _by_id(df: DataFrame) -> DataFrame:
+    return df.repartition(_partitions(df), "id")
+
+
 def _received(e: DataFrame, ranks: DataFrame) -> DataFrame:
     return (e.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("id"))
@@ -52,7 +67,7 @@ def pagerank_converged(edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
     pass without convergence.
     """
     e = _weighted_edges(edges, None)
-    ranks = endpoint_ids(edges).select("id", F.lit(1.0).alias("rank")).persist()
+    ranks = _by_id(endpoint_ids(edges).select("id", F.lit(1.0).alias("rank"))).persist()
     for rnd in range(max_iter):
         nxt = (ranks.join(_received(e, ranks), "id", "left")
                .select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank"),
@@ -80,7 +95,7 @@ def pagerank_pregel(edges: DataFrame, iterations: int = 20, reset: float = 0.15,
     """
     e = _weighted_edges(edges, None)
     state = endpoint_ids(edges).select("id", F.lit(reset).alias("rank"), F.lit(True).alias("active"))
-    state = state.persist()
+    state = _by_id(state).persist()
     for rnd in range(iterations):
         got = _received(e, state.where("active"))
         state = (state.join(got, "id", "left")
@@ -114,7 +129,7 @@ def pagerank_weighted(edges: DataFrame, iterations: int = 20, damping: float = 0
     so a vertex without incoming edges holds ``(1 - damping) / N``.
     """
     e = _weighted_edges(edges, weight)
-    vertices = endpoint_ids(edges).persist()
+    vertices = _by_id(endpoint_ids(edges)).persist()
     n = vertices.count()
     base = (1.0 - damping) / n if n else 0.0
     ranks = vertices.select("id", F.lit(1.0 / n if n else 0.0).alias("rank"))

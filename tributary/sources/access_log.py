@@ -32,29 +32,23 @@ ACCESS_LOG_COLUMNS = ["ip", "identd", "user_id", "raw_time", "ts", "date", "meth
 _SEP = "\u0000"
 
 
-def _groups(line: Column) -> list[Column]:
-    packed = F.regexp_replace(line, REQUEST_PATTERN + r"(?s:.*)$",
-                              _SEP.join(f"${i}" for i in range(1, 10)))
-    parts = F.split(packed, _SEP)
-    clean = F.size(parts) == len(GROUPS)
-    return [F.when(clean, parts.getItem(i))
-             .otherwise(F.regexp_extract(line, REQUEST_PATTERN, i + 1))
-            for i in range(len(GROUPS))]
-
-
 def _time_fields(raw_time: Column) -> dict[str, Column]:
-    def part(i: int) -> Column:
-        return F.regexp_extract(raw_time, TIME_PATTERN, i)
+    """Instant and local date of a bracket time; NULL unless it is a real calendar time.
 
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), part(2)).cast("int")
-    day, year = part(1).cast("int"), part(3).cast("int")
-    hour, minute = part(4).cast("int"), part(5).cast("int")
-    second = part(6).cast("decimal(8,6)")
-    offset = F.concat(part(7), part(8), F.lit(":"), part(9))
-    ok = raw_time.rlike(TIME_PATTERN) & (month > 0)
-    ts = F.when(ok, F.try_make_timestamp(year, month, day, hour, minute, second, offset))
-    date = F.when(ts.isNotNull(), F.make_date(year, month, day))
-    return {"ts": ts, "date": date}
+    The text has a fixed layout once it matches :data:`TIME_PATTERN`, so the
+    fields are cut by position after one pattern test.
+    """
+    def part(pos: int, length: int) -> Column:
+        return F.substring(raw_time, pos, length)
+
+    ok = raw_time.rlike(TIME_PATTERN)
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), part(4, 3)).cast("int")
+    day, year = part(1, 2).cast("int"), part(8, 4).cast("int")
+    hour, minute = part(13, 2).cast("int"), part(16, 2).cast("int")
+    second = part(19, 2).cast("decimal(8,6)")
+    offset = F.concat(part(22, 3), F.lit(":"), part(25, 2))
+    ts = F.when(ok & (month > 0), F.try_make_timestamp(year, month, day, hour, minute, second, offset))
+    return {"ts": ts, "year": year, "month": month, "day": day}
 
 
 def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -63,27 +57,36 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Columns: the eleven request columns (NULL when the line did not parse),
     ``parsed`` and the original ``line``. Use :func:`ingest_access_log` for the
     parsed requests only and :func:`quarantined_lines` for the rest.
+
+    The work is staged in successive projections so that each regular
+    expression runs once per line (Catalyst keeps a projection separate rather
+    than repeat an expensive expression in several places).
     """
     line = F.col(line_col)
-    matched = F.coalesce(line.rlike(REQUEST_PATTERN), F.lit(False))
-    staged = lines.select(
-        line.alias("line"), matched.alias("_m"),
-        *[F.when(matched, g).alias(n) for g, n in zip(_groups(line), GROUPS)])
+    s1 = lines.select(line.alias("line"),
+                      F.coalesce(line.rlike(REQUEST_PATTERN), F.lit(False)).alias("_m"))
+    packed = F.regexp_replace(F.col("line"), REQUEST_PATTERN + r"(?s:.*)$",
+                              _SEP.join(f"${i}" for i in range(1, 10)))
+    s2 = s1.select("line", "_m", F.when(F.col("_m"), F.split(packed, _SEP)).alias("_p"))
+    clean = F.size("_p") == len(GROUPS)
+    s3 = s2.select("line", "_m", *[
+        F.when(F.col("_m"), F.when(clean, F.col("_p").getItem(i))
+               .otherwise(F.regexp_extract(F.col("line"), REQUEST_PATTERN, i + 1))).alias(n)
+        for i, n in enumerate(GROUPS)])
     t = _time_fields(F.col("raw_time"))
-    size_ok = F.col("size_text").rlike(r"^(-|\d+)$")
     size = F.when(F.col("size_text") == "-", F.lit(0).cast("bigint")) \
         .otherwise(F.col("size_text").try_cast("bigint"))
-    typed = staged.select(
-        "line", "ip", "identd", "user_id", "raw_time", t["ts"].alias("ts"),
-        t["date"].alias("date"), "method", "endpoint", "protocol",
-        F.col("status_text").cast("int").alias("status"),
-        size.alias("content_size"),
-        (F.col("_m") & size_ok).alias("_ok"))
+    s4 = s3.select("line", "ip", "identd", "user_id", "raw_time", "method", "endpoint", "protocol",
+                   F.col("status_text").cast("int").alias("status"), size.alias("content_size"),
+                   (F.col("_m") & F.col("size_text").rlike(r"^(-|\d+)$")).alias("_ok"),
+                   t["ts"].alias("ts"), t["year"].alias("_y"), t["month"].alias("_mo"), t["day"].alias("_d"))
     parsed = F.coalesce(F.col("_ok") & F.col("ts").isNotNull() & F.col("content_size").isNotNull(),
                         F.lit(False))
-    return typed.select(
-        *[F.when(parsed, F.col(c)).alias(c) for c in ACCESS_LOG_COLUMNS],
-        parsed.alias("parsed"), "line")
+    s5 = s4.select("*", parsed.alias("parsed"))
+    date = F.when(F.col("parsed"), F.make_date("_y", "_mo", "_d")).alias("date")
+    cols = {c: F.when(F.col("parsed"), F.col(c)).alias(c) for c in ACCESS_LOG_COLUMNS if c != "date"}
+    cols["date"] = date
+    return s5.select(*[cols[c] for c in ACCESS_LOG_COLUMNS], "parsed", "line")
 
 
 def ingest_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -55,7 +55,8 @@ def own_point_cell(grid: Grid = NYC) -> F.Column:
 
 def assign_grid_cells(rides: DataFrame, grid: Grid = NYC) -> DataFrame:
     """``ride_id, is_start, event_time, cell, cell_lon, cell_lat`` of the event's own point."""
-    return (rides.select("ride_id", "is_start", event_time().alias("event_time"),
+    et = F.col("event_time") if "event_time" in rides.columns else event_time()
+    return (rides.select("ride_id", "is_start", et.alias("event_time"),
                          own_point_cell(grid).alias("cell"))
             .withColumn("cell_lon", cell_center_lon(F.col("cell"), grid))
             .withColumn("cell_lat", cell_center_lat(F.col("cell"), grid)))
@@ -146,8 +147,9 @@ def tag_terminals(rides: DataFrame, grid: Grid = NYC, terminals=TERMINAL_CELLS)
     terminal = F.lit(None).cast("int")
     for t, c in reversed(terminals):
         terminal = F.when(cell == F.lit(c), F.lit(t)).otherwise(terminal)
+    et = F.col("event_time") if "event_time" in rides.columns else event_time()
     out = rides.where(in_box(lon, lat, grid)).select(
-        "ride_id", "is_start", terminal.alias("terminal"), event_time().alias("event_time"))
+        "ride_id", "is_start", terminal.alias("terminal"), et.alias("event_time"))
     return out.where(F.col("terminal").isNotNull())
 
 

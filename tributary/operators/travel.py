@@ -20,8 +20,9 @@ def model_inputs(rides: DataFrame, grid: Grid = NYC) -> DataFrame:
     """City events with ``event_time, cell`` (of the end point), ``distance``, ``bucket``, ``minutes`` (ENDs)."""
     args = (F.col("start_lon"), F.col("start_lat"), F.col("end_lon"), F.col("end_lat"))
     minutes = (F.unix_millis("end_time") - F.unix_millis("start_time")) / F.lit(60000.0)
+    et = F.col("event_time") if "event_time" in rides.columns else event_time()
     return cleanse_rides(rides, grid).select(
-        "ride_id", "is_start", event_time().alias("event_time"),
+        "ride_id", "is_start", et.alias("event_time"),
         cell_id(F.col("end_lon"), F.col("end_lat"), grid).alias("cell"),
         trip_distance(*args).alias("distance"), direction_bucket(trip_direction(*args)).alias("bucket"),
         F.when(~F.col("is_start"), minutes).alias("minutes"))

@@ -1,0 +1,52 @@
+"""Keyed event-time state for ``applyInPandasWithState``.
+
+The stateful jobs buffer each key's rows until the watermark passes them and
+then process them in event-time order, which is what makes a stream's result
+independent of arrival order. The buffer is kept as one Arrow IPC blob per key
+(any row schema fits), and each key's event-time timeout is set to its
+earliest pending deadline so that a quiet key still drains when the watermark
+moves on.
+"""
+
+from __future__ import annotations
+
+import io
+
+import pandas as pd
+import pyarrow as pa
+
+
+def to_blob(pdf: pd.DataFrame) -> bytes:
+    table = pa.Table.from_pandas(pdf.reset_index(drop=True), preserve_index=False)
+    sink = io.BytesIO()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue()
+
+
+def from_blob(blob: bytes | None, columns: list[str]) -> pd.DataFrame:
+    if not blob:
+        return pd.DataFrame({c: pd.Series(dtype="object") for c in columns})
+    with pa.ipc.open_stream(io.BytesIO(blob)) as reader:
+        return reader.read_all().to_pandas()
+
+
+def gather(buffered: pd.DataFrame, batches) -> pd.DataFrame:
+    """The buffered rows plus every new batch, as one frame."""
+    frames = [b for b in batches if len(b)]
+    if len(buffered):
+        frames.insert(0, buffered)
+    if not frames:
+        return buffered
+    return pd.concat(frames, ignore_index=True)
+
+
+def micros(ts: pd.Series) -> pd.Series:
+    """Timestamps (tz-aware or naive UTC) as integer microseconds since the epoch."""
+    s = pd.to_datetime(ts, utc=True)
+    return (s - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)
+
+
+def next_timeout_ms(pending_us: int, watermark_ms: int) -> int:
+    """A timeout that fires once the watermark reaches ``pending_us``; must lie beyond the watermark."""
+    return max(-(-pending_us // 1000), watermark_ms + 1)

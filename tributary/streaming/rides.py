@@ -14,7 +14,7 @@ from tributary.functions.geo import NYC, Grid
 from tributary.operators import rides as ops
 from tributary.sources.rides import parse_ride_messages
 from tributary.sources.topic import read_topic
-from tributary.streaming.runner import END_OF_INPUT, run_to_table
+from tributary.streaming.runner import END_OF_INPUT, BoundedReplay
 from tributary.streaming.sources import ride_events, watermarked
 
 
@@ -72,15 +72,18 @@ def popular_places_sql_stream(spark: SparkSession, events: DataFrame, view: str
     return spark.sql(POPULAR_PLACES_QUERY.format(view=view, threshold=threshold))
 
 
-def topic_ride_events(spark: SparkSession, topic_path: str, run_dir: str | None,
+def topic_ride_events(spark: SparkSession, topic_path: str, replay: BoundedReplay | None,
                       delay: str = "60 seconds") -> DataFrame:
-    """Ride events decoded from a topic folder read as a stream from the earliest offset."""
+    """Ride events decoded from a topic folder read as a stream from the earliest offset.
+
+    For a bounded replay the end of input is an ordinary message, a START
+    stamped with the end-of-input time, published to a second topic after the
+    data has drained.
+    """
     msgs = read_topic(spark, topic_path, stream=True)
-    if run_dir:
-        end = END_OF_INPUT.strftime("%Y-%m-%d %H:%M:%S")
-        marker = spark.createDataFrame([("", f"0,START,{end},1970-01-01 00:00:00,,,,,")], "key string, value string")
-        marker.write.mode("append").parquet(f"{run_dir}/end-of-topic")
-        msgs = msgs.unionByName(spark.readStream.schema("key string, value string").parquet(f"{run_dir}/end-of-topic"))
+    if replay is not None:
+        msgs = replay.mark_with_row(msgs, "end-of-topic",
+                                    ("", f"0,START,{END_OF_INPUT:%Y-%m-%d %H:%M:%S},1970-01-01 00:00:00,,,,,"))
     decoded = parse_ride_messages(msgs).withColumn("event_time", ops.event_time())
     ev = watermarked(decoded, "event_time", delay, ["ride_id", "is_start"])
     return ev.where("parsed").drop("parsed", "value")
@@ -140,31 +143,35 @@ def place_documents(places: DataFrame, grid: Grid = NYC) -> DataFrame:
 
 # --- replay runners -------------------------------------------------------------
 
-def _run(spark: SparkSession, result: DataFrame, run_dir: str) -> DataFrame:
-    run_to_table(result, f"{run_dir}/out", f"{run_dir}/checkpoint")
-    return spark.read.parquet(f"{run_dir}/out")
+def _run(spark: SparkSession, replay: BoundedReplay, result: DataFrame) -> DataFrame:
+    return spark.read.parquet(replay.run(result))
 
 
 def run_popular_places(spark: SparkSession, data_dir: str, run_dir: str, min_count: int = 20) -> DataFrame:
-    return _run(spark, popular_places_stream(ride_events(spark, data_dir, run_dir), min_count), run_dir)
+    r = BoundedReplay(spark, run_dir)
+    return _run(spark, r, popular_places_stream(ride_events(spark, data_dir, r), min_count))
 
 
 def run_popular_places_sql(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
-    q = popular_places_sql_stream(spark, ride_events(spark, data_dir, run_dir))
-    return _run(spark, q, run_dir)
+    r = BoundedReplay(spark, run_dir)
+    return _run(spark, r, popular_places_sql_stream(spark, ride_events(spark, data_dir, r)))
 
 
 def run_popular_places_from_topic(spark: SparkSession, topic_path: str, run_dir: str) -> DataFrame:
-    return _run(spark, popular_places_stream(topic_ride_events(spark, topic_path, run_dir)), run_dir)
+    r = BoundedReplay(spark, run_dir)
+    return _run(spark, r, popular_places_stream(topic_ride_events(spark, topic_path, r)))
 
 
 def run_terminal_hourly_counts(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
-    return _run(spark, terminal_hourly_counts_stream(ride_events(spark, data_dir, run_dir)), run_dir)
+    r = BoundedReplay(spark, run_dir)
+    return _run(spark, r, terminal_hourly_counts_stream(ride_events(spark, data_dir, r)))
 
 
 def run_busiest_terminal(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
-    return _run(spark, busiest_terminal_stream(ride_events(spark, data_dir, run_dir)), run_dir)
+    r = BoundedReplay(spark, run_dir)
+    return _run(spark, r, busiest_terminal_stream(ride_events(spark, data_dir, r)))
 
 
 def run_long_ride_alerts(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
-    return _run(spark, long_ride_alerts_stream(ride_events(spark, data_dir, run_dir)), run_dir)
+    r = BoundedReplay(spark, run_dir)
+    return _run(spark, r, long_ride_alerts_stream(ride_events(spark, data_dir, r)))

@@ -48,17 +48,36 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructTy
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
-def end_marker_stream(spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
-    """A stream holding one end-of-input row of ``schema``, written to ``folder``."""
+def _mkdirs(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+
+
+def finish_input(spark: SparkSession, schema: StructType, folder: str) -> None:
+    """Declare the input complete: write the end-of-input row into the marker folder."""
     row = [END_OF_INPUT if isinstance(f.dataType, TimestampType) else None for f in schema.fields]
     nullable = StructType([f.__class__(f.name, f.dataType, True) for f in schema.fields])
     spark.createDataFrame([row], nullable).coalesce(1).write.mode("append").parquet(folder)
+
+
+def end_marker_stream(spark: SparkSession, schema: StructType, folder: str, finish: bool = True) -> DataFrame:
+    """The stream of the marker folder; with ``finish`` the end-of-input row is written first.
+
+    A run that will be resumed later starts with ``finish=False`` (the folder
+    exists but is empty) so that its plan, and therefore its checkpoint,
+    matches the final run.
+    """
+    nullable = StructType([f.__class__(f.name, f.dataType, True) for f in schema.fields])
+    _mkdirs(spark, folder)
+    if finish:
+        finish_input(spark, schema, folder)
     return spark.readStream.schema(nullable).parquet(folder)
 
 
-def with_end_marker(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:
-    """``stream`` followed by an end-of-input marker row (see the module notes)."""
-    marker = end_marker_stream(spark, stream.schema, folder)
+def with_end_marker(spark: SparkSession, stream: DataFrame, folder: str, finish: bool = True) -> DataFrame:
+    """``stream`` unioned with its end-of-input marker stream (see the module notes)."""
+    marker = end_marker_stream(spark, stream.schema, folder, finish)
     return stream.unionByName(marker)
 
 
@@ -84,6 +103,57 @@ def run_to_table(df: DataFrame, out_dir: str, checkpoint_dir: str, output_mode:
         raise q.exception()
 
 
+class BoundedReplay:
+    """Replays finite inputs through a streaming query and drains it completely.
+
+    Every input stream gets an end-of-input marker stream through :meth:`mark`.
+    :meth:`run` first drains the data (the marker folders are still empty),
+    then writes the markers and resumes the query from its checkpoint, so the
+    markers arrive strictly after the last data batch, however the data was
+    cut into micro-batches. ``finish=False`` stops after the first phase,
+    leaving a query that a later run (with more input) resumes.
+    """
+
+    def __init__(self, spark: SparkSession, run_dir: str):
+        self.spark = spark
+        self.run_dir = run_dir.rstrip("/")
+        self.markers: list[tuple[str, StructType]] = []
+
+    def mark(self, stream: DataFrame, name: str = "end-of-input") -> DataFrame:
+        folder = f"{self.run_dir}/{name}"
+        self.markers.append((folder, stream.schema))
+        return with_end_marker(self.spark, stream, folder, finish=False)
+
+    def mark_with_row(self, stream: DataFrame, name: str, row: tuple) -> DataFrame:
+        """Like :meth:`mark`, with a caller-given end-of-input row (for streams without a time column)."""
+        folder = f"{self.run_dir}/{name}"
+        nullable = StructType([f.__class__(f.name, f.dataType, True) for f in stream.schema.fields])
+        self.markers.append((folder, nullable, row))
+        _mkdirs(self.spark, folder)
+        return stream.unionByName(self.spark.readStream.schema(nullable).parquet(folder))
+
+    def finish(self) -> None:
+        for folder, schema, *row in self.markers:
+            if row:
+                self.spark.createDataFrame([row[0]], schema).coalesce(1).write.mode("append").parquet(folder)
+            else:
+                finish_input(self.spark, schema, folder)
+
+    def run(self, df: DataFrame, output_mode: str = "append", finish: bool = True,
+            handler: Callable[[DataFrame, int], None] | None = None) -> str:
+        """Run ``df`` into ``<run_dir>/out`` (or ``handler``); returns the output folder."""
+        out, ckpt = f"{self.run_dir}/out", f"{self.run_dir}/checkpoint"
+        phases = [False, True] if finish and self.markers else [False]
+        for last in phases:
+            if last:
+                self.finish()
+            if handler is None:
+                run_to_table(df, out, ckpt, output_mode)
+            else:
+                run_foreach_batch(df, handler, ckpt, output_mode)
+        return out
+
+
 def run_foreach_batch(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint_dir: str,
                       output_mode: str = "update") -> None:
     """Run a streaming query whose micro-batches go to ``handler(batch_df, batch_id)``.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators.rides import RIDE_COLUMNS, event_time
-from tributary.streaming.runner import drop_end_marker, table_stream, with_end_marker
+from tributary.streaming.runner import BoundedReplay, drop_end_marker, table_stream
 
 
 def watermarked(df: DataFrame, time_col: str, delay: str, keys: list[str]) -> DataFrame:
@@ -23,23 +23,23 @@ def watermarked(df: DataFrame, time_col: str, delay: str, keys: list[str]) -> Da
     return drop_end_marker(w, time_col)
 
 
-def ride_events(spark: SparkSession, data_dir: str, run_dir: str | None, delay: str = "60 seconds",
-                table: str = "taxi_rides") -> DataFrame:
+def ride_events(spark: SparkSession, data_dir: str, replay: BoundedReplay | None, delay: str = "60 seconds",
+                table: str = "taxi_rides", max_files_per_trigger: int | None = None) -> DataFrame:
     """Ride events of a table as a stream, each once, with ``event_time`` and a watermark.
 
-    With ``run_dir`` the stream ends with an end-of-input marker (a bounded
-    replay); without it the stream stays open for new files.
+    With a ``replay`` the stream carries an end-of-input marker stream that
+    lets the replay drain completely; without one it stays open for new files.
     """
-    src = table_stream(spark, data_dir, table).select(*RIDE_COLUMNS)
-    if run_dir:
-        src = with_end_marker(spark, src, f"{run_dir}/end-of-input")
+    src = table_stream(spark, data_dir, table, max_files_per_trigger=max_files_per_trigger).select(*RIDE_COLUMNS)
+    if replay is not None:
+        src = replay.mark(src)
     return watermarked(src.withColumn("event_time", event_time()), "event_time", delay, ["ride_id", "is_start"])
 
 
-def car_events(spark: SparkSession, data_dir: str, run_dir: str | None, delay: str = "30 seconds",
-               table: str = "car_events") -> DataFrame:
+def car_events(spark: SparkSession, data_dir: str, replay: BoundedReplay | None, delay: str = "30 seconds",
+               table: str = "car_events", max_files_per_trigger: int | None = None) -> DataFrame:
     """Car readings of a table as a stream, each id once, watermarked on ``ts``."""
-    src = table_stream(spark, data_dir, table)
-    if run_dir:
-        src = with_end_marker(spark, src, f"{run_dir}/end-of-input")
+    src = table_stream(spark, data_dir, table, max_files_per_trigger=max_files_per_trigger)
+    if replay is not None:
+        src = replay.mark(src)
     return watermarked(src, "ts", delay, ["id"])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tributary.operators.telemetry import driving_sessions
-from tributary.streaming.runner import run_to_table
+from tributary.streaming.runner import BoundedReplay
 from tributary.streaming.sources import car_events
 from tributary.streaming.state import from_blob, gather, micros, next_timeout_ms, to_blob
 
@@ -116,18 +116,16 @@ def sort_events_stream(events: DataFrame) -> DataFrame:
                                     "buf binary, next_seq bigint", "append", GroupStateTimeout.EventTimeTimeout))
 
 
-def _run(spark: SparkSession, result: DataFrame, run_dir: str) -> DataFrame:
-    run_to_table(result, f"{run_dir}/out", f"{run_dir}/checkpoint")
-    return spark.read.parquet(f"{run_dir}/out")
-
-
 def run_driving_sessions(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
-    return _run(spark, driving_sessions(car_events(spark, data_dir, run_dir)), run_dir)
+    r = BoundedReplay(spark, run_dir)
+    return spark.read.parquet(r.run(driving_sessions(car_events(spark, data_dir, r))))
 
 
 def run_driving_segments(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
-    return _run(spark, driving_segments_stream(car_events(spark, data_dir, run_dir)), run_dir)
+    r = BoundedReplay(spark, run_dir)
+    return spark.read.parquet(r.run(driving_segments_stream(car_events(spark, data_dir, r))))
 
 
 def run_sort_events(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
-    return _run(spark, sort_events_stream(car_events(spark, data_dir, run_dir)), run_dir)
+    r = BoundedReplay(spark, run_dir)
+    return spark.read.parquet(r.run(sort_events_stream(car_events(spark, data_dir, r))))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tributary.operators.trades import NO_CUSTOMER_INFO
-from tributary.streaming.runner import drop_end_marker, run_to_table, table_stream, with_end_marker
+from tributary.streaming.runner import BoundedReplay, drop_end_marker, table_stream
 from tributary.streaming.state import from_blob, gather, micros, next_timeout_ms, to_blob
 
 OUT_SCHEMA = "ts timestamp, customer_id bigint, trade_info string, customer_info string, is_final boolean"
@@ -98,9 +98,9 @@ def enrich_trades_stream(trades: DataFrame, customers: DataFrame, default: str =
 
 def run_enrich_trades(spark: SparkSession, data_dir: str, run_dir: str, delay: str = "10 seconds") -> DataFrame:
     """Replay both tables as streams and store every enrichment; returns the stored rows."""
-    trades = with_end_marker(spark, table_stream(spark, data_dir, "trades"), f"{run_dir}/end-trades")
-    custs = with_end_marker(spark, table_stream(spark, data_dir, "customer_updates"), f"{run_dir}/end-customers")
+    r = BoundedReplay(spark, run_dir)
+    trades = r.mark(table_stream(spark, data_dir, "trades"), "end-trades")
+    custs = r.mark(table_stream(spark, data_dir, "customer_updates"), "end-customers")
     trades = drop_end_marker(trades.withWatermark("ts", delay), "ts")
     custs = drop_end_marker(custs.withWatermark("ts", delay), "ts")
-    run_to_table(enrich_trades_stream(trades, custs), f"{run_dir}/out", f"{run_dir}/checkpoint")
-    return spark.read.parquet(f"{run_dir}/out")
+    return spark.read.parquet(r.run(enrich_trades_stream(trades, custs)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tributary.operators.travel import model_inputs
-from tributary.streaming.runner import run_to_table
+from tributary.streaming.runner import BoundedReplay
 from tributary.streaming.sources import ride_events
 from tributary.streaming.state import from_blob, gather, micros, next_timeout_ms, to_blob
 
@@ -71,6 +71,5 @@ def travel_time_prediction_stream(events: DataFrame) -> DataFrame:
 
 
 def run_travel_time_prediction(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
-    result = travel_time_prediction_stream(ride_events(spark, data_dir, run_dir))
-    run_to_table(result, f"{run_dir}/out", f"{run_dir}/checkpoint")
-    return spark.read.parquet(f"{run_dir}/out")
+    r = BoundedReplay(spark, run_dir)
+    return spark.read.parquet(r.run(travel_time_prediction_stream(ride_events(spark, data_dir, r))))

@@ -45,3 +45,11 @@ def test_small_people_cases(spark):
     assert sorted((r.x, r.i) for r in rel.expand_rows(xs, "x", ["x"]).collect()) == [(3, 0), (3, 1), (3, 2)]
     nested = {r.x: r["items"] for r in rel.expand_nested(xs, "x", ["x"]).collect()}
     assert nested == {3: [0, 1, 2], 0: [], None: []}
+
+
+def test_python_udf_and_count(spark):
+    from tributary.operators import relational as rel
+    df = spark.createDataFrame([(1, "a"), (2, "bb")], "x int, s string")
+    out = rel.apply_python_udf(df, "n", lambda s: len(s) * 2, "int", "s")
+    assert sorted(r.n for r in out.collect()) == [2, 4]
+    assert rel.count_rows(df).first().cnt == 2

@@ -85,6 +85,10 @@ def test_ride_streams_over_many_batches(spark, rides):
     out = r.run(sr.long_ride_alerts_stream(ride_events(spark, src, r, max_files_per_trigger=1)))
     want = ride_ops.long_rides(rides)
     assert _bag(spark.read.parquet(out), want.columns) == _bag(want)
+    r = BoundedReplay(spark, run_folder(spark, "timeouts"))
+    out = r.run(sr.long_ride_alerts_stream(ride_events(spark, src, r, max_files_per_trigger=1), inclusive=False))
+    want = ride_ops.timeout_matches(rides)
+    assert _bag(spark.read.parquet(out), want.columns) == _bag(want)
 
 
 def test_trade_stream_scenario(spark):

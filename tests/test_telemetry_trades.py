@@ -45,6 +45,9 @@ def test_session_gap_boundary(spark):
                        (t0 + dt.timedelta(seconds=31), 50.0, 10.0)])
     got = sorted((r.events, r.erraticness, r.style) for r in driving_sessions(df).collect())
     assert got == [(1, 0.0, "calm"), (2, 2.5, "busy")]
+    from tributary.operators.telemetry import driving_sessions_bucketed
+    got = sorted((r.events, r.erraticness, r.style) for r in driving_sessions_bucketed(df).collect())
+    assert got == [(1, 0.0, "calm"), (2, 2.5, "busy")]
 
 
 def test_stop_segments(spark):

@@ -61,23 +61,31 @@ def cell_center_lat(cell: Column, grid: Grid = NYC) -> Column:
     return (F.lit(grid.lat_north) - F.lit(grid.cell_lat) * y - F.lit(grid.cell_lat / 2)).cast("float")
 
 
-def trip_distance(start_lon: Column, start_lat: Column, end_lon: Column, end_lat: Column) -> Column:
+def _lat_cos(lat: Column, true_cosine: bool) -> Column:
+    x = lat.cast("double")
+    return F.cos(F.radians(x)) if true_cosine else F.cos(x)
+
+
+def trip_distance(start_lon: Column, start_lat: Column, end_lon: Column, end_lat: Column,
+                  true_cosine: bool = False) -> Column:
     """Planar distance in km: ``110.25 * sqrt(dlat^2 + (dlon * cos(end_lat))^2)``.
 
-    Differences are taken in float and the cosine is applied to the latitude
-    number itself (as radians), which is what the travel-time model is fitted on.
+    Differences are taken in float and, by default, the cosine is applied to
+    the latitude number itself (as radians), which is what the travel-time
+    model is defined on; ``true_cosine`` converts degrees to radians first.
     """
     dlat = (start_lat - end_lat).cast("double")
     dlon = (start_lon - end_lon).cast("double")
-    c = F.cos(end_lat.cast("double"))
+    c = _lat_cos(end_lat, true_cosine)
     return F.lit(110.25) * F.sqrt(dlat * dlat + (dlon * c) * (dlon * c))
 
 
-def trip_direction(start_lon: Column, start_lat: Column, end_lon: Column, end_lat: Column) -> Column:
+def trip_direction(start_lon: Column, start_lat: Column, end_lon: Column, end_lat: Column,
+                   true_cosine: bool = False) -> Column:
     """Heading from the end point back to the start: ``trunc(degrees(atan2(...))) + 179``, -1..359."""
     dlat = (start_lat - end_lat).cast("double")
     dlon = (start_lon - end_lon).cast("double")
-    c = F.cos(end_lat.cast("double"))
+    c = _lat_cos(end_lat, true_cosine)
     return (F.degrees(F.atan2(dlat, dlon * c)).cast("int") + F.lit(179)).cast("int")
 
 

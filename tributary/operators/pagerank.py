@@ -59,23 +59,53 @@ def _received(e: DataFrame, ranks: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
 
 
+def _with_self_edges(e: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Edges plus one zero-weight self edge per vertex, marked ``own``.
+
+    Through its self edge every vertex meets its own current rank in the same
+    aggregation that sums its messages, so a round needs one join and one
+    aggregation, and a chain of rounds references each round's ranks once.
+    """
+    own = vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("w"),
+                          F.lit(True).alias("own"))
+    return (e.select("src", "dst", "w", F.lit(False).alias("own")).unionByName(own)
+            .repartition(_partitions(e), "src").persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def _round(ext: DataFrame, ranks: DataFrame, reset: float) -> DataFrame:
+    m = ext.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+    agg = m.groupBy(F.col("dst").alias("id")).agg(
+        F.sum(F.when(~F.col("own"), F.col("rank") * F.col("w"))).alias("s"),
+        F.max(F.when(F.col("own"), F.col("rank"))).alias("old"))
+    new = F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))
+    return agg.select("id", new.alias("rank"), F.abs(new - F.col("old")).alias("delta"))
+
+
 def pagerank_converged(edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
-                       max_iter: int = 500, checkpoint_every: int = 5) -> DataFrame:
+                       max_iter: int = 500, check_every: int = 3) -> DataFrame:
     """Ranks to a fixpoint within ``tol``, scaled to sum to the number of vertices.
 
-    Every endpoint is a vertex; weights are ignored. Raises if ``max_iter`` rounds
-    pass without convergence.
+    Every endpoint is a vertex; weights are ignored. Rounds run in blocks of
+    ``check_every`` inside one Spark job; after each block the ranks are
+    checkpointed and the largest change of the block's last round is the
+    stopping test, so at most ``check_every - 1`` extra rounds run past the
+    first round that meets ``tol``. Raises if ``max_iter`` rounds pass without
+    convergence.
     """
     e = _weighted_edges(edges, None)
-    ranks = _by_id(endpoint_ids(edges).select("id", F.lit(1.0).alias("rank"))).persist()
-    for rnd in range(max_iter):
-        nxt = (ranks.join(_received(e, ranks), "id", "left")
-               .select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank"),
-                       F.abs(F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0)) - F.col("rank"))
-                       .alias("delta")))
-        nxt = _cut(nxt, rnd, checkpoint_every)
-        moved = nxt.agg(F.max("delta")).first()[0]
-        ranks = nxt.select("id", "rank")
+    vertices = endpoint_ids(edges)
+    ext = _with_self_edges(e, vertices)
+    ranks = _by_id(vertices.select("id", F.lit(1.0).alias("rank")))
+    done = 0
+    while done < max_iter:
+        block = ranks
+        for _ in range(min(check_every, max_iter - done)):
+            block = _round(ext, block.select("id", "rank"), reset)
+            done += 1
+        shared_dir(block.sparkSession)
+        block = block.checkpoint(eager=True)
+        moved = block.agg(F.max("delta")).first()[0]
+        ranks = block.select("id", "rank")
         if moved is None or moved <= tol:
             break
     else:

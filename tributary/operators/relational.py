@@ -56,6 +56,21 @@ def sql_over_view(spark: SparkSession, df: DataFrame, name: str, query: str) ->
     return spark.sql(query)
 
 
+def count_rows(df: DataFrame, name: str = "cnt") -> DataFrame:
+    """One row with the number of rows."""
+    return df.agg(F.count(F.lit(1)).alias(name))
+
+
+def apply_python_udf(df: DataFrame, name: str, fn, return_type, *cols: str) -> DataFrame:
+    """Add column ``name`` computed by a caller's Python function of ``cols``.
+
+    The function runs Arrow-batched in Python workers; prefer built-in column
+    expressions where one exists, since they stay inside generated JVM code.
+    """
+    udf = F.udf(fn, return_type, useArrow=True)
+    return df.withColumn(name, udf(*[F.col(c) for c in cols]))
+
+
 def count_by_key(df: DataFrame, keys: Sequence[str], name: str = "cnt") -> DataFrame:
     """Rows per key; NULL is a key of its own."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.operators.temporal import HOUR, running_sums_before, sequence_numbers
+from tributary.operators.temporal import HOUR, running_sums_before, sequence_numbers, time_bucket
 
 SEGMENT_COLUMNS = ["car_id", "start_time", "events", "max_speed", "erraticness", "style"]
 
@@ -46,6 +46,36 @@ def driving_sessions(events: DataFrame, gap: str = "15 seconds") -> DataFrame:
                     style_of(F.col("erraticness")).alias("style"))
 
 
+def driving_sessions_bucketed(events: DataFrame, gap_seconds: int = 15, bucket_seconds: int = HOUR) -> DataFrame:
+    """Batch sessions with the same result as :func:`driving_sessions`, split by time bucket.
+
+    A reading starts a session when the car's previous distinct timestamp is
+    more than ``gap_seconds`` earlier (or there is none). The previous
+    timestamp comes from a window inside each (car, hour) bucket, falling
+    back to the last reading of the car's previous bucket; the session number
+    is a bucketed running count of starts. No task ever orders a whole car.
+    """
+    us = F.unix_micros(F.col("ts"))
+    e = events.withColumn("_us", us).withColumn("_b", time_bucket(F.col("ts"), bucket_seconds))
+    within = Window.partitionBy("car_id", "_b").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
+    e = e.withColumn("_prev", F.max("_us").over(within))
+    last = e.groupBy("car_id", "_b").agg(F.max("_us").alias("_bmax"))
+    carry = last.select("car_id", "_b", F.lag("_bmax").over(Window.partitionBy("car_id").orderBy("_b"))
+                        .alias("_prevb"))
+    e = e.join(carry, ["car_id", "_b"]).withColumn("_prev", F.coalesce("_prev", "_prevb"))
+    new = F.col("_prev").isNull() | (F.col("_us") - F.col("_prev") > F.lit(gap_seconds * 1_000_000))
+    e = e.withColumn("_new", new.cast("bigint"))
+    first_at_ts = F.row_number().over(Window.partitionBy("car_id", "_us").orderBy("id")) == 1
+    e = e.withColumn("_once", (F.col("_new") == 1) & first_at_ts)
+    base = e.drop("_b", "_prev", "_prevb")
+    counted = running_sums_before(base, ["car_id"], "ts", [F.col("ts")], {"_sb": F.col("_once").cast("bigint")},
+                                  bucket_seconds, strict_time=True)
+    sid = F.col("_sb") + F.col("_new")
+    s = counted.groupBy("car_id", sid.alias("_sid")).agg(*_summary())
+    return s.select("car_id", "start_time", "events", "max_speed", "erraticness",
+                    style_of(F.col("erraticness")).alias("style"))
+
+
 def driving_segments(events: DataFrame, bucket_seconds: int = HOUR) -> DataFrame:
     """Per car, the stretches of driving between stops (``speed = 0``), each summarised.
 

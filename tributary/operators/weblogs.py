@@ -67,14 +67,15 @@ def content_size_stats(log: DataFrame) -> DataFrame:
 def status_code_share(log: DataFrame) -> DataFrame:
     """Requests per status with their percentage of all requests, to two decimals.
 
-    The grand total is a window over the (tiny) per-status result, so the log
-    is scanned and shuffled once.
+    The grand total is summed from the per-status counts (one row per status
+    code) and joined back as a broadcast one-row table; Spark reuses the
+    counting exchange, so the log is scanned and shuffled once.
     """
     counts = log.groupBy("status").agg(F.count(F.lit(1)).alias("cnt"))
-    total = F.sum("cnt").over(Window.partitionBy())
-    return counts.select(
+    total = counts.agg(F.sum("cnt").alias("_total"))
+    return counts.crossJoin(F.broadcast(total)).select(
         "status", "cnt",
-        F.round(F.col("cnt") * 100.0 / total, 2).cast("double").alias("percentage"))
+        F.round(F.col("cnt") * 100.0 / F.col("_total"), 2).cast("double").alias("percentage"))
 
 
 def forbidden_requests(spark, log: DataFrame, view: str = "access_log") -> DataFrame:

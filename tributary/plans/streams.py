@@ -59,6 +59,11 @@ def long_ride_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rides.run_long_ride_alerts(spark, data_dir, _run_dir(spark, "long_ride_alerts"))
 
 
+def ride_timeout_matches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequence-timeout rule over the ride stream (same result as the batch form)."""
+    return rides.run_ride_timeouts(spark, data_dir, _run_dir(spark, "ride_timeouts"))
+
+
 def travel_time_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel.run_travel_time_prediction(spark, data_dir, _run_dir(spark, "travel_time"))
 

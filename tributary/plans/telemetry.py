@@ -15,7 +15,8 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driving_sessions_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.driving_sessions(events(spark, data_dir))
+    """Sessions over the table, computed per time bucket (see ``driving_sessions_bucketed``)."""
+    return ops.driving_sessions_bucketed(events(spark, data_dir))
 
 
 def driving_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.sources.outcome import keep_rows
+
 # Request pattern: host, identd, user, [time], "method endpoint protocol", status, size.
 REQUEST_PATTERN = (r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] '
                    r'"(\S+) (\S+)\s*(\S*)\s*" (\d{3}) (\S+)')
@@ -91,13 +93,12 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def ingest_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parsed requests: one row per line that parses, repeats included."""
-    return (parse_access_log(lines, line_col).where("parsed")
-            .select(*ACCESS_LOG_COLUMNS))
+    return keep_rows(parse_access_log(lines, line_col), F.col("parsed"), ACCESS_LOG_COLUMNS)
 
 
 def quarantined_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """The lines that do not parse, with their text."""
-    return parse_access_log(lines, line_col).where(~F.col("parsed")).select("line")
+    return keep_rows(parse_access_log(lines, line_col), ~F.col("parsed"), ["line"])
 
 
 def write_access_log(lines: DataFrame, path: str, mode: str = "errorifexists",

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tributary.sources.outcome import keep_rows
+
 CAR_EVENT_COLUMNS = ["id", "car_id", "ts", "lon", "lat", "consumption", "speed", "throttle", "engine_load"]
 
 # Positions of the kept fields in a telemetry line.
@@ -41,7 +43,7 @@ def parse_car_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def ingest_car_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Typed events from the lines that parse."""
-    return parse_car_lines(lines, line_col).where("parsed").select(*CAR_EVENT_COLUMNS)
+    return keep_rows(parse_car_lines(lines, line_col), F.col("parsed"), CAR_EVENT_COLUMNS)
 
 
 def write_car_events(lines: DataFrame, path: str, mode: str = "errorifexists", line_col: str = "line") -> None:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.sources.outcome import keep_rows
+
 
 def parse_edge_lines(lines: DataFrame, weighted: bool = False, line_col: str = "line") -> DataFrame:
     """Every non-comment, non-blank line with ``src, dst`` (and ``weight``) and ``parsed``.
@@ -34,7 +36,7 @@ def read_edge_list(spark: SparkSession, path: str, weighted: bool = False) -> Da
     """
     lines = spark.read.text(path).withColumnRenamed("value", "line")
     out = parse_edge_lines(lines, weighted)
-    return out.where("parsed").drop("parsed", "line")
+    return keep_rows(out, F.col("parsed"), [c for c in out.columns if c not in ("parsed", "line")])
 
 
 def read_weighted_string_edges(spark: SparkSession, path: str) -> DataFrame:

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.sources.outcome import keep_rows
+
 FIELD_SEP = "#|#"
 RECORD_END = "##//##"
 TIME_FORMAT = "yyyy-MM-dd-HH:mm:ss"
@@ -66,7 +68,8 @@ def read_mail_records(spark: SparkSession, path: str,
 
     Use :func:`read_mail_records_with_errors` to keep them for a quarantine.
     """
-    return read_mail_records_with_errors(spark, path, fields).where("parsed").drop("parsed", "record")
+    out = read_mail_records_with_errors(spark, path, fields)
+    return keep_rows(out, F.col("parsed"), [c for c in out.columns if c not in ("parsed", "record")])
 
 
 def read_mail_records_with_errors(spark: SparkSession, path: str,

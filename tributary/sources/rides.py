@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.operators.rides import RIDE_COLUMNS
+from tributary.sources.outcome import keep_rows
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -57,4 +58,4 @@ def parse_ride_messages(messages: DataFrame, value_col: str = "value") -> DataFr
 
 def ingest_taxi_rides(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Typed ride events from the messages that parse."""
-    return parse_ride_messages(messages, value_col).where("parsed").select(*RIDE_COLUMNS)
+    return keep_rows(parse_ride_messages(messages, value_col), F.col("parsed"), RIDE_COLUMNS)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tributary.sources.outcome import keep_rows
+
 ATTRIBUTE_PATTERN = r'\s([A-Za-z_:][-\w.:]*)="([^"]*)"'
 USER_COLUMNS = ["id", "reputation", "attrs", "raw"]
 
@@ -38,7 +40,7 @@ def parse_xml_rows(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def ingest_xml_rows(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """User records only: ``(id, reputation, attrs, raw)``, one per record line, repeats kept."""
-    return parse_xml_rows(lines, line_col).where("parsed").select(*USER_COLUMNS)
+    return keep_rows(parse_xml_rows(lines, line_col), F.col("parsed"), USER_COLUMNS)
 
 
 def write_xml_rows(lines: DataFrame, path: str, mode: str = "errorifexists", line_col: str = "line") -> None:

@@ -104,19 +104,23 @@ def busiest_terminal_stream(events: DataFrame) -> DataFrame:
                       F.hour(F.from_utc_timestamp(F.col("h.start"), "America/New_York")).alias("hour"))
 
 
-def long_ride_alerts_stream(events: DataFrame, limit: str = "2 hours") -> DataFrame:
+def long_ride_alerts_stream(events: DataFrame, limit: str = "2 hours", inclusive: bool = True) -> DataFrame:
     """START events with no END of the same ride within ``limit`` of event time.
 
     A stream-stream left outer join with the time range in its condition: the
     START waits in join state until the watermark passes its deadline and is
-    emitted once if no END matched; state expires with the watermark.
+    emitted once if no END matched; state expires with the watermark. With
+    ``inclusive=False`` an END exactly at the deadline is too late, which is
+    the sequence-timeout rule: a ride has one END, so "the next event is an
+    END in under ``limit``" is "some END lies in [start, start + limit)".
     """
     starts = events.where(F.col("is_start")).select(
         "ride_id", F.col("event_time").alias("s_time"), "start_lon", "start_lat", "passengers").alias("s")
     ends = events.where(~F.col("is_start")).select(
         F.col("ride_id").alias("e_ride"), F.col("event_time").alias("e_time")).alias("e")
     cond = ((F.col("ride_id") == F.col("e_ride")) & (F.col("e_time") >= F.col("s_time"))
-            & (F.col("e_time") <= F.col("s_time") + F.expr(f"INTERVAL {limit}")))
+            & ((F.col("e_time") <= F.col("s_time") + F.expr(f"INTERVAL {limit}")) if inclusive
+               else (F.col("e_time") < F.col("s_time") + F.expr(f"INTERVAL {limit}"))))
     joined = starts.join(ends, cond, "leftOuter")
     return joined.where(F.col("e_ride").isNull()).select(
         "ride_id", F.col("s_time").alias("start_time"), "start_lon", "start_lat", "passengers")
@@ -175,3 +179,8 @@ def run_busiest_terminal(spark: SparkSession, data_dir: str, run_dir: str) -> Da
 def run_long_ride_alerts(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
     r = BoundedReplay(spark, run_dir)
     return _run(spark, r, long_ride_alerts_stream(ride_events(spark, data_dir, r)))
+
+
+def run_ride_timeouts(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
+    r = BoundedReplay(spark, run_dir)
+    return _run(spark, r, long_ride_alerts_stream(ride_events(spark, data_dir, r), inclusive=False))

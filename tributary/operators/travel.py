@@ -37,11 +37,12 @@ def predict(distance, n, sxx, sxy):
 def travel_time_backtest(rides: DataFrame, grid: Grid = NYC, bucket_seconds: int = DAY) -> DataFrame:
     """``ride_id, minutes``: for every START, the prediction from the ENDs before it.
 
-    Events are ordered by (event time, STARTs first, ride id); the model sums
+    Events are ordered by (event time, STARTs first, ride id); an END without
+    an end time has no place in that order and is left out. The model sums
     of each (cell, bucket) are running totals split by day, so a busy cell
     is not trained inside a single task.
     """
-    ev = model_inputs(rides, grid)
+    ev = model_inputs(rides, grid).where(F.col("event_time").isNotNull())
     is_end = (~F.col("is_start")).cast("long")
     x = F.when(~F.col("is_start"), F.col("distance")).otherwise(F.lit(0.0))
     y = F.when(~F.col("is_start"), F.col("minutes")).otherwise(F.lit(0.0))

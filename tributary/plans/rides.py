@@ -191,7 +191,7 @@ WHERE terminal IS NOT NULL
 TERMINAL_HOURLY_COUNTS_SQL = f"""
 SELECT date_trunc('hour', event_time) AS window_start, terminal, count(*) AS cnt,
        hour(timezone('America/New_York', date_trunc('hour', event_time)))::INT AS hour
-FROM ({TERMINAL_EVENTS_SQL}) GROUP BY 1, 2
+FROM ({TERMINAL_EVENTS_SQL}) WHERE event_time IS NOT NULL GROUP BY 1, 2
 """
 
 BUSIEST_TERMINAL_SQL = f"""

@@ -38,7 +38,7 @@ WITH s AS (
     coalesce(sum(CASE WHEN NOT is_start THEN 1 ELSE 0 END) OVER w, 0) AS n,
     coalesce(sum(CASE WHEN NOT is_start THEN distance * distance ELSE 0 END) OVER w, 0) AS sxx,
     coalesce(sum(CASE WHEN NOT is_start THEN distance * minutes ELSE 0 END) OVER w, 0) AS sxy
-  FROM ({_INPUTS_SQL})
+  FROM ({_INPUTS_SQL}) WHERE event_time IS NOT NULL
   WINDOW w AS (PARTITION BY cell, bucket ORDER BY event_time, is_start DESC, ride_id
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
 SELECT ride_id, CASE WHEN n < 2 OR sxx = 0 THEN -1 ELSE trunc(distance * sxy / sxx)::INT END AS minutes

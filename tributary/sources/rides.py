@@ -10,13 +10,17 @@ from tributary.sources.outcome import keep_rows
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Text of a missing end time.
+MISSING_TIME = "1970-01-01 00:00:00"
+
 
 def parse_ride_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Every message with the nine ride columns and ``parsed`` (bool).
 
     Field 1 is ``START`` or ``END``; field 2 is the event's own time (start
     time for START, end time for END) and field 3 the other time. A START's
-    end time is NULL whatever field 3 says. Empty coordinate or passenger
+    end time is NULL whatever field 3 says, and an END whose own time is the
+    missing-time text has a NULL end time. Empty coordinate or passenger
     fields are NULL. A message parses when it has nine fields, an integer id, a
     kind, a readable own time (and other time for END) and numbers where
     numbers are due.
@@ -42,7 +46,7 @@ def parse_ride_messages(messages: DataFrame, value_col: str = "value") -> DataFr
         "ride_id": f(0).try_cast("bigint"),
         "is_start": is_start,
         "start_time": F.when(is_start, own).otherwise(other),
-        "end_time": F.when(~is_start, own),
+        "end_time": F.when(~is_start & (f(2) != F.lit(MISSING_TIME)), own),
         "start_lon": num(4, "float"), "start_lat": num(5, "float"),
         "end_lon": num(6, "float"), "end_lat": num(7, "float"),
         "passengers": num(8, "smallint"),

@@ -62,7 +62,7 @@ def travel_time_prediction_stream(events: DataFrame) -> DataFrame:
     (event time, STARTs first, ride id) order, so the answer does not depend
     on arrival order.
     """
-    inputs = model_inputs(events).where(F.col("bucket").isNotNull())
+    inputs = model_inputs(events).where(F.col("bucket").isNotNull() & F.col("event_time").isNotNull())
     return (inputs.select("cell", "ride_id", "is_start", "event_time", "distance", "bucket", "minutes")
             .groupBy("cell")
             .applyInPandasWithState(_predict, "ride_id bigint, minutes int",

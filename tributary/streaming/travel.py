@@ -15,58 +15,77 @@ from tributary.streaming.runner import BoundedReplay
 from tributary.streaming.sources import ride_events
 from tributary.streaming.state import from_blob, gather, micros, next_timeout_ms, to_blob
 
-_BUF = ["ride_id", "is_start", "t_us", "distance", "bucket", "minutes"]
-BUCKETS = 8
+_BUF = ["ride_id", "is_start", "t_us", "cell", "distance", "bucket", "minutes"]
+_MODEL = ["cell", "bucket", "n", "sxx", "sxy"]
+KEYS = ["cell", "bucket"]
 
 
 def _predict(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        blob, n, sxx, sxy = state.get
-        n, sxx, sxy = list(n), list(sxx), list(sxy)
-    else:
-        blob, n, sxx, sxy = None, [0] * BUCKETS, [0.0] * BUCKETS, [0.0] * BUCKETS
-    buf = from_blob(blob, _BUF)
+    mblob, bblob = state.get if state.exists else (None, None)
+    model = from_blob(mblob, _MODEL)
+    buf = from_blob(bblob, _BUF)
     new = [pd.DataFrame({"ride_id": b["ride_id"], "is_start": b["is_start"], "t_us": micros(b["event_time"]),
-                         "distance": b["distance"], "bucket": b["bucket"], "minutes": b["minutes"]})
-           for b in batches]
+                         "cell": b["cell"], "distance": b["distance"], "bucket": b["bucket"],
+                         "minutes": b["minutes"]}) for b in batches]
     buf = gather(buf, new)
     wm_ms = state.getCurrentWatermarkMs()
-    out_ids, out_min = [], []
+    out = None
     if len(buf):
         buf = buf.sort_values(["t_us", "is_start", "ride_id"], ascending=[True, False, True],
                               kind="stable").reset_index(drop=True)
         ready = buf["t_us"].to_numpy(dtype="int64") <= wm_ms * 1000
-        for r in buf[ready].itertuples(index=False):
-            b = int(r.bucket)
-            if r.is_start:
-                ok = n[b] >= 2 and sxx[b] != 0
-                out_ids.append(int(r.ride_id))
-                out_min.append(int(np.trunc(r.distance * sxy[b] / sxx[b])) if ok else -1)
-            else:
-                n[b] += 1
-                sxx[b] += r.distance * r.distance
-                sxy[b] += r.distance * r.minutes
-        buf = buf[~ready].reset_index(drop=True)
-    state.update((to_blob(buf) if len(buf) else None, n, sxx, sxy))
+        if ready.any():
+            r = buf[ready].reset_index(drop=True)
+            end = ~r["is_start"].to_numpy(dtype=bool)
+            d = r["distance"].to_numpy(dtype=float)
+            m = np.where(end, pd.to_numeric(r["minutes"], errors="coerce").to_numpy(dtype=float), 0.0)
+            parts = pd.DataFrame({"cell": r["cell"].to_numpy(dtype="int64"),
+                                  "bucket": r["bucket"].to_numpy(dtype="int64"),
+                                  "n": end.astype("int64"), "xx": np.where(end, d * d, 0.0),
+                                  "xy": np.where(end, d * m, 0.0)})
+            # Totals of the ENDs before each event within its (cell, bucket), on top of the stored model.
+            before = parts.groupby(KEYS)[["n", "xx", "xy"]].cumsum() - parts[["n", "xx", "xy"]]
+            base = parts[KEYS].merge(model.astype({"cell": "int64", "bucket": "int64"}) if len(model)
+                                     else pd.DataFrame(columns=_MODEL).astype({"cell": "int64", "bucket": "int64"}),
+                                     on=KEYS, how="left")
+            def stored(c):
+                return np.nan_to_num(pd.to_numeric(base[c], errors="coerce").to_numpy(dtype=float))
+
+            nb = stored("n") + before["n"].to_numpy()
+            xxb = stored("sxx") + before["xx"].to_numpy()
+            xyb = stored("sxy") + before["xy"].to_numpy()
+            start = ~end
+            ok = (nb >= 2) & (xxb != 0)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                pred = np.where(ok, np.trunc(d * xyb / np.where(xxb == 0, 1.0, xxb)), -1)
+            out = pd.DataFrame({"ride_id": r["ride_id"].to_numpy()[start].astype("int64"),
+                                "minutes": pred[start].astype("int32")})
+            add = parts.groupby(KEYS, as_index=False)[["n", "xx", "xy"]].sum().rename(
+                columns={"xx": "sxx", "xy": "sxy"})
+            model = (pd.concat([model, add], ignore_index=True) if len(model) else add)
+            model = model.groupby(KEYS, as_index=False)[["n", "sxx", "sxy"]].sum()
+            buf = buf[~ready].reset_index(drop=True)
+    state.update((to_blob(model) if len(model) else None, to_blob(buf) if len(buf) else None))
     if len(buf):
         state.setTimeoutTimestamp(next_timeout_ms(int(buf["t_us"].min()), wm_ms))
-    if out_ids:
-        yield pd.DataFrame({"ride_id": out_ids, "minutes": np.array(out_min, dtype="int32")})
+    if out is not None and len(out):
+        yield out
 
 
-def travel_time_prediction_stream(events: DataFrame) -> DataFrame:
-    """``ride_id, minutes`` for every START, from the model state of its destination cell.
+def travel_time_prediction_stream(events: DataFrame, cells_per_key: int = 250) -> DataFrame:
+    """``ride_id, minutes`` for every START, from the model of its destination cell and direction.
 
-    State is one model per destination cell (count and sums per direction
-    bucket) plus the events waiting for the watermark; events are applied in
-    (event time, STARTs first, ride id) order, so the answer does not depend
-    on arrival order.
+    Each destination cell keeps its own model (count and sums per direction
+    bucket); the models of ``cells_per_key`` neighbouring cells (one grid row
+    by default) share one keyed state, together with the events waiting for
+    the watermark. Events are applied in (event time, STARTs first, ride id)
+    order, so the answer does not depend on arrival order.
     """
     inputs = model_inputs(events).where(F.col("bucket").isNotNull() & F.col("event_time").isNotNull())
-    return (inputs.select("cell", "ride_id", "is_start", "event_time", "distance", "bucket", "minutes")
-            .groupBy("cell")
-            .applyInPandasWithState(_predict, "ride_id bigint, minutes int",
-                                    "buf binary, n array<bigint>, sxx array<double>, sxy array<double>",
+    return (inputs.select(F.floor(F.col("cell") / cells_per_key).alias("cell_group"), "cell", "ride_id",
+                          "is_start", "event_time", "distance", "bucket", "minutes")
+            .groupBy("cell_group")
+            .applyInPandasWithState(_predict, "ride_id bigint, minutes int", "models binary, buf binary",
                                     "append", GroupStateTimeout.EventTimeTimeout))
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.operators import text as ops
-from tributary.session import read_table, run_folder
+from tributary.session import read_table, run_folder, spread
 from tributary.sources.text import write_delimited
 
 
 def _docs(spark, data_dir) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("text")
+    return spread(read_table(spark, data_dir, "documents").select("text"))
 
 
 def word_count_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators.users import top_users
-from tributary.session import read_table, run_folder
+from tributary.session import read_table, run_folder, spread
 from tributary.sources.text import write_text_lines
 from tributary.sources.user_dump import USER_COLUMNS, ingest_xml_rows, write_xml_rows
 
@@ -14,12 +14,12 @@ from tributary.sources.user_dump import USER_COLUMNS, ingest_xml_rows, write_xml
 def ingest_user_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the dump once, store records and quarantined lines, return the records."""
     out = run_folder(spark, "user_dump")
-    write_xml_rows(read_table(spark, data_dir, "user_dump"), out)
+    write_xml_rows(spread(read_table(spark, data_dir, "user_dump")), out)
     return spark.read.parquet(out).where("outcome = 'parsed'").select(*USER_COLUMNS)
 
 
 def _users(spark, data_dir) -> DataFrame:
-    return ingest_xml_rows(read_table(spark, data_dir, "user_dump"))
+    return ingest_xml_rows(spread(read_table(spark, data_dir, "user_dump")))
 
 
 def top_ten_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,28 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.operators import weblogs as ops
-from tributary.session import read_table, run_folder, use_utc
+from tributary.session import read_table, run_folder, spread, use_utc
 from tributary.sources.access_log import (ACCESS_LOG_COLUMNS, ingest_access_log,
                                           parse_access_log, write_access_log)
 
 
 def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return ingest_access_log(read_table(spark, data_dir, "access_lines"))
+    return ingest_access_log(spread(read_table(spark, data_dir, "access_lines")))
 
 
 def ingest_access_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the log once, store requests and quarantined lines, return the requests."""
     use_utc(spark)
     out = run_folder(spark, "access_log")
-    write_access_log(read_table(spark, data_dir, "access_lines"), out)
+    write_access_log(spread(read_table(spark, data_dir, "access_lines")), out)
     return (spark.read.parquet(out).where("outcome = 'parsed'")
             .select(*ACCESS_LOG_COLUMNS))
 
 
 def log_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return ops.line_counts_single_pass(parse_access_log(read_table(spark, data_dir, "access_lines")))
+    return ops.line_counts_single_pass(parse_access_log(spread(read_table(spark, data_dir, "access_lines"))))
 
 
 def distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:

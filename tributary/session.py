@@ -71,3 +71,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give a scan at least ``min_partitions`` partitions (default: the cluster's parallelism).
+
+    A table stored as one Parquet row group reads as a single partition, which
+    leaves all but one core idle during CPU-heavy parsing or tokenizing. Such
+    small inputs are redistributed round-robin; an input that already has
+    enough partitions - any large table - is returned unchanged, so no
+    shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -31,11 +31,16 @@ NYC = Grid()
 
 
 def in_box(lon: Column, lat: Column, grid: Grid = NYC) -> Column:
-    """True when both values lie in the box (bounds included); NULL or NaN gives false."""
+    """True when both values lie in the box (bounds included); false for NaN, NULL for NULL input.
+
+    Used as a filter, NULL drops the row like false. The comparisons are on the
+    values widened to double; Catalyst rewrites them into equivalent float
+    comparisons, which reach the Parquet scan as pushed filters. NaN compares
+    greater than every number in Spark, so it fails the upper bounds.
+    """
     lo, la = lon.cast("double"), lat.cast("double")
-    ok = (lo >= F.lit(grid.lon_west)) & (lo <= F.lit(grid.lon_east)) & \
-         (la >= F.lit(grid.lat_south)) & (la <= F.lit(grid.lat_north)) & ~F.isnan(lo) & ~F.isnan(la)
-    return F.coalesce(ok, F.lit(False))
+    return ((lo >= F.lit(grid.lon_west)) & (lo <= F.lit(grid.lon_east)) &
+            (la >= F.lit(grid.lat_south)) & (la <= F.lit(grid.lat_north)))
 
 
 def cell_x(lon: Column, grid: Grid = NYC) -> Column:

@@ -28,8 +28,13 @@ def event_time() -> F.Column:
 
 
 def distinct_events(rides: DataFrame) -> DataFrame:
-    """One row per ``(ride_id, is_start)``; repeated deliveries are exact copies."""
-    return rides.select(*RIDE_COLUMNS).dropDuplicates(["ride_id", "is_start"])
+    """One row per ``(ride_id, is_start)``; repeated deliveries are exact copies.
+
+    Since copies are identical, a full-row ``distinct`` is the same as keeping
+    one row per key, and unlike a keyed de-duplication it lets later filters
+    (the city box) move below it, down to the Parquet scan.
+    """
+    return rides.select(*RIDE_COLUMNS).distinct()
 
 
 def with_event_time(rides: DataFrame) -> DataFrame:

@@ -21,6 +21,12 @@ from pyspark.sql.types import StructType, TimestampType
 
 END_OF_INPUT = dt.datetime(2200, 1, 1)
 
+# Files per micro-batch when a table is replayed as a stream. Tables are
+# written in (roughly) time order, so bounded batches let the watermark
+# advance through the replay and keep keyed buffers to the disorder window
+# instead of a key's whole history.
+REPLAY_FILES_PER_TRIGGER = 64
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -30,7 +36,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = REPLAY_FILES_PER_TRIGGER) -> DataFrame:
     """Read the Parquet table ``<data_dir>/<name>.parquet`` as a stream of its files.
 
     The table may be a folder of files (new files are picked up as they land)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators.rides import RIDE_COLUMNS, event_time
-from tributary.streaming.runner import BoundedReplay, drop_end_marker, table_stream
+from tributary.streaming.runner import REPLAY_FILES_PER_TRIGGER, BoundedReplay, drop_end_marker, table_stream
 
 
 def watermarked(df: DataFrame, time_col: str, delay: str, keys: list[str]) -> DataFrame:
@@ -24,7 +24,7 @@ def watermarked(df: DataFrame, time_col: str, delay: str, keys: list[str]) -> Da
 
 
 def ride_events(spark: SparkSession, data_dir: str, replay: BoundedReplay | None, delay: str = "60 seconds",
-                table: str = "taxi_rides", max_files_per_trigger: int | None = None) -> DataFrame:
+                table: str = "taxi_rides", max_files_per_trigger: int | None = REPLAY_FILES_PER_TRIGGER) -> DataFrame:
     """Ride events of a table as a stream, each once, with ``event_time`` and a watermark.
 
     With a ``replay`` the stream carries an end-of-input marker stream that
@@ -37,7 +37,7 @@ def ride_events(spark: SparkSession, data_dir: str, replay: BoundedReplay | None
 
 
 def car_events(spark: SparkSession, data_dir: str, replay: BoundedReplay | None, delay: str = "30 seconds",
-               table: str = "car_events", max_files_per_trigger: int | None = None) -> DataFrame:
+               table: str = "car_events", max_files_per_trigger: int | None = REPLAY_FILES_PER_TRIGGER) -> DataFrame:
     """Car readings of a table as a stream, each id once, watermarked on ``ts``."""
     src = table_stream(spark, data_dir, table, max_files_per_trigger=max_files_per_trigger)
     if replay is not None:

@@ -24,10 +24,12 @@ from tributary.streaming.state import from_blob, gather, micros, next_timeout_ms
 OUT_SCHEMA = "ts timestamp, customer_id bigint, trade_info string, customer_info string, is_final boolean"
 
 
-def _lookup(v_ts: np.ndarray, v_info: np.ndarray, t: int, default: str) -> str:
-    """Info of the latest version at or before ``t`` (versions sorted by ts, then info)."""
+def _lookup(v_ts: np.ndarray, v_info: np.ndarray, t: np.ndarray, default: str) -> np.ndarray:
+    """Info of the latest version at or before each ``t`` (versions sorted by ts, then info)."""
+    if len(v_ts) == 0:
+        return np.full(len(t), default, dtype=object)
     i = np.searchsorted(v_ts, t, side="right")
-    return default if i == 0 else v_info[i - 1]
+    return np.where(i == 0, default, v_info[np.maximum(i - 1, 0)])
 
 
 def _make_join(default: str):
@@ -55,9 +57,10 @@ def _make_join(default: str):
         v_info = versions["info"].to_numpy() if len(versions) else np.array([], dtype=object)
         out = []
         arrived = gather(pd.DataFrame(columns=["t_us", "trade_info"]), new_t)
-        for r in arrived.itertuples(index=False):
-            out.append((int(r.t_us), r.trade_info, _lookup(v_ts, v_info, int(r.t_us), default), False))
         if len(arrived):
+            t = arrived["t_us"].to_numpy(dtype="int64")
+            out.append(pd.DataFrame({"t_us": t, "trade_info": arrived["trade_info"].to_numpy(),
+                                     "customer_info": _lookup(v_ts, v_info, t, default), "is_final": False}))
             arrived = arrived.assign(seq=0)
         trades = gather(trades, [arrived] if len(arrived) else [])
         wm_ms = state.getCurrentWatermarkMs()
@@ -65,8 +68,10 @@ def _make_join(default: str):
         if len(trades):
             t_us = trades["t_us"].to_numpy(dtype="int64")
             ready = t_us <= wm_us
-            for r in trades[ready].itertuples(index=False):
-                out.append((int(r.t_us), r.trade_info, _lookup(v_ts, v_info, int(r.t_us), default), True))
+            if ready.any():
+                t = t_us[ready]
+                out.append(pd.DataFrame({"t_us": t, "trade_info": trades["trade_info"].to_numpy()[ready],
+                                         "customer_info": _lookup(v_ts, v_info, t, default), "is_final": True}))
             trades = trades[~ready].reset_index(drop=True)
         if len(versions):
             old = v_ts < wm_us
@@ -78,10 +83,10 @@ def _make_join(default: str):
         if len(trades):
             state.setTimeoutTimestamp(next_timeout_ms(int(trades["t_us"].min()), wm_ms))
         if out:
-            yield pd.DataFrame({
-                "ts": pd.to_datetime([o[0] for o in out], unit="us", utc=True), "customer_id": cust,
-                "trade_info": [o[1] for o in out], "customer_info": [o[2] for o in out],
-                "is_final": [o[3] for o in out]})
+            o = pd.concat(out, ignore_index=True)
+            yield pd.DataFrame({"ts": pd.to_datetime(o["t_us"].to_numpy(dtype="int64"), unit="us", utc=True),
+                                "customer_id": cust, "trade_info": o["trade_info"],
+                                "customer_info": o["customer_info"], "is_final": o["is_final"].astype(bool)})
     return join
 
 

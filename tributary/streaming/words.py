@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators.text import word_count
-from tributary.streaming.runner import run_foreach_batch, table_stream
+from tributary.streaming.runner import REPLAY_FILES_PER_TRIGGER, run_foreach_batch, table_stream
 
 
 def running_word_count_stream(texts: DataFrame, tokenizer: str = "nonword", text_col: str = "text") -> DataFrame:
@@ -31,7 +31,7 @@ def latest_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_running_word_count(spark: SparkSession, data_dir: str, run_dir: str, table: str = "documents",
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = REPLAY_FILES_PER_TRIGGER) -> DataFrame:
     texts = table_stream(spark, data_dir, table, max_files_per_trigger=max_files_per_trigger).select("text")
     run_foreach_batch(running_word_count_stream(texts), upsert_log_writer(f"{run_dir}/out"),
                       f"{run_dir}/checkpoint", "update")

@@ -15,19 +15,21 @@ def running_word_count_stream(texts: DataFrame, tokenizer: str = "nonword", text
 
 
 def upsert_log_writer(out_dir: str):
-    """A foreachBatch handler storing each batch's updated totals under ``batch_id=<n>``.
+    """A foreachBatch handler appending each batch's updated totals under ``batch_id=<n>``.
 
-    Rewriting a batch's own folder makes a replayed batch idempotent.
+    A batch replayed after a restart carries the same id and the same totals,
+    so appending it again only repeats identical rows, which
+    :func:`latest_totals` collapses; nothing is ever deleted.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{out_dir}/batch_id={batch_id}")
     return write
 
 
 def latest_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current total of every word: the one from the newest batch that updated it."""
     log = spark.read.parquet(out_dir)
-    return log.groupBy("word").agg(F.max_by("cnt", "batch_id").alias("cnt"))
+    return log.groupBy("word").agg(F.max_by("cnt", F.struct("batch_id", "cnt")).alias("cnt"))
 
 
 def run_running_word_count(spark: SparkSession, data_dir: str, run_dir: str, table: str = "documents",

@@ -1,7 +1,7 @@
 """Low-latency as-of enrichment of a trade stream from a customer-version stream.
 
-Both inputs carry their own event time and watermark and meet in one keyed
-state per customer. A trade is answered at once from the versions known so
+Both inputs carry their own event time and watermark and meet in keyed
+state that holds each customer's versions and pending trades. A trade is answered at once from the versions known so
 far (``is_final`` false) and again, finally, once the watermark passes it.
 Versions that can no longer be the answer for any future trade are dropped:
 all those older than the watermark except the latest of them.
@@ -24,79 +24,91 @@ from tributary.streaming.state import from_blob, gather, micros, next_timeout_ms
 OUT_SCHEMA = "ts timestamp, customer_id bigint, trade_info string, customer_info string, is_final boolean"
 
 
-def _lookup(v_ts: np.ndarray, v_info: np.ndarray, t: np.ndarray, default: str) -> np.ndarray:
-    """Info of the latest version at or before each ``t`` (versions sorted by ts, then info)."""
-    if len(v_ts) == 0:
-        return np.full(len(t), default, dtype=object)
-    i = np.searchsorted(v_ts, t, side="right")
-    return np.where(i == 0, default, v_info[np.maximum(i - 1, 0)])
+def _lookup(trades: pd.DataFrame, versions: pd.DataFrame, default: str) -> np.ndarray:
+    """For each trade, the info of its customer's latest version at or before the trade.
+
+    ``versions`` is sorted by (ts, info), so among versions sharing an instant
+    the last - the greatest info - is taken.
+    """
+    if not len(trades):
+        return np.array([], dtype=object)
+    left = trades[["cust", "t_us"]].reset_index().sort_values("t_us", kind="stable")
+    if not len(versions):
+        return np.full(len(trades), default, dtype=object)
+    right = versions.rename(columns={"v_us": "t_us"})[["cust", "t_us", "info"]]
+    m = pd.merge_asof(left, right, on="t_us", by="cust", direction="backward", allow_exact_matches=True)
+    out = np.empty(len(trades), dtype=object)
+    out[m["index"].to_numpy()] = m["info"].where(m["info"].notna(), default).to_numpy()
+    return out
 
 
 def _make_join(default: str):
     def join(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        cust = key[0]
-        if state.exists:
-            vblob, tblob = state.get
-        else:
-            vblob = tblob = None
-        versions = from_blob(vblob, ["v_us", "info"])
-        trades = from_blob(tblob, ["t_us", "trade_info", "seq"])
+        vblob, tblob = state.get if state.exists else (None, None)
+        versions = from_blob(vblob, ["cust", "v_us", "info"])
+        trades = from_blob(tblob, ["cust", "t_us", "trade_info"])
         new_v, new_t = [], []
         for b in batches:
             side = b["side"].to_numpy()
-            v = b[side == 0]
-            t = b[side == 1]
+            v, t = b[side == 0], b[side == 1]
             if len(v):
-                new_v.append(pd.DataFrame({"v_us": micros(v["ts"]), "info": v["customer_info"]}))
+                new_v.append(pd.DataFrame({"cust": v["customer_id"].to_numpy(dtype="int64"),
+                                           "v_us": micros(v["ts"]), "info": v["customer_info"]}))
             if len(t):
-                new_t.append(pd.DataFrame({"t_us": micros(t["ts"]), "trade_info": t["trade_info"]}))
+                new_t.append(pd.DataFrame({"cust": t["customer_id"].to_numpy(dtype="int64"),
+                                           "t_us": micros(t["ts"]), "trade_info": t["trade_info"]}))
         versions = gather(versions, new_v)
         if len(versions):
-            versions = versions.sort_values(["v_us", "info"], kind="stable").reset_index(drop=True)
-        v_ts = versions["v_us"].to_numpy(dtype="int64") if len(versions) else np.array([], dtype="int64")
-        v_info = versions["info"].to_numpy() if len(versions) else np.array([], dtype=object)
+            versions = (versions.astype({"cust": "int64", "v_us": "int64"})
+                        .sort_values(["v_us", "info"], kind="stable").reset_index(drop=True))
         out = []
-        arrived = gather(pd.DataFrame(columns=["t_us", "trade_info"]), new_t)
+        arrived = gather(pd.DataFrame({"cust": pd.Series(dtype="int64"), "t_us": pd.Series(dtype="int64"),
+                                       "trade_info": pd.Series(dtype=object)}), new_t)
         if len(arrived):
-            t = arrived["t_us"].to_numpy(dtype="int64")
-            out.append(pd.DataFrame({"t_us": t, "trade_info": arrived["trade_info"].to_numpy(),
-                                     "customer_info": _lookup(v_ts, v_info, t, default), "is_final": False}))
-            arrived = arrived.assign(seq=0)
+            arrived = arrived.astype({"cust": "int64", "t_us": "int64"}).reset_index(drop=True)
+            out.append(arrived.assign(customer_info=_lookup(arrived, versions, default), is_final=False))
         trades = gather(trades, [arrived] if len(arrived) else [])
         wm_ms = state.getCurrentWatermarkMs()
         wm_us = wm_ms * 1000
         if len(trades):
-            t_us = trades["t_us"].to_numpy(dtype="int64")
-            ready = t_us <= wm_us
+            trades = trades.astype({"cust": "int64", "t_us": "int64"}).reset_index(drop=True)
+            ready = trades["t_us"].to_numpy(dtype="int64") <= wm_us
             if ready.any():
-                t = t_us[ready]
-                out.append(pd.DataFrame({"t_us": t, "trade_info": trades["trade_info"].to_numpy()[ready],
-                                         "customer_info": _lookup(v_ts, v_info, t, default), "is_final": True}))
+                done = trades[ready].reset_index(drop=True)
+                out.append(done.assign(customer_info=_lookup(done, versions, default), is_final=True))
             trades = trades[~ready].reset_index(drop=True)
         if len(versions):
-            old = v_ts < wm_us
-            if old.sum() > 1:
-                keep = ~old
-                keep[np.flatnonzero(old)[-1]] = True
-                versions = versions[keep].reset_index(drop=True)
+            # Per customer keep the versions at or after the watermark and the latest one before it.
+            old = versions["v_us"].to_numpy(dtype="int64") < wm_us
+            latest_old = versions[old].groupby("cust").tail(1)
+            versions = pd.concat([latest_old, versions[~old]]).sort_values(["v_us", "info"], kind="stable")
         state.update((to_blob(versions) if len(versions) else None, to_blob(trades) if len(trades) else None))
         if len(trades):
             state.setTimeoutTimestamp(next_timeout_ms(int(trades["t_us"].min()), wm_ms))
         if out:
             o = pd.concat(out, ignore_index=True)
             yield pd.DataFrame({"ts": pd.to_datetime(o["t_us"].to_numpy(dtype="int64"), unit="us", utc=True),
-                                "customer_id": cust, "trade_info": o["trade_info"],
+                                "customer_id": o["cust"].to_numpy(dtype="int64"), "trade_info": o["trade_info"],
                                 "customer_info": o["customer_info"], "is_final": o["is_final"].astype(bool)})
     return join
 
 
-def enrich_trades_stream(trades: DataFrame, customers: DataFrame, default: str = NO_CUSTOMER_INFO) -> DataFrame:
-    """Provisional and final enrichments of a watermarked trade stream (``is_final`` marks the latter)."""
+def enrich_trades_stream(trades: DataFrame, customers: DataFrame, default: str = NO_CUSTOMER_INFO,
+                         key_groups: int = 256) -> DataFrame:
+    """Provisional and final enrichments of a watermarked trade stream (``is_final`` marks the latter).
+
+    Customers are spread over ``key_groups`` keyed states (by a hash of the
+    customer id); each state holds, per customer, the versions still needed
+    and the trades waiting for the watermark, and answers a whole micro-batch
+    with one vectorised as-of merge, so the cost per batch does not grow with
+    the number of distinct customers.
+    """
+    group = F.pmod(F.xxhash64("customer_id"), F.lit(key_groups))
     t = trades.select("ts", "customer_id", "trade_info", F.lit(None).cast("string").alias("customer_info"),
                       F.lit(1).alias("side"))
     c = customers.select("ts", "customer_id", F.lit(None).cast("string").alias("trade_info"), "customer_info",
                          F.lit(0).alias("side"))
-    return (t.unionByName(c).groupBy("customer_id")
+    return (t.unionByName(c).withColumn("customer_group", group).groupBy("customer_group")
             .applyInPandasWithState(_make_join(default), OUT_SCHEMA, "versions binary, trades binary",
                                     "append", GroupStateTimeout.EventTimeTimeout))
 

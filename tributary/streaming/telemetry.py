@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tributary.operators.telemetry import driving_sessions
@@ -16,104 +17,118 @@ from tributary.streaming.state import from_blob, gather, micros, next_timeout_ms
 
 SEGMENT_SCHEMA = ("car_id string, start_time timestamp, events bigint, max_speed int, "
                   "erraticness double, style string")
-_BUF = ["ts_us", "speed", "throttle"]
+_BUF = ["car_id", "ts_us", "speed", "throttle"]
+_OUT = ["car_id", "start_time", "events", "max_speed", "erraticness", "style"]
 
 
 def _style(e: float) -> str:
     return "calm" if e < 2.5 else "busy" if e < 5 else "crazy"
 
 
+def _car_segments(car_id, g: pd.DataFrame, wm_us: int, out: list) -> pd.DataFrame:
+    """Emit the closed segments of one car whose closing stop is at or before ``wm_us``; return the rest."""
+    g = g.sort_values("ts_us", kind="stable")
+    ts = g["ts_us"].to_numpy(dtype="int64")
+    speed = g["speed"].to_numpy(dtype=float)
+    thr = g["throttle"].to_numpy(dtype=float)
+    stop = speed == 0
+    stop_ts = np.unique(ts[stop])
+    ready = stop_ts[stop_ts <= wm_us]
+    prev = None
+    for s in ready:
+        sel = (~stop) & (ts < s) & ~np.isin(ts, stop_ts)
+        if prev is not None:
+            sel &= ts > prev
+        if sel.any():
+            e = float(np.std(thr[sel]))
+            out.append((car_id, pd.Timestamp(int(ts[sel].min()), unit="us", tz="UTC"), int(sel.sum()),
+                        int(speed[sel].max()), e, _style(e)))
+        prev = s
+    return g[ts > ready[-1]] if len(ready) else g
+
+
 def _segments(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    car_id = key[0]
     buf = from_blob(state.get[0] if state.exists else None, _BUF)
-    new = [pd.DataFrame({"ts_us": micros(b["ts"]), "speed": b["speed"].fillna(0.0).astype(float),
-                         "throttle": b["throttle"].fillna(0.0).astype(float)}) for b in batches]
+    new = [pd.DataFrame({"car_id": b["car_id"], "ts_us": micros(b["ts"]),
+                         "speed": b["speed"].astype(float).fillna(0.0),
+                         "throttle": b["throttle"].astype(float).fillna(0.0)}) for b in batches]
     buf = gather(buf, new)
     wm_ms = state.getCurrentWatermarkMs()
     wm_us = wm_ms * 1000
-    out = []
+    out: list = []
     if len(buf):
-        buf = buf.sort_values("ts_us", kind="stable").reset_index(drop=True)
-        ts = buf["ts_us"].to_numpy(dtype="int64")
-        stop = buf["speed"].to_numpy() == 0
-        stop_ts = np.unique(ts[stop])
-        ready = stop_ts[stop_ts <= wm_us]
-        prev = None
-        for s in ready:
-            sel = (~stop) & (ts < s) & ~np.isin(ts, stop_ts)
-            if prev is not None:
-                sel &= ts > prev
-            if sel.any():
-                thr = buf["throttle"].to_numpy()[sel]
-                e = float(np.std(thr))
-                out.append((car_id, pd.Timestamp(int(ts[sel].min()), unit="us", tz="UTC"), int(sel.sum()),
-                            int(buf["speed"].to_numpy()[sel].max()), e, _style(e)))
-            prev = s
-        if len(ready):
-            buf = buf[ts > ready[-1]].reset_index(drop=True)
+        buf = buf.astype({"ts_us": "int64", "speed": float, "throttle": float}).reset_index(drop=True)
+        # Only cars with a stop the watermark has passed have anything to emit.
+        due = buf.loc[(buf["speed"].to_numpy() == 0) & (buf["ts_us"].to_numpy() <= wm_us), "car_id"].unique()
+        if len(due):
+            is_due = buf["car_id"].isin(due).to_numpy()
+            kept = [buf[~is_due]]
+            for car_id, g in buf[is_due].groupby("car_id", sort=False):
+                kept.append(_car_segments(car_id, g, wm_us, out))
+            buf = pd.concat(kept, ignore_index=True)
     if len(buf):
         state.update((to_blob(buf),))
-        left = buf["ts_us"].to_numpy(dtype="int64")
-        pending = left[buf["speed"].to_numpy() == 0]
+        pending = buf["ts_us"].to_numpy(dtype="int64")[buf["speed"].to_numpy() == 0]
         if len(pending):
             state.setTimeoutTimestamp(next_timeout_ms(int(pending.min()), wm_ms))
     elif state.exists:
         state.remove()
     if out:
-        yield pd.DataFrame(out, columns=["car_id", "start_time", "events", "max_speed", "erraticness", "style"])
+        yield pd.DataFrame(out, columns=_OUT)
+
 
+def _car_group(key_groups: int):
+    return F.pmod(F.xxhash64("car_id"), F.lit(key_groups)).alias("car_group")
 
-def driving_segments_stream(events: DataFrame) -> DataFrame:
+
+def driving_segments_stream(events: DataFrame, key_groups: int = 256) -> DataFrame:
     """Per car, each stop-to-stop segment, emitted once the watermark passes its closing stop.
 
-    Each car's readings wait in keyed state until then; a segment's rows leave
-    the state as soon as it is emitted, so state holds at most the open
-    segment of each car.
+    Readings wait in keyed state until then and leave it as soon as their
+    segment is emitted, so a car's state holds at most its open segment. Cars
+    share ``key_groups`` keyed states (by a hash of the car id), which bounds
+    the number of Python calls per micro-batch however many cars there are.
     """
-    return (events.select("car_id", "ts", "speed", "throttle").groupBy("car_id")
+    return (events.select(_car_group(key_groups), "car_id", "ts", "speed", "throttle").groupBy("car_group")
             .applyInPandasWithState(_segments, SEGMENT_SCHEMA, "buf binary", "append",
                                     GroupStateTimeout.EventTimeTimeout))
 
 
-_SORT_BUF = ["id", "ts_us", "speed", "seq_base"]
-
-
 def _release(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    car_id = key[0]
-    if state.exists:
-        blob, next_seq = state.get
-    else:
-        blob, next_seq = None, 1
-    buf = from_blob(blob, ["id", "ts_us", "speed"])
-    new = [pd.DataFrame({"id": b["id"], "ts_us": micros(b["ts"]), "speed": b["speed"]}) for b in batches]
+    blob, seq_blob = state.get if state.exists else (None, None)
+    buf = from_blob(blob, ["car_id", "id", "ts_us", "speed"])
+    seqs = from_blob(seq_blob, ["car_id", "next_seq"])
+    new = [pd.DataFrame({"car_id": b["car_id"], "id": b["id"], "ts_us": micros(b["ts"]), "speed": b["speed"]})
+           for b in batches]
     buf = gather(buf, new)
     wm_ms = state.getCurrentWatermarkMs()
     out = None
     if len(buf):
-        buf = buf.sort_values(["ts_us", "id"], kind="stable").reset_index(drop=True)
+        buf = buf.astype({"ts_us": "int64"}).reset_index(drop=True)
         ready = buf["ts_us"].to_numpy(dtype="int64") <= wm_ms * 1000
-        n = int(ready.sum())
-        if n:
-            r = buf[ready]
-            out = pd.DataFrame({"id": r["id"].to_numpy(), "car_id": car_id,
+        if ready.any():
+            r = buf[ready].sort_values(["car_id", "ts_us", "id"], kind="stable")
+            base = r[["car_id"]].merge(seqs, on="car_id", how="left")["next_seq"].fillna(1).to_numpy(dtype="int64")
+            seq = base + r.groupby("car_id", sort=False).cumcount().to_numpy(dtype="int64")
+            out = pd.DataFrame({"id": r["id"].to_numpy(), "car_id": r["car_id"].to_numpy(),
                                 "ts": pd.to_datetime(r["ts_us"].to_numpy(), unit="us", utc=True),
-                                "speed": r["speed"].to_numpy(), "seq": np.arange(next_seq, next_seq + n)})
-            next_seq += n
+                                "speed": r["speed"].to_numpy(), "seq": seq})
+            last = out.groupby("car_id", as_index=False)["seq"].max()
+            last = last.assign(next_seq=last["seq"] + 1)[["car_id", "next_seq"]]
+            seqs = pd.concat([seqs[~seqs["car_id"].isin(last["car_id"])], last], ignore_index=True)
             buf = buf[~ready].reset_index(drop=True)
+    state.update((to_blob(buf) if len(buf) else None, to_blob(seqs) if len(seqs) else None))
     if len(buf):
-        state.update((to_blob(buf), next_seq))
         state.setTimeoutTimestamp(next_timeout_ms(int(buf["ts_us"].min()), wm_ms))
-    else:
-        state.update((None, next_seq))
     if out is not None:
         yield out
 
 
-def sort_events_stream(events: DataFrame) -> DataFrame:
+def sort_events_stream(events: DataFrame, key_groups: int = 256) -> DataFrame:
     """Each car's readings released in ``(ts, id)`` order once the watermark passes them, numbered from 1."""
-    return (events.select("id", "car_id", "ts", "speed").groupBy("car_id")
+    return (events.select(_car_group(key_groups), "id", "car_id", "ts", "speed").groupBy("car_group")
             .applyInPandasWithState(_release, "id string, car_id string, ts timestamp, speed float, seq bigint",
-                                    "buf binary, next_seq bigint", "append", GroupStateTimeout.EventTimeTimeout))
+                                    "buf binary, seqs binary", "append", GroupStateTimeout.EventTimeTimeout))
 
 
 def run_driving_sessions(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:

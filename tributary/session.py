@@ -9,17 +9,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def create_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def create_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
                    app_name: str = "tributary", **conf: str) -> SparkSession:
     """Build (or reuse) a session configured the way the jobs expect.
 
     UTC session time, adaptive execution with skew-join handling, and no web UI.
+    ``master=None`` leaves the master to ``spark-submit``; on a cluster pass a
+    ``shuffle_partitions`` sized to the data (AQE coalesces small ones).
     Extra Spark settings may be passed as keyword arguments with dots written as
     double underscores, e.g. ``spark__driver__memory="8g"``.
     """
+    builder = SparkSession.builder
+    if master is not None:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")

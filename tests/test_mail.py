@@ -52,6 +52,7 @@ def test_reply_pagerank_and_top_members(spark, duck, data_dir):
 
 def test_tf_idf_small_case(spark):
     from tributary.operators.mail import tf_idf
+    # Made-up mail bodies for the test.
     docs = spark.createDataFrame([("d1", "Cat cat dog,"), ("d2", "the cat dog"), ("d3", "123")],
                                  "message_id string, body string")
     got = {(r.message_id, r.word): r.score for r in tf_idf(docs).collect()}
@@ -62,6 +63,7 @@ def test_member_of_month_keeps_ties(spark):
     import datetime as dt
     from tributary.operators.mail import member_of_month
     t = dt.datetime(2025, 10, 3)
+    # Made-up senders for the test.
     rows = [("1", t, "A <a@x.org>", "s", "b", None), ("2", t, "B <b@x.org>", "s", "b", None)] + \
         [(f"c{i}", t, "ci-bot@dev.example.org", "s", "b", None) for i in range(3)]
     mails = spark.createDataFrame(rows, "message_id string, ts timestamp, sender string, subject string,"

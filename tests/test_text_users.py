@@ -45,6 +45,7 @@ def test_top_users_tie_rules(spark):
 
 def test_xml_rows_dirt(spark):
     from tributary.sources.user_dump import ingest_xml_rows
+    # Made-up dump lines for the test, most of them deliberately broken.
     lines = spark.createDataFrame([
         ('  <row Id="7" Reputation="12" Location="A &amp; B" Id="8" />',),
         ('<row Reputation="3" Id="9" />',),

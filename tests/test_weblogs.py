@@ -36,6 +36,7 @@ def test_approx_daily_clients_within_five_percent(spark, duck, data_dir):
 def test_local_date_and_dash_size(spark):
     from tributary.operators.weblogs import enrich_requests
     from tributary.sources.access_log import ingest_access_log, quarantined_lines
+    # Made-up log lines for the test; the last five are deliberately broken.
     lines = spark.createDataFrame(
         [('h - - [03/Feb/2020:23:30:00 -0400] "GET /a/b/c HTTP/1.0" 304 -',),
          ('h - - [03/Feb/2020:23:30:00 -0400] "OPTIONS *" 200 12',),

@@ -93,7 +93,7 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     many copies never gathers them in one task.
     """
     rest = [c for c in df.columns if c not in keys]
-    ordering = F.struct(*[F.col(c) for c in list(order) + rest])
+    ordering = F.struct(*[F.col(c) for c in list(order) + [c for c in rest if c not in order]])
     best = F.min_by(F.struct(*[F.col(c) for c in rest]), ordering)
     return df.groupBy(*keys).agg(best.alias("_b")).select(*keys, *[F.col(f"_b.{c}").alias(c) for c in rest])
 

@@ -48,17 +48,22 @@ def read_json_records(spark: SparkSession, path: str,
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str,
-                   sep: str = ",", bad_record_column: str | None = "_bad") -> DataFrame:
+                   sep: str = ",", bad_record_column: str = "_bad") -> DataFrame:
     """Typed rows from delimited text; white space before each value is ignored.
 
-    Rows whose values do not fit the schema keep NULL fields and carry their raw
-    text in ``bad_record_column`` so a caller can quarantine them.
+    Each line is split as CSV into text fields, and each field is converted to
+    its declared type. A line with a value that does not convert keeps NULL
+    in that field and carries its raw text in ``bad_record_column`` (NULL for
+    good lines), so a caller can quarantine it.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    reader = (spark.read.option("sep", sep).option("ignoreLeadingWhiteSpace", "true")
-              .option("header", "false").option("mode", "PERMISSIVE"))
-    if bad_record_column:
-        schema = StructType(list(schema.fields)).add(bad_record_column, "string")
-        reader = reader.option("columnNameOfCorruptRecord", bad_record_column)
-    return reader.schema(schema).csv(path)
+    text_schema = ", ".join(f"`{f.name}` STRING" for f in schema.fields)
+    fields = F.from_csv(F.col("value"), text_schema, {"sep": sep, "ignoreLeadingWhiteSpace": "true"})
+    staged = spark.read.text(path).select(F.col("value").alias("_line"), fields.alias("_f"))
+    typed = {f.name: F.col(f"_f.{f.name}").try_cast(f.dataType) for f in schema.fields}
+    ok = F.lit(True)
+    for f in schema.fields:
+        ok = ok & (F.col(f"_f.{f.name}").isNull() | typed[f.name].isNotNull())
+    return staged.select(*[c.alias(n) for n, c in typed.items()],
+                         F.when(~ok, F.col("_line")).alias(bad_record_column))

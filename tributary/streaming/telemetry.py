@@ -132,6 +132,13 @@ def sort_events_stream(events: DataFrame, key_groups: int = 256) -> DataFrame:
 
 
 def run_driving_sessions(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
+    """Sessions over the replayed telemetry stream.
+
+    Sessions are pre-merged inside each input partition before the shuffle, so
+    a car that sends many readings per batch ships session fragments rather
+    than every reading to its state partition.
+    """
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     r = BoundedReplay(spark, run_dir)
     return spark.read.parquet(r.run(driving_sessions(car_events(spark, data_dir, r))))
 

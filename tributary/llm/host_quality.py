@@ -32,8 +32,8 @@ def _length_without(text: Column, characters: str) -> Column:
     return F.length(F.translate(text, characters, ""))
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """Word and repetition counts of every whole text, beside ``doc_id`` and ``source``.
+def text_statistics(docs: DataFrame, *carry: str) -> DataFrame:
+    """Word and repetition counts of every whole text, beside ``doc_id`` and the columns to ``carry``.
 
     ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, the characters
     ``#*$%&|<>``; ``n_dup_lines``, the lines with a word that equal an earlier line;
@@ -42,14 +42,14 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
-    counted = docs.select("doc_id", "source", _words(text).alias("words"), lines.alias("lines"),
+    counted = docs.select("doc_id", *carry, _words(text).alias("words"), lines.alias("lines"),
                           _length_without(text, BLANKS).cast("bigint").alias("word_chars"),
                           (F.length(text) - _length_without(text, SYMBOLS)).cast("bigint").alias("n_symbols"))
-    base = ["doc_id", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines"]
+    base = ["doc_id", *carry, "n_words", "word_chars", "n_symbols", "n_dup_lines"]
     windows = F.when(F.size("words") >= WINDOW, F.transform(
         F.sequence(F.lit(0), F.size("words") - WINDOW),
         lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(WINDOW)))))
-    hashed = counted.select("doc_id", "source", F.size("words").cast("bigint").alias("n_words"), "word_chars", "n_symbols",
+    hashed = counted.select("doc_id", *carry, F.size("words").cast("bigint").alias("n_words"), "word_chars", "n_symbols",
                             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
                             windows.alias("windows"))
     # Equal windows stand side by side once sorted; a text without any skips the sort.
@@ -98,7 +98,7 @@ def judge_documents(docs: DataFrame, min_words: int = 10, max_repeat_percent: in
     """
     failed = ((F.col("n_words") < min_words) |
               (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
-    tested = stored(text_statistics(docs).withColumn("base_failed", failed), "text-statistics")
+    tested = stored(text_statistics(docs, "source").withColumn("base_failed", failed), "text-statistics")
     hosts = stored(host_failure_rates(tested), "host-rates").select(
         "source", "n", (F.col("rate") > max_host_rate).alias("host_failed"))
     judged = lookup(tested.where("source IS NOT NULL"), hosts, "source", "n").drop("n").unionByName(

@@ -9,11 +9,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tributary.llm import bpe, host_quality, packing, simhash, token_counts
+from tributary.llm import (bpe, host_quality, neighbours, packing, pairwise_quality, simhash, token_counts,
+                           toxicity)
 from tributary.session import read_table
 
 
+#: One document in five is never learned from, so that scores can be judged on it.
+HELD_OUT = "coalesce(crc32(cast(cast(doc_id AS string) AS binary)) % 5 = 0, false)"
+
+
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -41,3 +47,22 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics and verdict of every document, its host's record included."""
     return host_quality.judge_documents(read_table(spark, data_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels that are not held out."""
+    scored = pairwise_quality.score_quality(read_table(spark, data_dir, "documents"),
+                                            read_table(spark, data_dir, "labels"), f"NOT {HELD_OUT}")
+    return scored.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", "predicted")
+
+
+def document_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels that are not held out."""
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"),
+                                     read_table(spark, data_dir, "labels"), f"NOT {HELD_OUT}")
+    return scored.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", "predicted")

@@ -111,3 +111,36 @@ def test_search_documents_and_points(spark):
     pts = spark.createDataFrame([(dt.datetime(1970, 1, 1, 0, 0, 1), 49.4, "c1")], "ts timestamp, v float, k string")
     assert pts.select(point_text("speed", F.col("v"), F.col("ts"), F.col("k"))).first()[0] == \
         "speed,key=c1 value=49.4 1000"
+
+
+def test_every_finite_float_reads_back(spark):
+    import numpy as np
+    from tributary.functions.numbers import shortest_float_text
+    values = [1e-38, 1e-20, 0.00012345678, 0.1, 1.0, -40.7, 16777216.0, 1.5e20, 3e38, 0.0]
+    df = spark.createDataFrame([(float(np.float32(v)),) for v in values], "v float")
+    for r in df.select("v", shortest_float_text(F.col("v")).alias("t")).collect():
+        assert np.float32(r.t) == np.float32(r.v), r
+
+
+def test_lines_with_faulty_fields_are_set_aside(spark, tmp_path):
+    from tributary.operators.mail import body_terms
+    from tributary.sources.access_log import parse_access_log
+    from tributary.sources.edge_list import read_edge_list, read_weighted_string_edges
+    from tributary.sources.text import read_delimited
+    line = 'h - - [01/Oct/2025:23:30:{} -0400] "GET /a HTTP/1.0" 200 5'
+    log = spark.createDataFrame([(line.format("59"),), (line.format("60"),)], "line string")
+    assert sorted(r.parsed for r in parse_access_log(log).collect()) == [False, True]
+    mails = spark.createDataFrame([("a", "word word\u0085 word\u2028 w1")], "message_id string, body string")
+    assert [r.word for r in body_terms(mails).collect()] == ["word"]
+    people = str(tmp_path / "people")
+    spark.createDataFrame([("1, Ann, 30",), (", Bob, 4",), ("2, Cy,",), ("3,, 9",)], "v string").write.text(people)
+    assert sorted(r.id for r in read_delimited(spark, people, "id bigint, name string, age int")
+                  .where("_bad IS NULL").collect()) == [1, 3]
+    edges, bad = str(tmp_path / "edges"), str(tmp_path / "bad")
+    spark.createDataFrame([("1\t2",), ("x 3",), ("# note",)], "v string").write.text(edges)
+    assert read_edge_list(spark, edges, quarantine=bad).collect() == [(1, 2)]
+    assert [r.value for r in spark.read.text(bad).collect()] == ["x 3"]
+    named = str(tmp_path / "named")
+    spark.createDataFrame([("a b\tB\t1.250e+00",), ("a\tb",), ("a\tb\t0",), ("\tb\t1",), ("a\tb\t1\t2",)],
+                          "v string").write.text(named)
+    assert read_weighted_string_edges(spark, named).collect() == [("a b", "B", 1.25)]

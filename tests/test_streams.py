@@ -7,9 +7,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.oracle import assert_same
 from tributary.operators import rides as ride_ops
 from tributary.operators import telemetry as car_ops
 from tributary.operators.travel import travel_time_backtest
+from tributary.plans import rides as rides_plan
+from tributary.plans import streams
+from tributary.plans import telemetry as telemetry_plan
+from tributary.plans import trades as trades_plan
+from tributary.plans import travel as travel_plan
 from tributary.session import read_table, run_folder
 from tributary.streaming import rides as sr
 from tributary.streaming import telemetry as st
@@ -125,3 +131,25 @@ def test_trade_stream_scenario(spark):
                      "t2000": "v1600"}
     provisional = {r.trade_info: r.customer_info for r in out if not r.is_final}
     assert set(provisional) == set(final)
+
+
+@pytest.fixture(scope="module")
+def scattered(spark, data_dir):
+    """The stream tables, each dealt at random over 320 files: five micro-batches without any time order."""
+    src = run_folder(spark, "scattered")
+    for name in ("taxi_rides", "car_events", "trades", "customer_updates"):
+        read_table(spark, data_dir, name).repartition(320, F.rand(3)).write.parquet(f"{src}/{name}.parquet")
+    return src
+
+
+@pytest.mark.parametrize("job, sql", [
+    (streams.terminal_hourly_counts, rides_plan.TERMINAL_HOURLY_COUNTS_SQL),
+    (streams.long_ride_alerts, rides_plan.LONG_RIDES_SQL),
+    (streams.popular_places_sql, rides_plan.POPULAR_PLACES_SQL_SQL),
+    (streams.travel_time_prediction, travel_plan.TRAVEL_TIME_BACKTEST_SQL),
+    (streams.driving_sessions, telemetry_plan.DRIVING_SESSIONS_SQL),
+    (streams.driving_segments_stream, telemetry_plan.DRIVING_SEGMENTS_SQL),
+    (streams.asof_enrich_trades_stream, trades_plan.ASOF_ENRICH_TRADES_SQL),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_results_do_not_depend_on_how_files_are_cut(spark, duck, scattered, job, sql):
+    assert_same(job(spark, scattered), duck, sql)

@@ -11,11 +11,12 @@ def shortest_float_text(value: Column, max_fraction_digits: int = 10) -> Column:
 
     ``40.7`` stays ``40.7`` and ``61`` is written ``61.0``. NULL gives NULL. The
     candidates are the value rounded half-even to 1, 2, ... fraction digits; the
-    first that parses back to the identical float wins.
+    first that parses back to the identical float wins. A value too large or too
+    small for that is written with an exponent, so every finite float reads back.
     """
     v = value.cast("double")
     out = F.lit(None).cast("string")
     for k in range(max_fraction_digits, 0, -1):
         cand = F.bround(v, k).try_cast(f"decimal(38,{k})")
         out = F.when(cand.cast("float") == value, cand.cast("string")).otherwise(out)
-    return F.when(value.isNotNull(), out)
+    return F.coalesce(out, value.cast("float").cast("string"))

@@ -95,7 +95,7 @@ def body_terms(mails: DataFrame, stop_words: Sequence[str] = STOP_WORDS,
     stop word.
     """
     tokens = mails.select(id_col, F.explode(F.split(F.lower(F.col(text_col)), r"[ \t\n\r\f]+")).alias("word"))
-    return tokens.where(F.col("word").rlike("^[a-z]+$") & ~F.col("word").isin(list(stop_words)))
+    return tokens.where(F.col("word").rlike(r"^[a-z]+\z") & ~F.col("word").isin(list(stop_words)))
 
 
 def term_frequency(mails: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tributary.operators import rides as ride_ops
 from tributary.plans.rides import events as ride_events
-from tributary.session import run_folder, use_utc
+from tributary.session import run_folder, stored, use_utc
 from tributary.sources.search_index import write_index
 from tributary.sources.topic import publish
 from tributary.streaming import rides, telemetry, trades, travel, words
@@ -42,7 +42,7 @@ def popular_places_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def popular_place_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index one document per popular place and window into the ``nyc-places`` index folder."""
     run = _run_dir(spark, "popular_place_documents")
-    docs = rides.place_documents(rides.run_popular_places(spark, data_dir, f"{run}/places"))
+    docs = stored(rides.place_documents(rides.run_popular_places(spark, data_dir, f"{run}/places")), "place-documents")
     write_index(docs, f"{run}/nyc-places", "nyc-places")
     return docs
 

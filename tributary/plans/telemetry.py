@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.operators import telemetry as ops
-from tributary.session import read_table, run_folder, use_utc
+from tributary.session import read_table, run_folder, stored, use_utc
 from tributary.sources.timeseries import write_points
 
 
@@ -27,10 +27,10 @@ def sort_car_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.sort_events(events(spark, data_dir))
 
 
-def car_speed_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Speed points tagged by car, written to a time-series store folder and returned."""
-    points = ops.speed_points(events(spark, data_dir))
-    write_points(points, run_folder(spark, "timeseries-speed"))
+def car_speed_points(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Speed points tagged by car, appended to the folder ``store`` (default: a new one) and returned."""
+    points = stored(ops.speed_points(events(spark, data_dir)), "speed-points")
+    write_points(points, store or run_folder(spark, "timeseries-speed"))
     return points
 
 

@@ -20,7 +20,7 @@ REQUEST_PATTERN = (r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] '
                    r'"(\S+) (\S+)\s*(\S*)\s*" (\d{3}) (\S+)')
 
 # Bracket time: day, month abbreviation, year, hour, minute, second, offset sign, hours, minutes.
-TIME_PATTERN = r'^(\d\d)/([A-Za-z]{3})/(\d{4}):(\d\d):(\d\d):(\d\d)\s([+\-])(\d\d)(\d\d)$'
+TIME_PATTERN = r'^(\d\d)/([A-Za-z]{3})/(\d{4}):(\d\d):(\d\d):([0-5]\d)\s([+\-])(\d\d)(\d\d)$'
 
 # English month abbreviations in calendar order.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]

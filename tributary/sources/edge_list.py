@@ -29,16 +29,37 @@ def parse_edge_lines(lines: DataFrame, weighted: bool = False, line_col: str = "
                        line.alias("line"))
 
 
-def read_edge_list(spark: SparkSession, path: str, weighted: bool = False) -> DataFrame:
-    """Edges of the text files under ``path``; lines that do not parse are dropped.
+def read_edge_list(spark: SparkSession, path: str, weighted: bool = False,
+                   quarantine: str | None = None) -> DataFrame:
+    """Edges of the text files under ``path``.
 
-    Use :func:`parse_edge_lines` on ``read_text_lines`` to keep them for a quarantine.
+    Lines that do not parse are written as text to the folder ``quarantine`` if one is given.
     """
     lines = spark.read.text(path).withColumnRenamed("value", "line")
     out = parse_edge_lines(lines, weighted)
+    if quarantine is not None:
+        keep_rows(out, ~F.col("parsed"), ["line"]).write.text(quarantine)
     return keep_rows(out, F.col("parsed"), [c for c in out.columns if c not in ("parsed", "line")])
 
 
-def read_weighted_string_edges(spark: SparkSession, path: str) -> DataFrame:
-    """Tab-separated ``src<TAB>dst<TAB>weight`` with string ids and a numeric weight."""
-    return spark.read.schema("src string, dst string, weight double").option("sep", "\t").csv(path)
+def read_weighted_string_edges(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    """Edges of tab-separated lines ``src<TAB>dst<TAB>weight`` with string ids.
+
+    A line needs exactly three fields, both ids and a finite weight above zero;
+    other lines are written as text to the folder ``quarantine`` if one is given.
+    """
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    return parse_weighted_string_edges(lines, quarantine)
+
+
+def parse_weighted_string_edges(lines: DataFrame, quarantine: str | None = None) -> DataFrame:
+    """The edges of a column ``line``; see :func:`read_weighted_string_edges`."""
+    fields = F.split("line", "\t")
+    weight = F.get(fields, F.lit(2)).try_cast("double")
+    good = ((F.size(fields) == 3) & ~F.col("line").startswith("#") & (F.get(fields, F.lit(0)) != "")
+            & (F.get(fields, F.lit(1)) != "") & (weight > 0) & (weight < float("inf")))
+    rows = lines.select("line", F.get(fields, F.lit(0)).alias("src"), F.get(fields, F.lit(1)).alias("dst"),
+                        weight.alias("weight"), F.coalesce(good, F.lit(False)).alias("parsed"))
+    if quarantine is not None:
+        keep_rows(rows, ~F.col("parsed"), ["line"]).write.text(quarantine)
+    return keep_rows(rows, F.col("parsed"), ["src", "dst", "weight"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 
 def read_text_lines(spark: SparkSession, path: str, stream: bool = False,
@@ -52,8 +52,8 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str,
     """Typed rows from delimited text; white space before each value is ignored.
 
     Each line is split as CSV into text fields, and each field is converted to
-    its declared type. A line with a value that does not convert keeps NULL
-    in that field and carries its raw text in ``bad_record_column`` (NULL for
+    its declared type. A line with a value that is missing or does not convert
+    keeps NULL in that field (text may be missing) and carries its raw text in ``bad_record_column`` (NULL for
     good lines), so a caller can quarantine it.
     """
     if isinstance(schema, str):
@@ -64,6 +64,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str,
     typed = {f.name: F.col(f"_f.{f.name}").try_cast(f.dataType) for f in schema.fields}
     ok = F.lit(True)
     for f in schema.fields:
-        ok = ok & (F.col(f"_f.{f.name}").isNull() | typed[f.name].isNotNull())
+        if not isinstance(f.dataType, StringType):
+            ok = ok & typed[f.name].isNotNull()
     return staged.select(*[c.alias(n) for n, c in typed.items()],
                          F.when(~ok, F.col("_line")).alias(bad_record_column))

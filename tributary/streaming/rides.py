@@ -51,24 +51,24 @@ def register_geo_functions(spark: SparkSession, grid: Grid = NYC) -> None:
 
 
 POPULAR_PLACES_QUERY = """
-SELECT cell_lon(cell) AS lon, cell_lat(cell) AS lat, window.start AS window_start, window.end AS window_end,
+SELECT cell_lon(place) AS lon, cell_lat(place) AS lat, window.start AS window_start, window.end AS window_end,
        is_start, count(*) AS cnt
-FROM (
-  SELECT event_time, is_start,
-         to_cell_id(CASE WHEN is_start THEN start_lon ELSE end_lon END,
-                    CASE WHEN is_start THEN start_lat ELSE end_lat END) AS cell
-  FROM {view}
-  WHERE is_in_nyc(start_lon, start_lat) AND is_in_nyc(end_lon, end_lat))
-GROUP BY window(event_time, '15 minutes', '5 minutes'), cell, is_start
-HAVING count(*) > {threshold}
+FROM {view}
+GROUP BY window(event_time, '15 minutes', '5 minutes'), place, is_start
+HAVING cnt > {threshold}
 """
 
 
-def popular_places_sql_stream(spark: SparkSession, events: DataFrame, view: str = "rides",
+def popular_places_sql_stream(spark: SparkSession, events: DataFrame, view: str = "city_events",
                               threshold: int = 20) -> DataFrame:
-    """The popular-places count as SQL over a streaming view with an event-time column."""
+    """The popular-places count as SQL over a streaming view.
+
+    The view has one row per event inside the city: its time, its kind and the grid
+    cell (``place``) where it happened.
+    """
     register_geo_functions(spark)
-    events.createOrReplaceTempView(view)
+    happened = ops.assign_grid_cells(ops.cleanse_rides(events))
+    happened.select("event_time", "is_start", F.col("cell").alias("place")).createOrReplaceTempView(view)
     return spark.sql(POPULAR_PLACES_QUERY.format(view=view, threshold=threshold))
 
 
@@ -151,14 +151,18 @@ def _run(spark: SparkSession, replay: BoundedReplay, result: DataFrame) -> DataF
     return spark.read.parquet(replay.run(result))
 
 
+def _ordered_events(spark: SparkSession, data_dir: str, replay: BoundedReplay) -> DataFrame:
+    return ride_events(spark, replay.in_time_order(data_dir, "taxi_rides", ops.event_time()), replay)
+
+
 def run_popular_places(spark: SparkSession, data_dir: str, run_dir: str, min_count: int = 20) -> DataFrame:
     r = BoundedReplay(spark, run_dir)
-    return _run(spark, r, popular_places_stream(ride_events(spark, data_dir, r), min_count))
+    return _run(spark, r, popular_places_stream(_ordered_events(spark, data_dir, r), min_count))
 
 
 def run_popular_places_sql(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
     r = BoundedReplay(spark, run_dir)
-    return _run(spark, r, popular_places_sql_stream(spark, ride_events(spark, data_dir, r)))
+    return _run(spark, r, popular_places_sql_stream(spark, _ordered_events(spark, data_dir, r)))
 
 
 def run_popular_places_from_topic(spark: SparkSession, topic_path: str, run_dir: str) -> DataFrame:
@@ -168,19 +172,19 @@ def run_popular_places_from_topic(spark: SparkSession, topic_path: str, run_dir:
 
 def run_terminal_hourly_counts(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
     r = BoundedReplay(spark, run_dir)
-    return _run(spark, r, terminal_hourly_counts_stream(ride_events(spark, data_dir, r)))
+    return _run(spark, r, terminal_hourly_counts_stream(_ordered_events(spark, data_dir, r)))
 
 
 def run_busiest_terminal(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
     r = BoundedReplay(spark, run_dir)
-    return _run(spark, r, busiest_terminal_stream(ride_events(spark, data_dir, r)))
+    return _run(spark, r, busiest_terminal_stream(_ordered_events(spark, data_dir, r)))
 
 
 def run_long_ride_alerts(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
     r = BoundedReplay(spark, run_dir)
-    return _run(spark, r, long_ride_alerts_stream(ride_events(spark, data_dir, r)))
+    return _run(spark, r, long_ride_alerts_stream(_ordered_events(spark, data_dir, r)))
 
 
 def run_ride_timeouts(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
     r = BoundedReplay(spark, run_dir)
-    return _run(spark, r, long_ride_alerts_stream(ride_events(spark, data_dir, r), inclusive=False))
+    return _run(spark, r, long_ride_alerts_stream(_ordered_events(spark, data_dir, r), inclusive=False))

@@ -13,18 +13,19 @@ from it).
 from __future__ import annotations
 
 import datetime as dt
+import time as _time
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 END_OF_INPUT = dt.datetime(2200, 1, 1)
 
-# Files per micro-batch when a table is replayed as a stream. Tables are
-# written in (roughly) time order, so bounded batches let the watermark
-# advance through the replay and keep keyed buffers to the disorder window
-# instead of a key's whole history.
+# Files per micro-batch when a table is replayed as a stream. A replay first puts
+# the table into event-time order (:func:`in_time_order`), so bounded batches let the
+# watermark advance without leaving rows behind, and keep keyed buffers small.
 REPLAY_FILES_PER_TRIGGER = 64
 
 
@@ -54,6 +55,35 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructTy
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
+def in_time_order(spark: SparkSession, data_dir: str, name: str, time: Column, folder: str) -> str:
+    """Copy a table into ``folder`` so that a file stream delivers its rows in event-time order.
+
+    A stream reads files by modification time and never looks back past the
+    watermark, so a table whose files overlap in time would lose rows from the
+    third micro-batch on. The copy has as many files as the table, each with the
+    next stretch of time, and modification times in that order. Returns ``folder``,
+    to be read like ``data_dir``; a finished copy is used again on a restart.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    done, work = f"{folder}/{name}.parquet", f"{folder}-{uuid.uuid4().hex[:8]}"
+    fs = hadoop.Path(done).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop.Path(done)):
+        return folder
+    table = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    table.repartitionByRange(max(1, len(table.inputFiles())), time).write.parquet(work)
+    parts = sorted(f.getPath().toString() for f in fs.listStatus(hadoop.Path(work))
+                   if f.getPath().getName().startswith("part-"))
+    first = int(_time.time() * 1000) - len(parts)
+    for k, part in enumerate(parts):
+        path = hadoop.Path(part)
+        fs.setTimes(path, first + k, -1)
+        if fs.getFileStatus(path).getModificationTime() != first + k:
+            raise RuntimeError(f"{part} does not keep its modification time; replay from a file system that does")
+    fs.mkdirs(hadoop.Path(folder))
+    fs.rename(hadoop.Path(work), hadoop.Path(done))
+    return folder
+
+
 def _mkdirs(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -125,6 +155,11 @@ class BoundedReplay:
         self.run_dir = run_dir.rstrip("/")
         self.markers: list[tuple[str, StructType]] = []
 
+    def in_time_order(self, data_dir: str, name: str, time: Column | str) -> str:
+        """The folder with this run's copy of a table in event-time order (see :func:`in_time_order`)."""
+        time = F.col(time) if isinstance(time, str) else time
+        return in_time_order(self.spark, data_dir, name, time, f"{self.run_dir}/ordered-{name}")
+
     def mark(self, stream: DataFrame, name: str = "end-of-input") -> DataFrame:
         folder = f"{self.run_dir}/{name}"
         self.markers.append((folder, stream.schema))

@@ -34,16 +34,13 @@ def _car_segments(car_id, g: pd.DataFrame, wm_us: int, out: list) -> pd.DataFram
     stop = speed == 0
     stop_ts = np.unique(ts[stop])
     ready = stop_ts[stop_ts <= wm_us]
-    prev = None
-    for s in ready:
-        sel = (~stop) & (ts < s) & ~np.isin(ts, stop_ts)
-        if prev is not None:
-            sel &= ts > prev
-        if sel.any():
-            e = float(np.std(thr[sel]))
-            out.append((car_id, pd.Timestamp(int(ts[sel].min()), unit="us", tz="UTC"), int(sel.sum()),
-                        int(speed[sel].max()), e, _style(e)))
-        prev = s
+    # A reading belongs to the first stop after it; readings at the instant of a stop belong to none.
+    closing = np.searchsorted(stop_ts, ts, side="left")
+    drives = (closing < len(ready)) & ~np.isin(ts, stop_ts)
+    segments = pd.DataFrame({"closing": closing[drives], "ts": ts[drives], "speed": speed[drives], "thr": thr[drives]})
+    for s in segments.groupby("closing").agg(start=("ts", "min"), n=("ts", "size"), top=("speed", "max"),
+                                             e=("thr", lambda x: float(np.std(x)))).itertuples():
+        out.append((car_id, pd.Timestamp(int(s.start), unit="us", tz="UTC"), int(s.n), int(s.top), s.e, _style(s.e)))
     return g[ts > ready[-1]] if len(ready) else g
 
 
@@ -131,6 +128,10 @@ def sort_events_stream(events: DataFrame, key_groups: int = 256) -> DataFrame:
                                     "buf binary, seqs binary", "append", GroupStateTimeout.EventTimeTimeout))
 
 
+def _ordered_events(spark: SparkSession, data_dir: str, replay: BoundedReplay) -> DataFrame:
+    return car_events(spark, replay.in_time_order(data_dir, "car_events", "ts"), replay)
+
+
 def run_driving_sessions(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
     """Sessions over the replayed telemetry stream.
 
@@ -138,16 +139,21 @@ def run_driving_sessions(spark: SparkSession, data_dir: str, run_dir: str) -> Da
     a car that sends many readings per batch ships session fragments rather
     than every reading to its state partition.
     """
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
-    r = BoundedReplay(spark, run_dir)
-    return spark.read.parquet(r.run(driving_sessions(car_events(spark, data_dir, r))))
+    setting = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        r = BoundedReplay(spark, run_dir)
+        return spark.read.parquet(r.run(driving_sessions(_ordered_events(spark, data_dir, r))))
+    finally:
+        spark.conf.set(setting, before)
 
 
 def run_driving_segments(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
     r = BoundedReplay(spark, run_dir)
-    return spark.read.parquet(r.run(driving_segments_stream(car_events(spark, data_dir, r))))
+    return spark.read.parquet(r.run(driving_segments_stream(_ordered_events(spark, data_dir, r))))
 
 
 def run_sort_events(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
     r = BoundedReplay(spark, run_dir)
-    return spark.read.parquet(r.run(sort_events_stream(car_events(spark, data_dir, r))))
+    return spark.read.parquet(r.run(sort_events_stream(_ordered_events(spark, data_dir, r))))

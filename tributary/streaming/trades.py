@@ -116,8 +116,9 @@ def enrich_trades_stream(trades: DataFrame, customers: DataFrame, default: str =
 def run_enrich_trades(spark: SparkSession, data_dir: str, run_dir: str, delay: str = "10 seconds") -> DataFrame:
     """Replay both tables as streams and store every enrichment; returns the stored rows."""
     r = BoundedReplay(spark, run_dir)
-    trades = r.mark(table_stream(spark, data_dir, "trades"), "end-trades")
-    custs = r.mark(table_stream(spark, data_dir, "customer_updates"), "end-customers")
+    trades = r.mark(table_stream(spark, r.in_time_order(data_dir, "trades", "ts"), "trades"), "end-trades")
+    custs = r.mark(table_stream(spark, r.in_time_order(data_dir, "customer_updates", "ts"), "customer_updates"),
+                   "end-customers")
     trades = drop_end_marker(trades.withWatermark("ts", delay), "ts")
     custs = drop_end_marker(custs.withWatermark("ts", delay), "ts")
     return spark.read.parquet(r.run(enrich_trades_stream(trades, custs)))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tributary.operators.rides import event_time
 from tributary.operators.travel import model_inputs
 from tributary.streaming.runner import BoundedReplay
 from tributary.streaming.sources import ride_events
@@ -91,4 +92,5 @@ def travel_time_prediction_stream(events: DataFrame, cells_per_key: int = 250) -
 
 def run_travel_time_prediction(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
     r = BoundedReplay(spark, run_dir)
-    return spark.read.parquet(r.run(travel_time_prediction_stream(ride_events(spark, data_dir, r))))
+    rides = ride_events(spark, r.in_time_order(data_dir, "taxi_rides", event_time()), r)
+    return spark.read.parquet(r.run(travel_time_prediction_stream(rides)))

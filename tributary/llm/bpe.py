@@ -56,6 +56,20 @@ class MergeTable:
         return np.where((self.keys[at] == key) & (right >= 0), self.ranks[at], _NO_PAIR)
 
 
+@lru_cache(maxsize=4)
+def load_tokens(path: str, data: bytes) -> list[bytes]:
+    """The bytes of every token, by id: all that decoding needs of a vocabulary."""
+    if path.endswith(".json"):
+        to_byte = _visible_bytes()
+        ids = {bytes(to_byte[c] for c in text): i for text, i in json.loads(data)["model"]["vocab"].items()}
+    else:
+        ids = {base64.b64decode(t): int(r) for t, r in map(bytes.split, data.splitlines())}
+    tokens = [b""] * (max(ids.values()) + 1)
+    for token, i in ids.items():
+        tokens[i] = token
+    return tokens
+
+
 @lru_cache(maxsize=4)
 def load_merges(path: str, data: bytes) -> MergeTable:
     """Read a vocabulary: a ``.tiktoken`` rank file or a ``tokenizers`` JSON file.
@@ -63,19 +77,13 @@ def load_merges(path: str, data: bytes) -> MergeTable:
     In a rank file every split of a token into two tokens is a merge of that
     token's rank; the JSON file lists its merges in order.
     """
+    tokens = load_tokens(path, data)
     if path.endswith(".json"):
         model = json.loads(data)["model"]
-        to_byte = _visible_bytes()
         ids = model["vocab"]
-        tokens = [b""] * (max(ids.values()) + 1)
-        for text, i in ids.items():
-            tokens[i] = bytes(to_byte[c] for c in text)
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         return MergeTable(tokens, ((ids[a], ids[b], r, ids[a + b]) for r, (a, b) in enumerate(merges)))
-    ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, data.splitlines())}
-    tokens = [b""] * (max(ranks.values()) + 1)
-    for token, r in ranks.items():
-        tokens[r] = token
+    ranks = {t: r for r, t in enumerate(tokens) if t}
     return MergeTable(tokens, ((ranks[t[:k]], ranks[t[k:]], r, r) for t, r in ranks.items()
                                for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks))
 
@@ -175,7 +183,7 @@ class ChunkTable:
     """
 
     def __init__(self, code: Callable[[list[str]], list], join: Callable[[Iterable], Any],
-                 special: dict[str, Any] | None = None, max_chunks: int = 600_000):
+                 special: dict[str, Any] | None = None, max_chunks: int = 300_000):
         self.code, self.join, self.max_chunks = code, join, max_chunks
         self.special = special or {}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
@@ -241,7 +249,7 @@ def special_tokens(data: bytes) -> tuple[tuple[str, int], ...]:
     return tuple((t["content"], t["id"]) for t in sorted(added, key=lambda t: -len(t["content"])))
 
 
-def text_blocks(texts: list[str], max_chars: int = 8_000_000) -> Iterator[tuple[int, int]]:
+def text_blocks(texts: list[str], max_chars: int = 4_000_000) -> Iterator[tuple[int, int]]:
     """Cut a batch into runs of rows of about ``max_chars`` characters (one row at least)."""
     start = size = 0
     for i, text in enumerate(texts):
@@ -293,7 +301,7 @@ def decode_ids(encoded: DataFrame, vocabulary: str, ids_col: str = "token_ids")
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        token = load_merges(vocabulary, data).tokens.__getitem__
+        token = load_tokens(vocabulary, data).__getitem__
         return pa.array((None if x is None else b"".join(map(token, x)) for x in _lists(ids)), pa.binary())
 
     return encoded.withColumn("decoded", decode(F.col(ids_col)))

@@ -267,9 +267,13 @@ def read_vocabulary(path: str) -> bytes:
         return f.read()
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
+                 with_decoded: bool = False) -> DataFrame:
     """Token ids of every whole text: ``(<id_col>, token_ids array<int>)``, one row per input row.
 
+    ``with_decoded`` adds the column of :func:`decode_ids` in the same pass, without a
+    second Python worker for each task.
+
     Special tokens are not recognised: their strings are ordinary text. A null
     text counts as empty and gives an empty array; other columns are ignored.
     """
@@ -284,12 +288,15 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
                 ends = np.cumsum([0, *map(len, coded)]) // 4
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                                pa.array(np.frombuffer(b"".join(coded), "<i4")))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, stop - start), ids],
-                                                 ["id", "token_ids"])
+                columns = [batch.column(0).slice(start, stop - start), ids]
+                if with_decoded:
+                    columns.append(_decode(ids, load_tokens(vocabulary, data)))
+                yield pa.RecordBatch.from_arrays(columns, ["id", "token_ids", "decoded"][:len(columns)])
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"id {kind}, token_ids array<int>").withColumnRenamed("id", id_col)
+    schema = f"id {kind}, token_ids array<int>" + ", decoded binary" * with_decoded
+    return rows.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str, ids_col: str = "token_ids") -> DataFrame:
@@ -301,17 +308,16 @@ def decode_ids(encoded: DataFrame, vocabulary: str, ids_col: str = "token_ids")
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        token = load_tokens(vocabulary, data).__getitem__
-        return pa.array((None if x is None else b"".join(map(token, x)) for x in _lists(ids)), pa.binary())
+        return _decode(ids, load_tokens(vocabulary, data))
 
     return encoded.withColumn("decoded", decode(F.col(ids_col)))
 
 
-def _lists(ids: pa.Array) -> Iterator[list[int] | None]:
-    """The rows of a list column, one at a time."""
-    for i in range(len(ids)):
-        row = ids[i]
-        yield row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else None
+def _decode(ids: pa.Array, tokens: list[bytes]) -> pa.Array:
+    """The bytes of each row of a list column of ids."""
+    token = tokens.__getitem__
+    return pa.array((b"".join(map(token, row.values.to_numpy(zero_copy_only=False).tolist())) if row.is_valid else None
+                     for row in ids), pa.binary())
 
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -320,7 +326,7 @@ def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     Columns: ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by
     one space) and ``decoded_sha256`` (of the decoded bytes).
     """
-    decoded = decode_ids(encode_texts(docs, vocabulary), vocabulary)
+    decoded = encode_texts(docs, vocabulary, with_decoded=True)
     return decoded.select(
         "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),

@@ -146,3 +146,31 @@ def test_long_chain_components(spark):
     v = spark.range(1, n + 1).withColumnRenamed("id", "id")
     comp = {r.id: r.component for r in g.connected_components(v, e).collect()}
     assert set(comp.values()) == {1} and len(comp) == n
+
+
+def test_triangles_equal_sql(spark, duck, data_dir):
+    from tests.oracle import assert_same
+    from tributary.plans import graph as jobs
+    assert_same(jobs.triangle_counts(spark, data_dir), duck, jobs.TRIANGLE_COUNTS_SQL)
+
+
+def test_weighted_pagerank_of_text_edges(spark, data_dir):
+    import re
+    from tributary.plans.graph import weighted_edge_pagerank
+    edges = []
+    for (line,) in spark.read.parquet(f"{data_dir}/edge_lines.parquet").select("line").collect():
+        f = line.split("\t")
+        if len(f) == 3 and f[0] and f[1] and re.fullmatch(r"\d+(\.\d+)?([eE][+-]?\d+)?", f[2], re.A) and float(f[2]) > 0:
+            edges.append((f[0], f[1], float(f[2])))
+    total, ids = {}, {x for e in edges for x in e[:2]}
+    for u, _, w in edges:
+        total[u] = total.get(u, 0.0) + w
+    rank = dict.fromkeys(ids, 1 / len(ids))
+    for _ in range(20):
+        new = dict.fromkeys(ids, 0.15 / len(ids))
+        for u, v, w in edges:
+            new[v] += 0.85 * w / total[u] * rank[u]
+        rank = new
+    got = {r.id: r["rank"] for r in weighted_edge_pagerank(spark, data_dir).collect()}
+    assert got.keys() == ids
+    assert all(abs(got[i] - rank[i]) < 1e-9 for i in ids)

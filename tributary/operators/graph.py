@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.session import shared_dir
+from tributary.session import shared_dir, stored
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -122,6 +122,30 @@ def follower_age_stats(vertices: DataFrame, edges: DataFrame) -> DataFrame:
                  F.avg("age").cast("double").alias("mean_follower_age")))
 
 
+def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per vertex its distinct neighbours, the triangles it is part of, and its clustering coefficient.
+
+    Direction, repeated edges and self-links do not matter. Every link is pointed
+    from its end with fewer neighbours to the other, so that even a vertex linked to
+    everyone starts few pairs of links, and each triangle is found once.
+    ``clustering`` is null with fewer than two neighbours.
+    """
+    links = (edges.where(F.col("src") != F.col("dst"))
+             .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
+    degrees = _both_ways(links).groupBy(F.col("u").alias("id")).agg(F.count(F.lit(1)).alias("neighbors"))
+    ranked = (links.join(degrees.toDF("a", "na"), "a").join(degrees.toDF("b", "nb"), "b"))
+    first = F.struct("na", "a") < F.struct("nb", "b")
+    pointed = stored(ranked.select(F.when(first, F.col("a")).otherwise(F.col("b")).alias("u"),
+                                   F.when(first, F.col("b")).otherwise(F.col("a")).alias("v")), "pointed-links")
+    wedges = pointed.join(pointed.toDF("u", "w"), "u").where("v < w")
+    closing = pointed.select(F.least("u", "v").alias("v"), F.greatest("u", "v").alias("w"))
+    found = (wedges.join(closing, ["v", "w"]).select(F.explode(F.array("u", "v", "w")).alias("id"))
+             .groupBy("id").agg(F.count(F.lit(1)).alias("triangles")))
+    n, t = F.coalesce("neighbors", F.lit(0)), F.coalesce("triangles", F.lit(0))
+    return (vertices.select("id").join(degrees, "id", "left").join(found, "id", "left")
+            .select("id", n.alias("neighbors"), t.alias("triangles"), F.when(n > 1, t / (n * (n - 1) / 2)).alias("clustering")))
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100,
                          checkpoint_every: int = 2) -> DataFrame:
     """Weakly connected components labelled by their smallest vertex id.

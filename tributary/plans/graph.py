@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tributary.operators import graph as g
 from tributary.operators import pagerank as pr
-from tributary.session import read_table, run_folder
+from tributary.session import read_table, run_folder, stored
+from tributary.sources.edge_list import parse_weighted_string_edges
+from tributary.sources.text import write_delimited
 
 
 def _persons(spark, data_dir) -> DataFrame:
@@ -88,6 +90,24 @@ def top_ranked_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.top_ranked(ranks, 10, _persons(spark, data_dir).select("id", "name"))
 
 
+def weighted_edge_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted PageRank over ``edge_lines``, text lines of source, target and weight.
+
+    Lines that are no edges and the ranks as tab-separated text are stored beside each other.
+    """
+    run = run_folder(spark, "weighted-edge-pagerank")
+    edges = stored(parse_weighted_string_edges(read_table(spark, data_dir, "edge_lines"), f"{run}/faulty"), "weighted-edges")
+    ranks = stored(pr.pagerank_weighted(edges), "weighted-ranks")
+    write_delimited(ranks, f"{run}/ranks")
+    return ranks
+
+
+def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbours, triangles and clustering of every person and link endpoint."""
+    links = _links(spark, data_dir)
+    return g.triangle_counts(g.complete_vertices(_persons(spark, data_dir), links), links)
+
+
 _VERTICES_SQL = """
 (SELECT id, name, age FROM persons
  UNION ALL
@@ -133,3 +153,13 @@ FOLLOWER_AGE_STATS_SQL = """
 SELECT l.dst AS id, count(*) AS in_edges, avg(p.age)::DOUBLE AS mean_follower_age
 FROM person_links l LEFT JOIN persons p ON p.id = l.src GROUP BY l.dst
 """
+
+TRIANGLE_COUNTS_SQL = f"""
+WITH n AS (SELECT src AS u, dst AS v FROM person_links WHERE src <> dst UNION SELECT dst, src FROM person_links WHERE src <> dst),
+     k AS (SELECT u AS id, count(*) AS neighbors FROM n GROUP BY u),
+     t AS (SELECT a.u AS id, count(*) // 2 AS triangles
+           FROM n a JOIN n b ON b.u = a.u JOIN n c ON c.u = a.v AND c.v = b.v GROUP BY a.u)
+SELECT id, coalesce(neighbors, 0) AS neighbors, coalesce(triangles, 0) AS triangles,
+       CASE WHEN neighbors > 1 THEN coalesce(triangles, 0) / (neighbors * (neighbors - 1) / 2) END AS clustering
+FROM {_VERTICES_SQL} v LEFT JOIN k USING (id) LEFT JOIN t USING (id)
+"""

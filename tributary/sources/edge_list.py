@@ -45,7 +45,8 @@ def read_edge_list(spark: SparkSession, path: str, weighted: bool = False,
 def read_weighted_string_edges(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
     """Edges of tab-separated lines ``src<TAB>dst<TAB>weight`` with string ids.
 
-    A line needs exactly three fields, both ids and a finite weight above zero;
+    A line needs exactly three fields, both ids and a finite weight above zero, written
+    in digits with an optional fraction and exponent;
     other lines are written as text to the folder ``quarantine`` if one is given.
     """
     lines = spark.read.text(path).withColumnRenamed("value", "line")
@@ -55,8 +56,9 @@ def read_weighted_string_edges(spark: SparkSession, path: str, quarantine: str |
 def parse_weighted_string_edges(lines: DataFrame, quarantine: str | None = None) -> DataFrame:
     """The edges of a column ``line``; see :func:`read_weighted_string_edges`."""
     fields = F.split("line", "\t")
-    weight = F.get(fields, F.lit(2)).try_cast("double")
-    good = ((F.size(fields) == 3) & ~F.col("line").startswith("#") & (F.get(fields, F.lit(0)) != "")
+    number = F.get(fields, F.lit(2))
+    weight = F.when(number.rlike(r"^[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), number.try_cast("double"))
+    good = ((F.size(fields) == 3) & (F.get(fields, F.lit(0)) != "")
             & (F.get(fields, F.lit(1)) != "") & (weight > 0) & (weight < float("inf")))
     rows = lines.select("line", F.get(fields, F.lit(0)).alias("src"), F.get(fields, F.lit(1)).alias("dst"),
                         weight.alias("weight"), F.coalesce(good, F.lit(False)).alias("parsed"))

@@ -35,7 +35,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t",
                     mode: str = "errorifexists") -> None:
     """Write rows as delimited text without header or quoting, e.g. word counts as TSV."""
     (df.write.mode(mode).option("sep", sep).option("quote", "")
-       .option("escape", "").option("header", "false").csv(path))
+       .option("escape", "").option("header", "false")
+       .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def read_json_records(spark: SparkSession, path: str,

@@ -56,10 +56,12 @@ def _vectors(passages: DataFrame, key: str, idf: DataFrame) -> DataFrame:
 
 
 def match_passages(passages: DataFrame, threshold: float) -> DataFrame:
-    """Licence and cosine of every distinct ``passage`` that reaches the ``threshold``.
+    """Licence and cosine of every ``wording`` that reaches the ``threshold``.
 
-    Terms are weighed by how rare they are in all passages, each counted ``n`` times,
-    and the templates. Of equally near licences the first by name is taken.
+    ``passages`` has the distinct texts as ``passage``, each with a short key ``wording``
+    and the number ``n`` of its copies. Only keys travel with the terms, so a very long
+    passage costs no more than its words. Terms are weighed by how rare they are in all
+    passages and the templates. Of equally near licences the first by name is taken.
     """
     spark = passages.sparkSession
     templates = spark.createDataFrame([(i, *t) for i, t in enumerate(TEMPLATES)], "template int, license string, passage string")
@@ -68,12 +70,12 @@ def match_passages(passages: DataFrame, threshold: float) -> DataFrame:
     idf = (corpus.select("n", F.explode(F.array_distinct(_terms(F.col("passage")))).alias("term")).groupBy("term")
            .agg((F.log(F.lit(total + 1.0) / F.sum("n")) + 0.1).alias("idf")))
     known = _vectors(templates, "template", idf).withColumnRenamed("w", "tw")
-    cosine = (_vectors(passages, "passage", idf).join(F.broadcast(known), "term")
-              .groupBy("passage", "template").agg(F.sum(F.col("w") * F.col("tw")).alias("score"))
+    cosine = (_vectors(passages, "wording", idf).join(F.broadcast(known), "term")
+              .groupBy("wording", "template").agg(F.sum(F.col("w") * F.col("tw")).alias("score"))
               .join(F.broadcast(templates.select("template", "license")), "template"))
     best = F.min(F.struct((-F.round("score", 9)).alias("distance"), "license"))
-    return (cosine.groupBy("passage").agg(best.alias("best"))
-            .select("passage", F.col("best.license").alias("license"), (-F.col("best.distance")).alias("score"))
+    return (cosine.groupBy("wording").agg(best.alias("best"))
+            .select("wording", F.col("best.license").alias("license"), (-F.col("best.distance")).alias("score"))
             .where(F.col("score") >= threshold))
 
 
@@ -90,11 +92,11 @@ def scan_licenses(files: DataFrame, threshold: float = 0.7) -> DataFrame:
     """
     lines = files.where(F.col("text").rlike(_SPEAKS_OF_LICENSE)).select(
         "file_id", F.explode(F.split("text", "\n")).alias("passage")).where(F.col("passage").rlike(_SPEAKS_OF_LICENSE))
-    stated = stored(lines, "license-lines")
-    wordings = stored(stated.groupBy("passage").agg(F.count(F.lit(1)).alias("n")), "license-wordings")
-    matched = stored(match_passages(wordings, threshold).join(wordings, "passage"), "license-matches")
+    stated = stored(lines.withColumn("wording", F.md5("passage")), "license-lines")
+    wordings = stored(stated.groupBy("wording", "passage").agg(F.count(F.lit(1)).alias("n")), "license-wordings")
+    matched = stored(match_passages(wordings, threshold).join(wordings.select("wording", "n"), "wording"), "license-matches")
     best = F.min(F.struct((-F.col("score")).alias("distance"), "license"))
-    own = lookup(stated, matched, "passage", "n").groupBy("file_id").agg(best.alias("best")).select(
+    own = lookup(stated.select("file_id", "wording"), matched, "wording", "n").groupBy("file_id").agg(best.alias("best")).select(
         "file_id", F.col("best.license").alias("own_license"), (-F.col("best.distance")).alias("own_score"))
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
     known = stored(files.select("file_id", "path", folder.alias("folder")).join(own, "file_id", "left"), "licensed-files")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.operators.skew import lookup
+from tributary.session import stored
 
 
 def list_intervals(entries: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     histories = list_intervals(entries).groupBy("pattern").agg(
         F.collect_list(F.struct("list_name", "valid_from", "valid_to")).alias("history"))
     asked_for = asked.groupBy("pattern").agg(F.count(F.lit(1)).alias("n"))
-    table = histories.join(asked_for, "pattern")
+    table = stored(histories.join(asked_for, "pattern"), "asked-histories")
     in_force = F.filter("history", lambda i: (i["valid_from"] <= F.col("fetched_at")) &
                         (i["valid_to"].isNull() | (F.col("fetched_at") < i["valid_to"])))
     hits = (lookup(asked, table, "pattern", "n").select("page_id", "url", "fetched_at", "pattern",

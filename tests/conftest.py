@@ -9,7 +9,7 @@ from tributary.session import create_session
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 SF = os.path.join(DATA_ROOT, "sf0.01")
 TABLES = ["access_lines", "user_dump", "mails", "trades", "customer_updates", "persons",
-          "person_links", "taxi_rides", "car_events", "documents"]
+          "person_links", "taxi_rides", "car_events", "documents", "telemetry_lines"]
 
 
 @pytest.fixture(scope="session")

@@ -15,6 +15,9 @@ CASES = [
     (trplan.asof_enrich_trades, trplan.ASOF_ENRICH_TRADES_SQL),
     (tvplan.travel_time_backtest, tvplan.TRAVEL_TIME_BACKTEST_SQL),
     (tvplan.travel_time_model, tvplan.TRAVEL_TIME_MODEL_SQL),
+    (tvplan.travel_time_accuracy, tvplan.TRAVEL_TIME_ACCURACY_SQL),
+    (tplan.fleet_daily_report, tplan.FLEET_DAILY_REPORT_SQL),
+    (trplan.daily_limit_breaches, trplan.DAILY_LIMIT_BREACHES_SQL),
 ]
 
 
@@ -90,3 +93,8 @@ def test_travel_time_small(spark):
     df = spark.createDataFrame([(3.4, 2, 5.0, 10.0), (3.4, 1, 1.0, 2.0)], "d double, n long, sxx double, sxy double")
     got = [r[0] for r in df.select(predict(F.col("d"), F.col("n"), F.col("sxx"), F.col("sxy"))).collect()]
     assert got == [6, -1]
+
+
+def test_malformed_telemetry_can_stop_the_job(spark, data_dir):
+    with pytest.raises(Exception, match="malformed telemetry line"):
+        tplan.fleet_daily_report(spark, data_dir, fail_on_bad=True)

@@ -12,6 +12,7 @@ CASES = [
     (plan.forbidden_requests, plan.FORBIDDEN_REQUESTS_SQL),
     (plan.enrich_requests, plan.ENRICH_REQUESTS_SQL),
     (plan.top_clients, plan.TOP_CLIENTS_SQL),
+    (plan.site_visits, plan.SITE_VISITS_SQL),
     (plan.weekday_traffic, plan.WEEKDAY_TRAFFIC_SQL),
     (plan.client_weekday_traffic, plan.CLIENT_WEEKDAY_TRAFFIC_SQL),
     (plan.top_client_weekdays, plan.TOP_CLIENT_WEEKDAYS_SQL),

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.operators.temporal import HOUR, running_sums_before, sequence_numbers, time_bucket
+from tributary.operators.temporal import HOUR, next_times, running_sums_before, sequence_numbers, time_bucket
 
 SEGMENT_COLUMNS = ["car_id", "start_time", "events", "max_speed", "erraticness", "style"]
 
@@ -109,3 +109,18 @@ def speed_points(events: DataFrame, measurement: str = "speed") -> DataFrame:
     from tributary.sources.timeseries import point_text
     e = events.where(F.col("speed").isNotNull())
     return e.select("id", point_text(measurement, F.col("speed"), F.col("ts"), F.col("car_id")).alias("point"))
+
+
+def fleet_daily_report(events: DataFrame, gap_seconds: int = 15) -> DataFrame:
+    """Per car and UTC date: ``readings``, ``max_speed``, ``avg_consumption`` and the ``km`` driven.
+
+    A reading's speed holds until the car's next reading; pauses longer than
+    ``gap_seconds`` add no distance. A gap across midnight belongs to the earlier date.
+    """
+    timed = next_times(events.select("id", "car_id", "ts", "speed", "consumption"), "car_id", "ts",
+                       [F.col("ts"), F.col("id")])
+    seconds = (F.unix_micros("next_time") - F.unix_micros("ts")) / F.lit(1e6)
+    km = F.when(seconds <= gap_seconds, F.col("speed").cast("double") * seconds / 3600).otherwise(0.0)
+    return timed.groupBy("car_id", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"), F.max("speed").alias("max_speed"),
+        F.avg("consumption").alias("avg_consumption"), F.sum(km).alias("km"))

@@ -103,3 +103,18 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_t
     if default is not None:
         val = F.coalesce(val, F.lit(default))
     return lefts.withColumn("_got", got).select(*lcols, val.alias(out))
+
+
+def next_times(df: DataFrame, key: str, time_col: str, order: Sequence[Column], name: str = "next_time",
+               bucket_seconds: int = HOUR) -> DataFrame:
+    """Add the time of the key's next row by ``order`` (null for its last row).
+
+    Inside a bucket this is the following row; the last row of a bucket takes the
+    first time of the key's next bucket. ``order`` must start with ``time_col``.
+    """
+    staged = df.withColumn("_b", time_bucket(F.col(time_col), bucket_seconds))
+    firsts = staged.groupBy(key, "_b").agg(F.min(time_col).alias("_first"))
+    later = firsts.select(key, "_b", F.lead("_first").over(Window.partitionBy(key).orderBy("_b")).alias("_later"))
+    following = F.lead(time_col).over(Window.partitionBy(key, "_b").orderBy(*order))
+    return (staged.withColumn("_next", following).join(later, [key, "_b"])
+            .select(*df.columns, F.coalesce("_next", "_later").alias(name)))

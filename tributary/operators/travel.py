@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.geo import NYC, Grid, cell_id, direction_bucket, trip_direction, trip_distance
-from tributary.operators.rides import cleanse_rides, event_time
+from tributary.operators.rides import cleanse_rides, event_time, trip_geometry
 from tributary.operators.temporal import DAY, running_sums_before
 
 
@@ -61,3 +61,17 @@ def travel_time_model(rides: DataFrame, grid: Grid = NYC) -> DataFrame:
         F.sum(F.col("distance") * F.col("minutes")).alias("sxy"))
     return m.select("cell", "bucket", "n", F.when((F.col("n") < 2) | (F.col("sxx") == 0), F.lit(None))
                     .otherwise(F.col("sxy") / F.col("sxx")).cast("double").alias("slope"))
+
+
+def travel_time_accuracy(rides: DataFrame, grid: Grid = NYC) -> DataFrame:
+    """Per UTC date of the starts: predictions made, predictions scored, and their errors in minutes.
+
+    A prediction is scored when the model had one and the ride's END is known;
+    ``bias`` is the mean of prediction minus duration.
+    """
+    starts = rides.where("is_start").select("ride_id", F.to_date("start_time").alias("day"))
+    taken = trip_geometry(rides, grid).select("ride_id", F.col("minutes").alias("taken"))
+    error = F.when(F.col("minutes") != -1, F.col("minutes") - F.col("taken"))
+    return (travel_time_backtest(rides, grid).join(starts, "ride_id").join(taken, "ride_id", "left").groupBy("day")
+            .agg(F.count(F.lit(1)).alias("starts"), F.count(error).alias("scored"),
+                 F.avg(F.abs(error)).alias("mean_abs_error"), F.avg(error).alias("bias")))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.weblog import site_section, weekday
+from tributary.operators.temporal import DAY, time_bucket
 
 
 def enrich_requests(log: DataFrame) -> DataFrame:
@@ -128,3 +129,29 @@ def top_client_sections(log: DataFrame, k: int = 10) -> DataFrame:
     w = Window.partitionBy("ip").orderBy(F.desc("cnt"), F.asc("section"))
     return (counts.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
             .select("ip", "section", "cnt"))
+
+
+def site_visits(log: DataFrame, gap_minutes: int = 30, bucket_seconds: int = DAY) -> DataFrame:
+    """Visits of each client: requests no more than ``gap_minutes`` apart, with the first and last endpoint.
+
+    Requests are first joined to visits within time buckets, then the few visits of
+    each client are joined across buckets, so no task orders all requests of a
+    busy client. Of requests at the same time the smallest endpoint is the entry
+    and the greatest the exit.
+    """
+    def joined(parts: DataFrame, *keys: str) -> DataFrame:
+        in_time = Window.partitionBy(*keys).orderBy("start_time", "end_time")
+        near = F.unix_micros("start_time") - F.unix_micros(F.lag("end_time").over(in_time)) <= gap_minutes * 60_000_000
+        begins = parts.withColumn("begins", F.when(near, 0).otherwise(1))
+        return begins.withColumn("visit", F.sum("begins").over(in_time)).groupBy(*keys, "visit").agg(
+            F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"),
+            F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"),
+            F.min("entry").alias("entry"), F.max("exit").alias("exit"))
+
+    page = F.struct("ts", "endpoint")
+    requests = log.select("ip", time_bucket(F.col("ts"), bucket_seconds).alias("bucket"), F.col("ts").alias("start_time"),
+                          F.col("ts").alias("end_time"), F.lit(1).cast("bigint").alias("requests"),
+                          F.col("content_size").alias("bytes"), page.alias("entry"), page.alias("exit"))
+    return joined(joined(requests, "ip", "bucket"), "ip").select(
+        "ip", "start_time", "end_time", "requests", "bytes", F.col("entry.endpoint").alias("entry"),
+        F.col("exit.endpoint").alias("exit"))

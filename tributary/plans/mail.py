@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tributary.operators import mail as ops
 from tributary.operators.pagerank import pagerank_weighted
 from tributary.session import read_table, run_folder, use_utc
-from tributary.sources.mail_records import (encode_mail_records, read_mail_records,
-                                            write_mail_records)
+from tributary.sources.mail_records import (encode_mail_records, parse_mbox_mails, read_mail_records,
+                                            split_archives, write_mail_records)
 from tributary.sources.text import write_delimited
 
 
@@ -64,6 +64,21 @@ def ingest_mail_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_mail_records(spark, path)
 
 
+def ingest_mbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete mails of the raw archives, each message id once."""
+    use_utc(spark)
+    return ops.distinct_mails(parse_mbox_mails(split_archives(read_table(spark, data_dir, "mail_archives"))))
+
+
+def mbox_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the raw archives into record files, and return the mails read back from these."""
+    use_utc(spark)
+    path = run_folder(spark, "mbox-records")
+    write_mail_records(parse_mbox_mails(split_archives(read_table(spark, data_dir, "mail_archives"))), path)
+    # Every mail written has a subject, so the text "null" is one.
+    return ops.distinct_mails(read_mail_records(spark, path).fillna("null", ["subject"]))
+
+
 def reply_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted PageRank over the reply graph, stored as ``email<TAB>rank`` text."""
     edges = reply_graph(spark, data_dir).select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tributary.operators.trades import daily_limit_breaches as find_breaches
 from tributary.operators.trades import enrich_trades
 from tributary.session import read_table, use_utc
 
@@ -13,9 +14,23 @@ def asof_enrich_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_trades(read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "customer_updates"))
 
 
+def daily_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return find_breaches(read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "customer_updates"))
+
+
 ASOF_ENRICH_TRADES_SQL = """
 SELECT t.ts, t.customer_id, t.trade_info,
   coalesce((SELECT arg_max(c.customer_info, (c.ts, c.customer_info)) FROM customer_updates c
             WHERE c.customer_id = t.customer_id AND c.ts <= t.ts), 'No customer info available') AS customer_info
 FROM trades t
 """
+
+DAILY_LIMIT_BREACHES_SQL = rf"""
+WITH t AS (SELECT *, regexp_extract(trade_info, '^(BUY|SELL) ([0-9]+) \S+ @ ([0-9]+(\.[0-9]+)?)$', ['side', 'n', 'x', 'rest']) AS p,
+             TRY_CAST(regexp_extract(customer_info, 'limit=([0-9]+)', 1) AS BIGINT) AS credit_limit
+           FROM ({ASOF_ENRICH_TRADES_SQL})),
+s AS (SELECT *, sum(p.n::DECIMAL(12, 0) * p.x::DECIMAL(12, 6)) OVER (
+        PARTITION BY customer_id, ts::DATE ORDER BY ts RANGE UNBOUNDED PRECEDING) AS traded FROM t WHERE p.n <> '')
+SELECT ts, customer_id, trade_info, traded::DOUBLE AS traded, credit_limit FROM s WHERE traded > credit_limit
+"""

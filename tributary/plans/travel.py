@@ -16,6 +16,10 @@ def travel_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.travel_time_model(events(spark, data_dir))
 
 
+def travel_time_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.travel_time_accuracy(events(spark, data_dir))
+
+
 _INPUTS_SQL = """
 SELECT ride_id, is_start, CASE WHEN is_start THEN start_time ELSE end_time END AS event_time,
   (floor((74.05::DOUBLE - abs(end_lon::DOUBLE)) / 0.0014::DOUBLE)
@@ -51,3 +55,12 @@ SELECT cell, bucket, count(*) AS n,
        ELSE sum(distance * minutes) / sum(distance * distance) END AS slope
 FROM ({_INPUTS_SQL}) WHERE NOT is_start GROUP BY cell, bucket
 """
+
+TRAVEL_TIME_ACCURACY_SQL = f"""
+WITH p AS ({TRAVEL_TIME_BACKTEST_SQL}),
+e AS (SELECT s.start_time::DATE AS day, CASE WHEN p.minutes <> -1 THEN p.minutes - i.minutes END AS error
+      FROM p JOIN (SELECT DISTINCT ride_id, start_time FROM taxi_rides WHERE is_start) s ON s.ride_id = p.ride_id
+      LEFT JOIN (SELECT * FROM ({_INPUTS_SQL}) WHERE NOT is_start) i ON i.ride_id = p.ride_id)
+SELECT day, count(*) AS starts, count(error) AS scored, avg(abs(error)) AS mean_abs_error, avg(error) AS bias
+FROM e GROUP BY day
+"""

@@ -56,6 +56,10 @@ def enrich_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def site_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.site_visits(parsed_log(spark, data_dir))
+
+
 def top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_clients(parsed_log(spark, data_dir))
 
@@ -179,3 +183,12 @@ SELECT ip, section, cnt FROM (
         WHERE ip IN (SELECT ip FROM ({TOP_CLIENTS_SQL})) GROUP BY ip, section))
 WHERE rn = 1
 """
+
+SITE_VISITS_SQL = f"""
+WITH r AS (SELECT *, lag(ts) OVER (PARTITION BY ip ORDER BY ts) AS before FROM ({PARSED_LOG_SQL})),
+v AS (SELECT *, sum(CASE WHEN ts - before <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+             OVER (PARTITION BY ip ORDER BY ts) AS visit FROM r)
+SELECT ip, min(ts) AS start_time, max(ts) AS end_time, count(*) AS requests, sum(content_size)::BIGINT AS bytes,
+  arg_min(endpoint, (ts, endpoint)) AS entry, arg_max(endpoint, (ts, endpoint)) AS exit
+FROM v GROUP BY ip, visit
+"""

@@ -13,22 +13,25 @@ CAR_EVENT_COLUMNS = ["id", "car_id", "ts", "lon", "lat", "consumption", "speed",
 FIELD_POSITIONS = {"car_id": 0, "id": 1, "consumption": 7, "speed": 9, "throttle": 12, "engine_load": 19,
                    "lon": 20, "lat": 21, "ts": 22}
 
-TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS[XXX][XX]"
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS][XXX][XX]"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def parse_car_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Every line with the nine event columns and ``parsed``.
 
-    A line parses when it has exactly 23 fields, a readable time and numbers
-    (or empty fields, read as 0.0) in the numeric positions.
+    A line parses when it has exactly 23 fields, a readable time and finite decimal
+    numbers (or empty fields, read as 0.0) in the numeric positions. White space after
+    a separator is ignored.
     """
-    parts = F.split(F.col(line_col), "[,;]", -1)
+    parts = F.split(F.col(line_col), r"[,;]\s*", -1)
 
     def f(name):
-        return parts.getItem(FIELD_POSITIONS[name])
+        return F.get(parts, F.lit(FIELD_POSITIONS[name]))
 
     def num(name):
-        return F.when(f(name) == "", F.lit(0.0).cast("float")).otherwise(f(name).try_cast("float"))
+        value = F.when(f(name).rlike(_NUMBER), f(name).try_cast("float"))
+        return F.when(f(name) == "", F.lit(0.0).cast("float")).when(F.abs(value) < float("inf"), value)
 
     ts = F.try_to_timestamp(f("ts"), F.lit(TIME_FORMAT))
     cols = {"id": f("id"), "car_id": f("car_id"), "ts": ts,
@@ -46,9 +49,15 @@ def ingest_car_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return keep_rows(parse_car_lines(lines, line_col), F.col("parsed"), CAR_EVENT_COLUMNS)
 
 
-def write_car_events(lines: DataFrame, path: str, mode: str = "errorifexists", line_col: str = "line") -> None:
-    """Parse once; events under ``outcome=parsed``, malformed lines under ``outcome=quarantined``."""
+def write_car_events(lines: DataFrame, path: str, mode: str = "errorifexists", line_col: str = "line",
+                     keep_lines: bool = False, fail_on_bad: bool = False) -> None:
+    """Parse once; events under ``outcome=parsed``, malformed lines under ``outcome=quarantined``.
+
+    ``keep_lines`` stores the text of good lines too; ``fail_on_bad`` stops the job at a
+    malformed line instead of setting it aside.
+    """
     staged = parse_car_lines(lines, line_col)
-    staged.select(*CAR_EVENT_COLUMNS, F.when(~F.col("parsed"), F.col("line")).alias("line"),
-                  F.when(F.col("parsed"), "parsed").otherwise("quarantined").alias("outcome")) \
+    bad = F.raise_error(F.concat(F.lit("malformed telemetry line: "), "line")) if fail_on_bad else F.lit("quarantined")
+    staged.select(*CAR_EVENT_COLUMNS, F.when(F.lit(keep_lines) | ~F.col("parsed"), F.col("line")).alias("line"),
+                  F.when(F.col("parsed"), F.lit("parsed")).otherwise(bad.cast("string")).alias("outcome")) \
         .write.mode(mode).partitionBy("outcome").parquet(path)

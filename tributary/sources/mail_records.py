@@ -48,14 +48,14 @@ def parse_mail_records(records: DataFrame, fields: Sequence[str] | None = None,
     split into six fields or carry an unreadable time have ``parsed`` false.
     """
     parts = F.split(F.col(record_col), "#\\|#")
-    ts = F.to_timestamp(F.try_to_timestamp(parts.getItem(1), F.lit(TIME_FORMAT)))
+    ts = F.to_timestamp(F.try_to_timestamp(F.get(parts, F.lit(1)), F.lit(TIME_FORMAT)))
 
     def nullable(c):
         return F.when(c != "null", c)
 
-    cols = {"message_id": parts.getItem(0), "ts": ts, "sender": parts.getItem(2),
-            "subject": nullable(parts.getItem(3)), "body": parts.getItem(4),
-            "reply_to": nullable(parts.getItem(5))}
+    cols = {"message_id": F.get(parts, F.lit(0)), "ts": ts, "sender": F.get(parts, F.lit(2)),
+            "subject": nullable(F.get(parts, F.lit(3))), "body": F.get(parts, F.lit(4)),
+            "reply_to": nullable(F.get(parts, F.lit(5)))}
     ok = (F.size(parts) == 6) & ts.isNotNull()
     chosen = list(fields) if fields else MAIL_FIELDS
     return records.select(*[cols[f].alias(f) for f in chosen], ok.alias("parsed"),
@@ -81,50 +81,47 @@ def read_mail_records_with_errors(spark: SparkSession, path: str,
 
 # --- raw mbox archives ---------------------------------------------------------
 
-MBOX_TIME_FORMAT = "MMM d HH:mm:ss yyyy"
+MAIL_START = "From dev-return"
+ENVELOPE_TIME = r"^[A-Z][a-z]{2} ([A-Z][a-z]{2}) +([0-9]{1,2}) ([0-9:]{8}) ([0-9]{4})$"
 
 
-def read_mbox(spark: SparkSession, path: str, prefix: str = "dev-return") -> DataFrame:
-    """Mails from raw mbox files whose envelope lines start ``From <prefix>``.
+def read_mbox(spark: SparkSession, path: str, start: str = MAIL_START) -> DataFrame:
+    """Complete mails from raw mbox files, cut at every ``start`` so that large files are read in parallel."""
+    return parse_mbox_mails(spark.read.option("lineSep", start).text(path).withColumnRenamed("value", "mail"), start)
 
-    Each mail gives ``message_id, ts, sender, subject, body, reply_to`` plus
-    ``complete``. The time is the envelope's last 24 characters read as UTC
-    (weekday dropped, repeated spaces collapsed); headers are matched without
-    regard to case, the last occurrence wins and continuation lines are
-    ignored; the body starts after the first blank line, with soft line breaks
-    (a line ending in '=') joined. A mail is complete when it has an id, a
-    time, a sender, a subject and a non-empty body.
-    """
-    sep = "\nFrom " + prefix
-    raw = spark.read.option("lineSep", sep).text(path).withColumnRenamed("value", "chunk")
-    return parse_mbox_chunks(raw, prefix)
+
+def split_archives(archives: DataFrame, text_col: str = "text", start: str = MAIL_START) -> DataFrame:
+    """``mail``: what follows each ``start`` in the text of every archive."""
+    parts = F.split(text_col, start)
+    return archives.select(F.explode(F.slice(parts, 2, 2**31 - 1)).alias("mail"))
 
 
-def parse_mbox_chunks(chunks: DataFrame, prefix: str = "dev-return") -> DataFrame:
-    first = "From " + prefix
-    chunk = F.when(F.col("chunk").startswith(first), F.substring(F.col("chunk"), len(first) + 1, 1 << 30)) \
-        .otherwise(F.col("chunk"))
-    lines = F.split(chunk, "\n")
-    staged = chunks.select(lines.alias("lines")).where(F.size("lines") > 1)
-    blank = F.array_position(F.col("lines"), "")
-    headers = F.when(blank > 0, F.slice("lines", 2, blank - 2)).otherwise(F.slice("lines", 2, 1 << 30))
-    body_lines = F.when(blank > 0, F.slice("lines", blank + 1, 1 << 30))
+def parse_mbox_mails(mails: DataFrame, start: str = MAIL_START) -> DataFrame:
+    """The six fields of every raw ``mail`` that has an id, time, sender, subject and body.
+
+    The time is the last 24 characters of the first line, in UTC. The body begins with
+    the first blank line; a final ``=`` joins a line to the next. Headers are found in
+    any case, the last of a kind wins, and continuation lines are ignored. A missing
+    ``reply_to`` is null.
+    """
+    trimmed = F.regexp_replace(F.concat(F.lit(start), "mail"), r"\n+\z", "")
+    lines = mails.select(F.split(trimmed, "\n").alias("lines"))
+    is_blank = F.transform("lines", lambda line: line.rlike(r"\A[\x00-\x20]*\z"))
+    cut = lines.select("lines", F.array_position(is_blank, F.lit(True)).cast("int").alias("blank")).where("blank > 1")
+    # Kept within bounds, as Spark may run these before the filter.
+    first, last = F.greatest("blank", F.lit(1)), F.greatest(F.col("blank") - 2, F.lit(0))
+    staged = cut.select(F.get("lines", F.lit(0)).alias("envelope"), F.slice("lines", F.lit(2), last).alias("headers"),
+                        F.slice("lines", first, F.size("lines")).alias("body_lines"))
 
     def header(name: str):
-        found = F.filter(headers, lambda h: F.lower(h).startswith(name.lower() + ":"))
-        value = F.element_at(found, -1)
-        return F.when(F.size(found) > 0,
-                      F.regexp_replace(F.substring(value, len(name) + 2, 1 << 30), r"^\s+|\s+$", ""))
-
-    envelope = F.element_at(F.col("lines"), 1)
-    stamp = F.regexp_replace(F.substring(envelope, -24, 24), r"^\S+\s+", "")
-    stamp = F.regexp_replace(stamp, r"\s+", " ")
-    ts = F.to_timestamp(F.try_to_timestamp(stamp, F.lit(MBOX_TIME_FORMAT)))
-    body = F.regexp_replace(F.array_join(body_lines, "\n"), "=\n", "")
-    body = F.regexp_replace(body, r"\n+$", "")
-    out = staged.select(
-        header("Message-ID").alias("message_id"), ts.alias("ts"), header("From").alias("sender"),
-        header("Subject").alias("subject"), body.alias("body"), header("In-Reply-To").alias("reply_to"))
-    complete = (F.col("message_id").isNotNull() & F.col("ts").isNotNull() & F.col("sender").isNotNull()
-                & F.col("subject").isNotNull() & (F.coalesce(F.length("body"), F.lit(0)) > 0))
-    return out.withColumn("complete", complete)
+        prefix = f"{name}: "
+        found = F.filter("headers", lambda h: F.lower(F.left(h, F.lit(len(prefix)))) == prefix.lower())
+        return F.substring(F.get(found, F.size(found) - 1), len(prefix) + 1, 2**31 - 1)
+
+    time = F.regexp_replace(F.substring("envelope", -24, 24), ENVELOPE_TIME, "$1 $2 $3 $4")
+    reply_to = header("In-Reply-To")
+    return staged.select(
+        header("Message-ID").alias("message_id"), F.try_to_timestamp(time, F.lit("MMM d HH:mm:ss yyyy")).alias("ts"),
+        header("From").alias("sender"), header("Subject").alias("subject"),
+        F.replace(F.concat(F.array_join("body_lines", "\n"), F.lit("\n")), F.lit("=\n"), F.lit("")).alias("body"),
+        F.when(reply_to != "null", reply_to).alias("reply_to")).dropna(subset=["message_id", "ts", "sender", "subject"])

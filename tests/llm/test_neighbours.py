@@ -16,21 +16,35 @@ def _exact(vectors, query, k):
     return [i for _, i in sorted((round(s, 12), i) for s, i in scores)[:k]]
 
 
-def test_recall_against_all_pairs(spark):
-    rng = np.random.default_rng(2)
-    vectors = list(enumerate(rng.standard_normal((3000, 32)) * rng.uniform(0.5, 2, (3000, 1))))
-    rows = nearest_neighbours(_frame(spark, vectors), "vec_id % 50 = 0", k=10, block_rows=1000, query_rows=30).collect()
+def _recall(spark, vectors, every, k, **blocks):
+    rows = nearest_neighbours(_frame(spark, vectors), f"vec_id % {every} = 0", k=k, **blocks).collect()
     found = {}
     for r in rows:
         found.setdefault(r.query_id, {})[r.rank] = r
-    assert sorted(found) == list(range(0, 3000, 50))
+    assert sorted(found) == list(range(0, len(vectors), every))
     hits = 0
     for q, ranked in found.items():
-        assert sorted(ranked) == list(range(1, 11))
-        order = [(-ranked[k].score, ranked[k].vec_id) for k in range(1, 11)]
+        assert sorted(ranked) == list(range(1, k + 1))
+        order = [(-ranked[i].score, ranked[i].vec_id) for i in range(1, k + 1)]
         assert order == sorted(order)
-        hits += len({r.vec_id for r in ranked.values()} & set(_exact(vectors, q, 10)))
-    assert hits >= 0.9 * 10 * len(found)
+        hits += len({r.vec_id for r in ranked.values()} & set(_exact(vectors, q, k)))
+    return hits / (k * len(found))
+
+
+def test_recall_against_all_pairs(spark):
+    rng = np.random.default_rng(2)
+    vectors = list(enumerate(rng.standard_normal((3000, 32)) * rng.uniform(0.5, 2, (3000, 1))))
+    assert _recall(spark, vectors, 50, 10, block_rows=1000, query_rows=30) >= 0.9
+
+
+def test_recall_for_equal_and_mixed_lengths(spark):
+    rng = np.random.default_rng(3)
+    equal = rng.standard_normal((2000, 64))
+    equal /= np.linalg.norm(equal, axis=1, keepdims=True)
+    one_long = equal.copy()
+    one_long[7] *= 3
+    for vectors in (equal[:500], equal, one_long, equal * rng.lognormal(0, 1, (2000, 1))):
+        assert _recall(spark, list(enumerate(vectors)), 20, 20) >= 0.95
 
 
 def test_odd_vectors_and_ties(spark):

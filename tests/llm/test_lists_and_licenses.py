@@ -57,3 +57,93 @@ def test_licences_are_found_and_inherited(spark):
     below = frame.where("file_id = 11").unionByName(spark.createDataFrame([(20, "COPYING", mit, "")], frame.schema))
     assert {r.file_id: (r.license, r.licensed_by) for r in scan_licenses(below).collect()} == {
         11: ("MIT", ""), 20: ("MIT", None)}
+
+
+GNU_HEADER = """ * This {0} is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {1}General Public
+ * License as published by the Free Software Foundation; either
+ * version {2} of the License, or (at your option) any later version.
+"""
+
+MPL_HEADER = """# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this
+# file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+
+BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+
+BSD_NAMES = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
+ISC_TEXT = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES
+WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR
+ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
+ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF
+OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.
+"""
+
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+
+
+def test_wrapped_headers_and_whole_texts(spark):
+    owner = "Copyright (c) 2020 A. Holder\n\n"
+    prose = "the harbour was quiet and nobody had seen the boat since noon "
+    stated = {
+        "gpl2.c": ("GPL-2.0", "/*\n" + GNU_HEADER.format("program", "", "2") + " */\nint x;"),
+        "gpl3.c": ("GPL-3.0", "/*\n" + GNU_HEADER.format("program", "", "3") + " */\nint x;"),
+        "lgpl21.c": ("LGPL-2.1", "/*\n" + GNU_HEADER.format("library", "Lesser ", "2.1") + " */\nint x;"),
+        "agpl3.c": ("AGPL-3.0", "/*\n" + GNU_HEADER.format("program", "Affero ", "3") + " */\nint x;"),
+        "mpl.py": ("MPL-2.0", MPL_HEADER + "x = 1"),
+        "mit/LICENSE": ("MIT", owner + MIT_TEXT),
+        "isc/COPYING": ("ISC", owner + ISC_TEXT),
+        "bsd2/LICENSE": ("BSD-2-Clause", owner + BSD_CONDITIONS + BSD_DISCLAIMER),
+        "bsd3/LICENSE": ("BSD-3-Clause", owner + BSD_CONDITIONS + BSD_NAMES + BSD_DISCLAIMER),
+        "long_line.txt": ("MIT", prose * 9 + "Released under the MIT License. " + prose * 9),
+        "prose.txt": (None, prose * 9 + "they asked for permission and a license to fish " + prose * 9),
+    }
+    below = {f"{folder}/x.py": stated[f"{folder}/{name}"][0] for folder, name in
+             [("mit", "LICENSE"), ("isc", "COPYING"), ("bsd2", "LICENSE"), ("bsd3", "LICENSE")]}
+    files = [(path, text) for path, (_, text) in stated.items()] + [(path, "x = 1") for path in below]
+    frame = spark.createDataFrame([(i, *f) for i, f in enumerate(files)], "file_id long, path string, text string")
+    found = {r.path: r.license for r in scan_licenses(frame).collect()}
+    assert found == {path: license for path, (license, _) in stated.items()} | below

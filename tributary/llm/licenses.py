@@ -1,82 +1,99 @@
 """Find the licence of every file in a collection of source trees.
 
-Passages that speak of a licence are compared with the wording of known licences by
-the cosine of their TF-IDF vectors. A file that states no licence takes that of the
-nearest folder above it that holds a licence file.
-
-Passages repeat a lot - a project puts one header into all its files - so each
-wording is weighed once and the verdict is joined back to the files.
+The wordings of known licences - short notices, the headers of source files and whole
+licence texts - are laid over every text, word by word across line ends and comment
+marks, and compared by the cosine of their TF-IDF vectors. A file that states no
+licence takes that of the nearest folder above it that holds a licence file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections import Counter
+from functools import cache
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tributary.llm.license_texts import TEMPLATES
 from tributary.operators.skew import lookup
-from tributary.session import stored
-
-#: Notices by which files state common licences: (SPDX identifier, wording).
-TEMPLATES = [
-    ("AGPL-3.0", "licensed under the GNU Affero General Public License version 3"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-                   "compliance with the License."),
-    ("BSD-2-Clause", "Released under the BSD 2-Clause License"),
-    ("BSD-3-Clause", "Released under the BSD 3-Clause License"),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation, either "
-                "version 3 of the License"),
-    ("ISC", "Released under the ISC License"),
-    ("LGPL-3.0", "licensed under the GNU Lesser General Public License version 3"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software under this license"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-]
+from tributary.session import spread, stored
 
 _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying)(\.[a-z]+)?$"
-_SPEAKS_OF_LICENSE = r"(?i)licen[cs]e"
-
-
-def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z]+(?:-[a-z]+)*|[0-9]+(?:\.[0-9]+)*"), F.lit(0))
+#: Every known wording has one of these words; other texts are read only if they are licence files.
+_SPEAKS_OF_LICENSE = r"(?i)licen[cs]e|permission|redistribution"
+_TERM = re.compile(r"[a-z]+(?:-[a-z]+)*|[0-9]+(?:\.[0-9]+)*")
 
 
-def _vectors(passages: DataFrame, key: str, idf: DataFrame) -> DataFrame:
-    """Unit TF-IDF vectors as rows ``(key, term, w)``."""
-    counts = passages.select(key, F.explode(_terms(F.col("passage"))).alias("term")).groupBy(key, "term").count()
-    weighed = counts.join(idf, "term").select(key, "term", (F.col("count") * F.col("idf")).alias("w"))
-    norms = weighed.groupBy(key).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    return weighed.join(norms, key).select(key, "term", (F.col("w") / F.col("norm")).alias("w"))
+class Wordings:
+    """Known wordings, ready to be found in texts.
 
-
-def match_passages(passages: DataFrame, threshold: float) -> DataFrame:
-    """Licence and cosine of every ``wording`` that reaches the ``threshold``.
-
-    ``passages`` has the distinct texts as ``passage``, each with a short key ``wording``
-    and the number ``n`` of its copies. Only keys travel with the terms, so a very long
-    passage costs no more than its words. Terms are weighed by how rare they are in all
-    passages and the templates. Of equally near licences the first by name is taken.
+    A word weighs more the fewer wordings have it. Words that none of them has weigh
+    most, and each counts as a word of its own.
     """
-    spark = passages.sparkSession
-    templates = spark.createDataFrame([(i, *t) for i, t in enumerate(TEMPLATES)], "template int, license string, passage string")
-    corpus = passages.select("passage", "n").unionByName(templates.select("passage", F.lit(1).cast("bigint").alias("n")))
-    total = corpus.agg(F.sum("n").alias("n")).first()["n"]
-    idf = (corpus.select("n", F.explode(F.array_distinct(_terms(F.col("passage")))).alias("term")).groupBy("term")
-           .agg((F.log(F.lit(total + 1.0) / F.sum("n")) + 0.1).alias("idf")))
-    known = _vectors(templates, "template", idf).withColumnRenamed("w", "tw")
-    cosine = (_vectors(passages, "wording", idf).join(F.broadcast(known), "term")
-              .groupBy("wording", "template").agg(F.sum(F.col("w") * F.col("tw")).alias("score"))
-              .join(F.broadcast(templates.select("template", "license")), "template"))
-    best = F.min(F.struct((-F.round("score", 9)).alias("distance"), "license"))
-    return (cosine.groupBy("wording").agg(best.alias("best"))
-            .select("wording", F.col("best.license").alias("license"), (-F.col("best.distance")).alias("score"))
-            .where(F.col("score") >= threshold))
+
+    def __init__(self, templates: list[tuple[str, str]]):
+        terms = [_TERM.findall(text.lower()) for _, text in templates]
+        holders = Counter(term for words in terms for term in set(words))
+        self.ids = {term: i for i, term in enumerate(holders)}
+        self.idf = np.log((len(templates) + 1.0) / np.array([*holders.values(), 1])) + 0.1
+        self.known = []
+        for (license, _), words in zip(templates, terms):
+            vector = np.bincount([self.ids[w] for w in words], minlength=len(self.idf)) * self.idf
+            self.known.append((license, len(words), vector / np.linalg.norm(vector) * self.idf))
+
+    def _best_cosine(self, at: np.ndarray, products: np.ndarray, bounds: np.ndarray, n: int, threshold: float) -> float:
+        """The greatest cosine of all windows of ``n`` words whose bound reaches the ``threshold``."""
+        hopeful = np.flatnonzero(bounds >= threshold)
+        if not len(hopeful):
+            return 0.0
+        first, last = int(hopeful[0]), int(hopeful[-1])
+        words, squares, other = at[first:last + n].tolist(), (self.idf ** 2).tolist(), len(self.ids)
+        count = [0] * len(squares)
+        norm, best = 0.0, 0.0
+        for i, word in enumerate(words):
+            norm += squares[word] * (1 if word == other else 2 * count[word] + 1)
+            count[word] += 1
+            if i >= n:
+                gone = words[i - n]
+                count[gone] -= 1
+                norm -= squares[gone] * (1 if gone == other else 2 * count[gone] + 1)
+            if i >= n - 1:
+                best = max(best, products[first + i - n + 1] / norm ** 0.5)
+        return float(best)
+
+    def find(self, text: str, threshold: float) -> tuple[str, float] | None:
+        """The licence that ``text`` states and its cosine, if any reaches the ``threshold``.
+
+        Wordings less than half as long as the longest one found only repeat or mention a
+        licence, and do not count. Of equally near licences the first by name is taken.
+        """
+        other = len(self.ids)
+        at = np.array([self.ids.get(term, other) for term in _TERM.findall(text.lower())], np.int64)
+        if not len(at):
+            return None
+        squares = np.concatenate([[0.0], np.cumsum(self.idf[at] ** 2)])
+        found = []
+        for license, length, weights in self.known:
+            n = min(length, len(at))
+            sums = np.concatenate([[0.0], np.cumsum(weights[at])])
+            products = sums[n:] - sums[:-n]
+            bounds = products / np.sqrt(squares[n:] - squares[:-n])  # as if no word came twice
+            score = round(self._best_cosine(at, products, bounds, n, threshold - 1e-9), 9)
+            if score >= threshold:
+                found.append((length, -score, license))
+        if not found:
+            return None
+        longest = max(found)[0]
+        _, distance, license = min((f for f in found if 2 * f[0] >= longest), key=lambda f: f[1:])
+        return license, -distance
+
+
+@cache
+def known_wordings() -> Wordings:
+    return Wordings(TEMPLATES)
 
 
 def scan_licenses(files: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -86,20 +103,21 @@ def scan_licenses(files: DataFrame, threshold: float = 0.7) -> DataFrame:
     ``file_id``, ``path``, ``own_license`` and ``own_score`` (stated in the file itself),
     ``license`` (its own, else that of the nearest licence file in its folder or one
     above) and ``licensed_by`` (the folder of that file, empty for the top; null when
-    the licence is its own or unknown). Whole texts are searched, line by line. Files
-    without a path inherit nothing. One row per input row; ``file_id`` should be unique,
-    rows that share one share the licence found.
+    the licence is its own or unknown). Whole texts are searched; a wording counts from a
+    cosine of ``threshold``. Files without a path inherit nothing. One row per input row.
     """
-    lines = files.where(F.col("text").rlike(_SPEAKS_OF_LICENSE)).select(
-        "file_id", F.explode(F.split("text", "\n")).alias("passage")).where(F.col("passage").rlike(_SPEAKS_OF_LICENSE))
-    stated = stored(lines.withColumn("wording", F.md5("passage")), "license-lines")
-    wordings = stored(stated.groupBy("wording", "passage").agg(F.count(F.lit(1)).alias("n")), "license-wordings")
-    matched = stored(match_passages(wordings, threshold).join(wordings.select("wording", "n"), "wording"), "license-matches")
-    best = F.min(F.struct((-F.col("score")).alias("distance"), "license"))
-    own = lookup(stated.select("file_id", "wording"), matched, "wording", "n").groupBy("file_id").agg(best.alias("best")).select(
-        "file_id", F.col("best.license").alias("own_license"), (-F.col("best.distance")).alias("own_score"))
+    @F.arrow_udf("struct<license: string, score: double>")
+    def stated(texts: pa.Array) -> pa.Array:
+        found = [text.as_py() and known_wordings().find(text.as_py(), threshold) for text in texts]
+        return pa.array([{"license": f[0], "score": f[1]} if f else None for f in found],
+                        pa.struct([("license", pa.string()), ("score", pa.float64())]))
+
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
-    known = stored(files.select("file_id", "path", folder.alias("folder")).join(own, "file_id", "left"), "licensed-files")
+    telling = F.col("text").rlike(_SPEAKS_OF_LICENSE) | F.col("path").rlike(_LICENSE_FILE)
+    searched = spread(files).select("file_id", "path", folder.alias("folder"),
+                                    stated(F.when(telling, F.col("text"))).alias("own"))
+    known = stored(searched.select("file_id", "path", "folder", F.col("own.license").alias("own_license"),
+                                   F.col("own.score").alias("own_score")), "licensed-files")
 
     granted = known.where(F.col("path").rlike(_LICENSE_FILE) & F.col("own_license").isNotNull()).groupBy("folder").agg(
         F.min(F.struct((-F.col("own_score")).alias("distance"), F.col("own_license").alias("license"))).alias("best"))

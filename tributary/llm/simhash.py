@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tributary.llm.identity import content_key
 from tributary.operators.graph import connected_components
 from tributary.operators.skew import lookup
 from tributary.session import stored
@@ -56,15 +57,15 @@ def simhash(text: str, shingle: int = 4, seed: int = 42) -> int:
     return int(np.packbits(2 * ones > len(starts), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``(doc_id, fp bigint)`` of every whole text; a null text has fingerprint zero."""
+def fingerprints(docs: DataFrame, shingle: int = 4, *carry: str) -> DataFrame:
+    """``(doc_id, fp bigint)`` of every whole text and the columns to ``carry``; a null text has fingerprint zero."""
 
     @F.arrow_udf("bigint")
     def fingerprint(texts: pa.Array) -> pa.Array:
         values = np.fromiter((simhash(t.as_py(), shingle) for t in texts), np.uint64, len(texts))
         return pa.array(values.view(np.int64))
 
-    return docs.select("doc_id", fingerprint(F.coalesce("text", F.lit(""))).alias("fp"))
+    return docs.select("doc_id", *carry, fingerprint(F.coalesce("text", F.lit(""))).alias("fp"))
 
 
 def _shard_keys(fp: Column) -> Column:
@@ -201,6 +202,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """The rows of ``docs`` with one document left of each group: the one with the smallest id."""
-    kept = near_duplicates(docs, shingle, radius).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The rows of ``docs`` with one document left of each group: the one with the smallest id.
+
+    Groups are made of texts, not of ids: different texts that share an id all stay, and a
+    document without an id stays if no other of its group has one.
+    """
+    keyed = docs.withColumn("content_key", content_key("doc_id"))
+    prints = fingerprints(keyed, shingle, "content_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "content_key")).alias("first")
+    distinct = stored(prints.groupBy("fp").agg(first), "distinct")
+    links = stored(near_links(distinct.select("fp", F.col("fp").alias("id")), radius), "links")
+    ends = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    groups = distinct.withColumnRenamed("fp", "id").join(connected_components(ends, links), "id", "left")
+    kept = groups.groupBy(F.coalesce("component", "id")).agg(F.min("first").alias("first")).select("first.content_key")
+    return keyed.join(kept, "content_key", "left_semi").dropDuplicates(["content_key"]).select(docs.columns)

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import (bpe, host_quality, neighbours, packing, pairwise_quality, simhash, token_counts,
-                           toxicity)
+from tributary.llm import (bpe, host_quality, neighbours, packing, pairwise_quality, repeats, simhash, source_audit,
+                           token_counts, toxicity, whitening)
 from tributary.session import read_table
 
 
@@ -66,3 +66,21 @@ def document_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"),
                                      read_table(spark, data_dir, "labels"), f"NOT {HELD_OUT}")
     return scored.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", "predicted")
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the wording of every source is from the others of its language, and its most overused terms."""
+    return source_audit.audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has too: words, words removed, digest of the rest."""
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, span: n + span["stop"] - span["start"])
+    return cut.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the four strongest directions of all vectors."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings")).withColumn(
+        "deviation", F.expr("try_cast(deviation AS bigint)"))

@@ -89,6 +89,16 @@ def test_packing_places_every_token_once(odd_docs, odd_texts, no_docs, vocabular
     assert pack_documents(no_docs, path).count() == 0
 
 
+def test_packing_takes_white_space_without_end(spark, vocabulary):
+    path = vocabulary("byte_bpe_50k.json")
+    text = " " * 1_000_000 + "a"
+    ids = [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 2]
+    rows = pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), path).collect()
+    assert sorted((r.start, r.ids_crc32) for r in rows)[-1] == (
+        len(ids) - 1024, zlib.crc32(struct.pack("<1024I", *ids[-1024:])))
+    assert sum(r.length for r in rows) == len(ids)
+
+
 def test_plan_is_close_to_the_lower_bound():
     rng = np.random.default_rng(3)
     for lengths in (rng.integers(1, 1025, 50_000), np.minimum(1024, rng.lognormal(6, 1, 50_000).astype(int) + 1)):

@@ -19,18 +19,36 @@ from __future__ import annotations
 
 import heapq
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.llm.bpe import id_table, read_vocabulary, special_tokens, text_blocks
+from tributary.llm.bpe import SPLIT_PATTERN, id_table, load_tokens, read_vocabulary, special_tokens
 from tributary.session import stored
 
 
+@lru_cache(maxsize=2)
+def _encoder(path: str, data: bytes) -> Callable[[str], bytes]:
+    """Gives the ids of a text as little-endian uint32; special strings inside it are tokens of their own."""
+    special = special_tokens(data)
+    ranks = {token: i for i, token in enumerate(load_tokens(path, data)) if token and i not in dict(special).values()}
+    library = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=dict(special))
+
+    def encode(text: str) -> bytes:
+        try:
+            return library.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        except ValueError:  # white space without end exhausts the stack of the library's split pattern
+            return id_table(path, data, special).values([text])[0]
+
+    return encode
+
+
 def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int) -> DataFrame:
     """Token pieces of every document, without the tokens themselves.
 
@@ -39,29 +57,28 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int) ->
     ``task`` and ``number`` (from 0) count the pieces of equal length in each task.
     """
     data = read_vocabulary(vocabulary)
-    special = special_tokens(data)
     end = np.uint32(end_id).astype("<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = id_table(vocabulary, data, special)
+        encode = _encoder(vocabulary, data)
         task = TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for first, last in text_blocks(texts):
-                rows = []
-                for row, ids in enumerate(table.values(texts[first:last]), first):
-                    ids += end
-                    n = len(ids) // 4
-                    starts = [0, *range(n % capacity or capacity, n, capacity)]
-                    for piece, (a, b) in enumerate(zip(starts, [*starts[1:], n])):
-                        rows.append((row, piece, a, b - a, zlib.crc32(ids[4 * a:4 * b]), seen[b - a]))
-                        seen[b - a] += 1
-                row, *columns = map(list, zip(*rows))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row)), pa.array(columns[0], pa.int32()),
-                     *(pa.array(c, pa.int64()) for c in columns[1:]), pa.array([task] * len(row), pa.int32())],
-                    ["doc_id", "piece", "start", "length", "ids_crc32", "number", "task"])
+            if not len(batch):
+                continue
+            rows = []
+            for row, text in enumerate(batch.column(1)):
+                ids = encode(text.as_py()) + end
+                n = len(ids) // 4
+                starts = [0, *range(n % capacity or capacity, n, capacity)]
+                for piece, (a, b) in enumerate(zip(starts, [*starts[1:], n])):
+                    rows.append((row, piece, a, b - a, zlib.crc32(ids[4 * a:4 * b]), seen[b - a]))
+                    seen[b - a] += 1
+            row, *columns = map(list, zip(*rows))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(row)), pa.array(columns[0], pa.int32()),
+                 *(pa.array(c, pa.int64()) for c in columns[1:]), pa.array([task] * len(row), pa.int32())],
+                ["doc_id", "piece", "start", "length", "ids_crc32", "number", "task"])
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()

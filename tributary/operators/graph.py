@@ -13,7 +13,7 @@ as join keys, where adaptive execution splits skewed partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.session import shared_dir, stored
@@ -146,6 +146,36 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             .select("id", n.alias("neighbors"), t.alias("triangles"), F.when(n > 1, t / (n * (n - 1) / 2)).alias("clustering")))
 
 
+def follow_suggestions(vertices: DataFrame, edges: DataFrame, top: int = 10, pairs_per_task: int = 5_000_000) -> DataFrame:
+    """For every vertex the ``top`` others it does not follow that most of those it follows do.
+
+    Only edges between two different rows of ``vertices`` count, each pair once. Returns
+    ``id``, ``suggested``, ``common`` (how many of those followed) and ``place`` from 1;
+    ties go to the smaller id. A popular middle vertex joins all its followers with all it
+    follows; its followers are dealt into slots, so that no task lists more than about
+    ``pairs_per_task`` pairs of one vertex. What is already followed enters the same count
+    as a marker, and each task passes on only its best ``top`` rows per vertex.
+    """
+    ids = vertices.select("id")
+    follows = stored(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+                     .join(ids.toDF("src"), "src", "left_semi").join(ids.toDF("dst"), "dst", "left_semi"), "follows")
+    followers = follows.groupBy(F.col("dst").alias("middle")).agg(F.count(F.lit(1)).alias("n"))
+    followed = follows.groupBy(F.col("src").alias("middle")).agg(F.count(F.lit(1)).alias("m"))
+    slots = stored(followers.join(followed, "middle").select(
+        "middle", F.least("n", F.ceil(F.col("n") * F.col("m") / pairs_per_task)).alias("slots")), "follow-slots")
+    near = follows.select(F.col("src").alias("id"), F.col("dst").alias("middle")).join(slots, "middle").select(
+        "id", "middle", F.pmod(F.xxhash64("id"), "slots").alias("slot"))
+    far = follows.select(F.col("src").alias("middle"), F.col("dst").alias("suggested")).join(slots, "middle").select(
+        "middle", "suggested", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slots") - 1)).alias("slot"))
+    reached = near.join(far, ["middle", "slot"]).where("id <> suggested").select("id", "suggested", F.lit(1).alias("common"))
+    known = follows.select(F.col("src").alias("id"), F.col("dst").alias("suggested"), F.lit(None).cast("int").alias("common"))
+    counted = (reached.unionByName(known).groupBy("id", "suggested")
+               .agg(F.sum("common").alias("common"), F.count_if(F.col("common").isNull()).alias("known")).where("known = 0"))
+    best = Window.partitionBy("id").orderBy(F.desc("common"), "suggested")
+    return counted.withColumn("place", F.row_number().over(best)).where(F.col("place") <= top).select(
+        "id", "suggested", "common", "place")
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100,
                          checkpoint_every: int = 2) -> DataFrame:
     """Weakly connected components labelled by their smallest vertex id.

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.mail import month_of, sender_address
+from tributary.operators.forest import forest_roots
 from tributary.operators.relational import dedup_by_key
+from tributary.session import stored
 
 # Automated senders left out of the reply graph.
 REPLY_GRAPH_BOTS = ["tracker-bot@dev.example.org", "ci-bot@dev.example.org"]
@@ -86,6 +88,21 @@ def replies_by_message(mails: DataFrame) -> DataFrame:
             .groupBy("message_id").agg(F.array_sort(F.collect_set("reply_id")).alias("replies")))
 
 
+def mail_threads(mails: DataFrame) -> DataFrame:
+    """Size, senders, depth and time span of every discussion.
+
+    Mails joined by replies, however far, form a thread named after its first mail; where
+    replies run in a circle, after the smallest message id in it. A reply to a mail that
+    is not in the archive starts a thread. Repeated ids count once.
+    """
+    once = stored(enrich_mails(dedup_by_key(mails.select("message_id", "body", "ts", "sender", "reply_to"), ["message_id"],
+                                            ["body", "ts", "sender", "reply_to"])).drop("body", "month"), "mail-headers")
+    roots = forest_roots(once.select(F.col("message_id").alias("id"), F.col("reply_to").alias("parent")))
+    return (once.join(roots.withColumnRenamed("id", "message_id"), "message_id").groupBy(F.col("root").alias("thread_id"))
+            .agg(F.count(F.lit(1)).alias("mails"), F.count_distinct("email").alias("senders"), F.max("depth").alias("depth"),
+                 F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+
+
 def body_terms(mails: DataFrame, stop_words: Sequence[str] = STOP_WORDS,
                id_col: str = "message_id", text_col: str = "body") -> DataFrame:
     """``(id, word)`` for every term occurrence of a body.

@@ -102,6 +102,11 @@ def weighted_edge_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks
 
 
+def follow_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten people for each person to follow."""
+    return g.follow_suggestions(_persons(spark, data_dir), _links(spark, data_dir))
+
+
 def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbours, triangles and clustering of every person and link endpoint."""
     links = _links(spark, data_dir)
@@ -163,3 +168,12 @@ SELECT id, coalesce(neighbors, 0) AS neighbors, coalesce(triangles, 0) AS triang
        CASE WHEN neighbors > 1 THEN coalesce(triangles, 0) / (neighbors * (neighbors - 1) / 2) END AS clustering
 FROM {_VERTICES_SQL} v LEFT JOIN k USING (id) LEFT JOIN t USING (id)
 """
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH f AS (SELECT DISTINCT src, dst FROM person_links
+           WHERE src <> dst AND src IN (SELECT id FROM persons) AND dst IN (SELECT id FROM persons)),
+     c AS (SELECT a.src AS id, b.dst AS suggested, count(*) AS common FROM f a JOIN f b ON b.src = a.dst AND b.dst <> a.src
+           WHERE (a.src, b.dst) NOT IN (SELECT (src, dst) FROM f) GROUP BY 1, 2)
+SELECT id, suggested, common, row_number() OVER (PARTITION BY id ORDER BY common DESC, suggested) AS place
+FROM c QUALIFY place <= 10
+"""

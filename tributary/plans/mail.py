@@ -46,6 +46,12 @@ def mail_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.tf_idf(distinct_mails(spark, data_dir))
 
 
+def mail_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per discussion of the archive."""
+    use_utc(spark)
+    return ops.mail_threads(read_table(spark, data_dir, "mails"))
+
+
 def replies_by_message(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.replies_by_message(distinct_mails(spark, data_dir))
 
@@ -172,3 +178,18 @@ SELECT message_id, date_trunc('second', ts) AS ts, sender,
        CASE WHEN reply_to = 'null' THEN NULL ELSE reply_to END AS reply_to
 FROM ({DISTINCT_MAILS_SQL}) WHERE message_id IN (SELECT message_id FROM ({EXPORT_MAIL_RECORDS_SQL}))
 """
+
+#: For archives in which no replies run in a circle.
+MAIL_THREADS_SQL = """
+WITH RECURSIVE m AS (
+  SELECT message_id, ts, reply_to, lower(regexp_replace(CASE WHEN strpos(sender, '<') > 0
+           THEN split_part(string_split(sender, '<')[-1], '>', 1) ELSE sender END, '^\\s+|\\s+$', '', 'g')) AS email
+  FROM mails QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY body, ts, sender, reply_to NULLS FIRST) = 1),
+t AS (
+  SELECT message_id AS thread_id, message_id, 0 AS depth FROM m
+  WHERE reply_to IS NULL OR reply_to NOT IN (SELECT message_id FROM m)
+  UNION ALL
+  SELECT t.thread_id, m.message_id, t.depth + 1 FROM t JOIN m ON m.reply_to = t.message_id)
+SELECT thread_id, count(*) AS mails, count(DISTINCT email) AS senders, max(depth) AS depth, min(ts) AS first_ts, max(ts) AS last_ts
+FROM t JOIN m USING (message_id) GROUP BY thread_id
+"""

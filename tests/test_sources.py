@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tributary.session import run_folder
@@ -70,6 +72,23 @@ def test_ride_message_round_trip_and_quarantine(spark):
     assert back == sorted(rides.collect())
 
 
+def test_ride_end_times_and_bad_messages(spark):
+    from tributary.sources.rides import parse_ride_messages, write_taxi_rides
+    from tributary.session import run_folder
+    # Made-up messages for the test; the last has an unreadable end time.
+    texts = ["1,START,2025-10-01 08:00:00,2025-10-01 08:20:00,,,,,", "2,START,2025-10-01 08:00:00,1970-01-01 00:00:00,,,,,",
+             "3,END,1970-01-01 00:00:00,2025-10-01 08:00:00,,,,,", "4,START,2025-10-01 08:00:00,soon,,,,,"]
+    messages = spark.createDataFrame([(t,) for t in texts], "value string")
+    rows = {r.ride_id: str(r.end_time) for r in parse_ride_messages(messages).where("parsed").collect()}
+    assert rows == {1: "2025-10-01 08:20:00", 2: "None", 3: "None"}
+    out = run_folder(spark, "rides")
+    write_taxi_rides(messages, out)
+    assert [r.value for r in spark.read.parquet(out).where("outcome = 'quarantined'").collect()] == texts[3:]
+    write_taxi_rides(messages.where("value NOT LIKE '4%'"), run_folder(spark, "rides"), fail_on_bad=True)
+    with pytest.raises(Exception, match="malformed ride message"):
+        write_taxi_rides(messages, run_folder(spark, "rides"), fail_on_bad=True)
+
+
 def test_car_lines_quarantine(spark):
     from tributary.sources.car_events import parse_car_lines
     good = ",".join(["car1", "e1"] + ["f"] * 5 + ["1.5", "f", "30.0", "f", "f", "12.0"] + ["f"] * 6 +

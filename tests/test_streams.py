@@ -19,6 +19,7 @@ from tributary.plans import travel as travel_plan
 from tributary.session import read_table, run_folder
 from tributary.streaming import rides as sr
 from tributary.streaming import telemetry as st
+from tributary.streaming.ordered import keyed_state_store
 from tributary.streaming.runner import BoundedReplay
 from tributary.streaming.sources import car_events, ride_events
 from tributary.streaming.travel import travel_time_prediction_stream
@@ -38,6 +39,12 @@ def _write_chunks(df, time_expr, path, parts, first=0, last=None):
         time.sleep(0.05)
 
 
+@pytest.fixture(autouse=True)
+def state_store(spark):
+    with keyed_state_store(spark):
+        yield
+
+
 @pytest.fixture(scope="module")
 def cars(spark, data_dir):
     return car_ops.distinct_events(read_table(spark, data_dir, "car_events"))
@@ -97,6 +104,22 @@ def test_ride_streams_over_many_batches(spark, rides):
     assert _bag(spark.read.parquet(out), want.columns) == _bag(want)
 
 
+def test_travel_time_and_alerts_resume_after_restart(spark, rides):
+    src = run_folder(spark, "rides-restart")
+    jobs = [(travel_time_prediction_stream, run_folder(spark, "travel-restart"), travel_time_backtest(rides)),
+            (sr.long_ride_alerts_stream, run_folder(spark, "alerts-restart"), ride_ops.long_rides(rides))]
+    partial = {}
+    for first, last in ((0, 2), (2, 4)):
+        _write_chunks(rides, ride_ops.event_time(), f"{src}/taxi_rides.parquet", 4, first, last)
+        for job, run, want in jobs:
+            r = BoundedReplay(spark, run)
+            got = spark.read.schema(want.schema).parquet(r.run(job(ride_events(spark, src, r)), finish=last == 4))
+            if last == 4:
+                assert 0 < partial[run] < got.count()
+                assert _bag(got, want.columns) == _bag(want)
+            partial[run] = got.count()
+
+
 def test_trade_stream_scenario(spark):
     """Provisional answers use the versions known on arrival; final ones those in force."""
     import datetime as dt

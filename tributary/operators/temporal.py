@@ -118,3 +118,24 @@ def next_times(df: DataFrame, key: str, time_col: str, order: Sequence[Column],
     following = F.lead(time_col).over(Window.partitionBy(key, "_b").orderBy(*order))
     return (staged.withColumn("_next", following).join(later, [key, "_b"])
             .select(*df.columns, F.coalesce("_next", "_later").alias(name)))
+
+
+def next_decides(df: DataFrame, key: str, time_col: str, first: Column, then: Column, limit_seconds: int,
+                 order: Sequence[str] = (), bucket_seconds: int = HOUR) -> DataFrame:
+    """Every row that meets ``first``, with ``answered``: whether the key's very next row answers it.
+
+    The next row by ``time_col`` and the columns ``order`` answers if it meets ``then`` and
+    comes less than ``limit_seconds`` later. Inside a time bucket this is the following
+    row; the last row of a bucket looks at the first row of the key's next bucket, so no
+    task orders all rows of a busy key.
+    """
+    at = F.struct(F.unix_micros(time_col).alias("at"), *order, F.coalesce(then, F.lit(False)).alias("then"))
+    staged = df.select("*", at.alias("_row"), F.coalesce(first, F.lit(False)).alias("_first"),
+                       time_bucket(F.col(time_col), bucket_seconds).alias("_b"))
+    heads = staged.groupBy(key, "_b").agg(F.min("_row").alias("_head"))
+    later = heads.select(key, "_b", F.lead("_head").over(Window.partitionBy(key).orderBy("_b")).alias("_later"))
+    follows = F.lead("_row").over(Window.partitionBy(key, "_b").orderBy("_row"))
+    answer = F.coalesce("_next", "_later")
+    soon = answer["at"] - F.col("_row.at") < limit_seconds * 1_000_000
+    return (staged.withColumn("_next", follows).where("_first").join(later, [key, "_b"])
+            .select(*df.columns, F.coalesce(answer["then"] & soon, F.lit(False)).alias("answered")))

@@ -22,6 +22,14 @@ def enrich_trades(trades: DataFrame, customers: DataFrame, default: str = NO_CUS
     return asof_join(t, c, "customer_id", "ts", "ts", "customer_info", default, "customer_info", bucket_seconds)
 
 
+def parse_trades(trades: DataFrame) -> DataFrame:
+    """Trades that read like ``BUY 120 XQZT @ 43.17``, with ``quantity``, ``ticker`` and ``price``."""
+    deal = r"^(?:BUY|SELL) ([0-9]+) (\S+) @ ([0-9]+(?:\.[0-9]+)?)$"
+    return trades.where(F.col("trade_info").rlike(deal)).select(
+        "*", F.regexp_extract("trade_info", deal, 1).cast("bigint").alias("quantity"),
+        F.regexp_extract("trade_info", deal, 2).alias("ticker"), F.regexp_extract("trade_info", deal, 3).cast("double").alias("price"))
+
+
 def daily_limit_breaches(trades: DataFrame, customers: DataFrame) -> DataFrame:
     """Trades that take the customer's traded value of the UTC day above the limit then in force.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.weblog import site_section, weekday
-from tributary.operators.temporal import DAY, time_bucket
+from tributary.operators.temporal import DAY, next_decides, time_bucket
 
 
 def enrich_requests(log: DataFrame) -> DataFrame:
@@ -155,3 +155,24 @@ def site_visits(log: DataFrame, gap_minutes: int = 30, bucket_seconds: int = DAY
     return joined(joined(requests, "ip", "bucket"), "ip").select(
         "ip", "start_time", "end_time", "requests", "bytes", F.col("entry.endpoint").alias("entry"),
         F.col("exit.endpoint").alias("exit"))
+
+
+#: A request fails from this status on.
+FAILED = 400
+
+
+def page_losses(failures: DataFrame) -> DataFrame:
+    """Per page its failed requests, those that nothing made good, and the clients that met them.
+
+    ``failures`` has ``ip``, ``endpoint`` and ``answered``; a page is the endpoint before any ``?``.
+    """
+    return failures.groupBy(F.substring_index("endpoint", "?", 1).alias("page")).agg(
+        F.count(F.lit(1)).alias("failures"), F.count_if(~F.col("answered")).alias("lost"),
+        F.count_distinct("ip").alias("clients"))
+
+
+def broken_pages(log: DataFrame, limit_minutes: int = 30) -> DataFrame:
+    """Pages whose failures the client's very next request did not make good within ``limit_minutes``."""
+    requests = log.select("ip", "ts", "status", "endpoint")
+    return page_losses(next_decides(requests, "ip", "ts", F.col("status") >= FAILED, F.col("status") < FAILED,
+                                    limit_minutes * 60, ["status", "endpoint"]))

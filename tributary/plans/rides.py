@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tributary.operators import relational as rel
 from tributary.operators import rides as ops
 from tributary.session import read_table, run_folder, use_utc
-from tributary.sources.rides import parse_ride_messages
+from tributary.sources.rides import write_taxi_rides
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +69,8 @@ def ingest_taxi_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = run_folder(spark, "topic-rides")
     msgs = ops.encode_ride_messages(ops.cleanse_rides(events(spark, data_dir)))
     publish(msgs.select(F.col("ride_id").cast("string").alias("key"), "value"), topic)
-    parsed = parse_ride_messages(read_topic(spark, topic))
     out = run_folder(spark, "ingested_rides")
-    (parsed.select(*ops.RIDE_COLUMNS, F.when(~F.col("parsed"), F.col("value")).alias("value"),
-                   F.when(F.col("parsed"), "parsed").otherwise("quarantined").alias("outcome"))
-     .write.partitionBy("outcome").parquet(out))
+    write_taxi_rides(read_topic(spark, topic), out)
     return spark.read.parquet(out).where("outcome = 'parsed'").select(*ops.RIDE_COLUMNS)
 
 

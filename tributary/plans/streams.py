@@ -15,7 +15,7 @@ from tributary.plans.rides import events as ride_events
 from tributary.session import run_folder, stored, use_utc
 from tributary.sources.search_index import write_index
 from tributary.sources.topic import publish
-from tributary.streaming import rides, telemetry, trades, travel, words
+from tributary.streaming import candles, rides, telemetry, trades, travel, weblogs, words
 
 
 def _run_dir(spark: SparkSession, name: str) -> str:
@@ -88,3 +88,13 @@ def asof_enrich_trades_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.run_running_word_count(spark, data_dir, _run_dir(spark, "running_word_count"))
+
+
+def broken_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages by the failed requests that nothing made good in time, judged over the stream of requests."""
+    return weblogs.run_broken_pages(spark, data_dir, _run_dir(spark, "broken_pages"))
+
+
+def price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly candles per ticker after the last correction."""
+    return candles.run_price_candles(spark, data_dir, _run_dir(spark, "price_candles")).candles()

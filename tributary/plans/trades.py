@@ -34,3 +34,12 @@ s AS (SELECT *, sum(p.n::DECIMAL(12, 0) * p.x::DECIMAL(12, 6)) OVER (
         PARTITION BY customer_id, ts::DATE ORDER BY ts RANGE UNBOUNDED PRECEDING) AS traded FROM t WHERE p.n <> '')
 SELECT ts, customer_id, trade_info, traded::DOUBLE AS traded, credit_limit FROM s WHERE traded > credit_limit
 """
+
+PRICE_CANDLES_SQL = """
+WITH t AS (SELECT ts, regexp_extract(trade_info, '^(BUY|SELL) ([0-9]+) (\\S+) @ ([0-9]+([.][0-9]+)?)$', ['side', 'n', 'ticker', 'price']) AS p
+           FROM trades WHERE regexp_matches(trade_info, '^(BUY|SELL) [0-9]+ \\S+ @ [0-9]+([.][0-9]+)?$')),
+     v AS (SELECT ts, date_trunc('hour', ts) AS hour, p.ticker AS ticker, p.n::BIGINT AS n, p.price::DOUBLE AS price FROM t)
+SELECT ticker, hour, first(price ORDER BY ts, price) AS open, max(price) AS high, min(price) AS low,
+       last(price ORDER BY ts, price) AS close, sum(n)::BIGINT AS volume, count(*) AS trades
+FROM v GROUP BY ticker, hour
+"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.operators import weblogs as ops
-from tributary.session import read_table, run_folder, spread, use_utc
+from tributary.operators.traffic_summaries import summarize_traffic, trailing_report
+from tributary.session import read_table, run_folder, spread, stored, use_utc
 from tributary.sources.access_log import (ACCESS_LOG_COLUMNS, ingest_access_log,
                                           parse_access_log, write_access_log)
 
@@ -60,6 +61,11 @@ def site_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.site_visits(parsed_log(spark, data_dir))
 
 
+def section_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store daily summaries of every section, then report the last 30 days of each date from them."""
+    return trailing_report(stored(summarize_traffic(parsed_log(spark, data_dir)), "traffic-summaries"))
+
+
 def top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_clients(parsed_log(spark, data_dir))
 
@@ -192,3 +198,13 @@ SELECT ip, min(ts) AS start_time, max(ts) AS end_time, count(*) AS requests, sum
   arg_min(endpoint, (ts, endpoint)) AS entry, arg_max(endpoint, (ts, endpoint)) AS exit
 FROM v GROUP BY ip, visit
 """
+
+BROKEN_PAGES_SQL = f"""
+WITH r AS (SELECT ip, ts, status, endpoint FROM ({INGEST_ACCESS_LOG_SQL.replace("access_lines", "(SELECT DISTINCT line FROM access_lines)")})),
+     n AS (SELECT *, lead(status) OVER w AS next_status, lead(ts) OVER w AS next_ts FROM r
+           WINDOW w AS (PARTITION BY ip ORDER BY ts, status, endpoint))
+SELECT split_part(endpoint, '?', 1) AS page, count(*) AS failures,
+       count(*) FILTER (NOT coalesce(next_status < 400 AND next_ts < ts + INTERVAL 30 MINUTE, false)) AS lost,
+       count(DISTINCT ip) AS clients
+FROM n WHERE status >= 400 GROUP BY 1
+"""

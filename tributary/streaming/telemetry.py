@@ -3,129 +3,94 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from typing import Any
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessorHandle
+from pyspark.sql.types import StructType
 
-from tributary.operators.telemetry import driving_sessions
+from tributary.operators.telemetry import driving_sessions, style_of
+from tributary.streaming.ordered import InEventTime, keyed_state_store
 from tributary.streaming.runner import BoundedReplay
 from tributary.streaming.sources import car_events
-from tributary.streaming.state import from_blob, gather, micros, next_timeout_ms, to_blob
-
-SEGMENT_SCHEMA = ("car_id string, start_time timestamp, events bigint, max_speed int, "
-                  "erraticness double, style string")
-_BUF = ["car_id", "ts_us", "speed", "throttle"]
-_OUT = ["car_id", "start_time", "events", "max_speed", "erraticness", "style"]
-
-
-def _style(e: float) -> str:
-    return "calm" if e < 2.5 else "busy" if e < 5 else "crazy"
-
-
-def _car_segments(car_id, g: pd.DataFrame, wm_us: int, out: list) -> pd.DataFrame:
-    """Emit the closed segments of one car whose closing stop is at or before ``wm_us``; return the rest."""
-    g = g.sort_values("ts_us", kind="stable")
-    ts = g["ts_us"].to_numpy(dtype="int64")
-    speed = g["speed"].to_numpy(dtype=float)
-    thr = g["throttle"].to_numpy(dtype=float)
-    stop = speed == 0
-    stop_ts = np.unique(ts[stop])
-    ready = stop_ts[stop_ts <= wm_us]
-    # A reading belongs to the first stop after it; readings at the instant of a stop belong to none.
-    closing = np.searchsorted(stop_ts, ts, side="left")
-    drives = (closing < len(ready)) & ~np.isin(ts, stop_ts)
-    segments = pd.DataFrame({"closing": closing[drives], "ts": ts[drives], "speed": speed[drives], "thr": thr[drives]})
-    for s in segments.groupby("closing").agg(start=("ts", "min"), n=("ts", "size"), top=("speed", "max"),
-                                             e=("thr", lambda x: float(np.std(x)))).itertuples():
-        out.append((car_id, pd.Timestamp(int(s.start), unit="us", tz="UTC"), int(s.n), int(s.top), s.e, _style(s.e)))
-    return g[ts > ready[-1]] if len(ready) else g
-
-
-def _segments(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    buf = from_blob(state.get[0] if state.exists else None, _BUF)
-    new = [pd.DataFrame({"car_id": b["car_id"], "ts_us": micros(b["ts"]),
-                         "speed": b["speed"].astype(float).fillna(0.0),
-                         "throttle": b["throttle"].astype(float).fillna(0.0)}) for b in batches]
-    buf = gather(buf, new)
-    wm_ms = state.getCurrentWatermarkMs()
-    wm_us = wm_ms * 1000
-    out: list = []
-    if len(buf):
-        buf = buf.astype({"ts_us": "int64", "speed": float, "throttle": float}).reset_index(drop=True)
-        # Only cars with a stop the watermark has passed have anything to emit.
-        due = buf.loc[(buf["speed"].to_numpy() == 0) & (buf["ts_us"].to_numpy() <= wm_us), "car_id"].unique()
-        if len(due):
-            is_due = buf["car_id"].isin(due).to_numpy()
-            kept = [buf[~is_due]]
-            for car_id, g in buf[is_due].groupby("car_id", sort=False):
-                kept.append(_car_segments(car_id, g, wm_us, out))
-            buf = pd.concat(kept, ignore_index=True)
-    if len(buf):
-        state.update((to_blob(buf),))
-        pending = buf["ts_us"].to_numpy(dtype="int64")[buf["speed"].to_numpy() == 0]
-        if len(pending):
-            state.setTimeoutTimestamp(next_timeout_ms(int(pending.min()), wm_ms))
-    elif state.exists:
-        state.remove()
-    if out:
-        yield pd.DataFrame(out, columns=_OUT)
-
-
-def _car_group(key_groups: int):
-    return F.pmod(F.xxhash64("car_id"), F.lit(key_groups)).alias("car_group")
-
-
-def driving_segments_stream(events: DataFrame, key_groups: int = 256) -> DataFrame:
+
+_SEGMENT = Row("car_id", "start", "events", "max_speed", "erraticness")
+_NUMBERED = Row("car_id", "at", "id", "speed", "seq")
+
+
+class _Segments(InEventTime):
+    """Sums up a car's readings since its last stop: start, number, top speed, and throttle mean and spread."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
+        self.driven = handle.getValueState("driven", "start bigint, n bigint, top double, mean double, spread double")
+
+    def release(self, key: Any, rows: list[tuple], watermark_ms: int) -> Iterator[Row]:
+        before = driven = self.driven.get()
+        for at, readings in groupby(rows, key=lambda r: r[0]):
+            readings = list(readings)
+            if any(speed == 0 for _, speed, _ in readings):  # a stop leaves out all readings of its instant
+                if driven is not None:
+                    start, n, top, _, spread = driven
+                    yield _SEGMENT(*key, start, n, int(top), (spread / n) ** 0.5)
+                driven = None
+                continue
+            for _, speed, throttle in readings:
+                start, n, top, mean, spread = driven or (at, 0, speed, 0.0, 0.0)
+                off = throttle - mean
+                mean += off / (n + 1)
+                driven = start, n + 1, max(top, speed), mean, spread + off * (throttle - mean)
+        if driven is not None:
+            self.driven.update(tuple(driven))
+        elif before is not None:
+            self.driven.clear()
+
+
+def driving_segments_stream(events: DataFrame) -> DataFrame:
     """Per car, each stop-to-stop segment, emitted once the watermark passes its closing stop.
 
-    Readings wait in keyed state until then and leave it as soon as their
-    segment is emitted, so a car's state holds at most its open segment. Cars
-    share ``key_groups`` keyed states (by a hash of the car id), which bounds
-    the number of Python calls per micro-batch however many cars there are.
+    A car's state holds the readings that wait for the watermark and one row that sums up
+    its open segment, however long that is. Start the query with
+    :func:`tributary.streaming.ordered.keyed_state_store`.
+    """
+    def number(name: str):
+        return F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name)
+
+    staged = events.select("car_id", "ts", F.unix_micros("ts").alias("at"), number("speed"), number("throttle"))
+    rows = StructType([f for f in staged.schema if f.name not in ("car_id", "ts")])
+    segments = staged.groupBy("car_id").transformWithState(
+        _Segments(rows, 1), "car_id string, start bigint, events bigint, max_speed int, erraticness double", "append", "eventTime")
+    return segments.select("car_id", F.timestamp_micros("start").alias("start_time"), "events", "max_speed", "erraticness",
+                           style_of(F.col("erraticness")).alias("style"))
+
+
+class _Numbered(InEventTime):
+    """Counts the readings that a car has released."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
+        self.released = handle.getValueState("released", "n bigint")
+
+    def release(self, key: Any, rows: list[tuple], watermark_ms: int) -> Iterator[Row]:
+        if rows:
+            before = (self.released.get() or (0,))[0]
+            self.released.update((before + len(rows),))
+            for seq, row in enumerate(rows, before + 1):
+                yield _NUMBERED(*key, *row, seq)
+
+
+def sort_events_stream(events: DataFrame) -> DataFrame:
+    """Each car's readings released in ``(ts, id)`` order once the watermark passes them, numbered from 1.
+
+    Start the query with :func:`tributary.streaming.ordered.keyed_state_store`.
     """
-    return (events.select(_car_group(key_groups), "car_id", "ts", "speed", "throttle").groupBy("car_group")
-            .applyInPandasWithState(_segments, SEGMENT_SCHEMA, "buf binary", "append",
-                                    GroupStateTimeout.EventTimeTimeout))
-
-
-def _release(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    blob, seq_blob = state.get if state.exists else (None, None)
-    buf = from_blob(blob, ["car_id", "id", "ts_us", "speed"])
-    seqs = from_blob(seq_blob, ["car_id", "next_seq"])
-    new = [pd.DataFrame({"car_id": b["car_id"], "id": b["id"], "ts_us": micros(b["ts"]), "speed": b["speed"]})
-           for b in batches]
-    buf = gather(buf, new)
-    wm_ms = state.getCurrentWatermarkMs()
-    out = None
-    if len(buf):
-        buf = buf.astype({"ts_us": "int64"}).reset_index(drop=True)
-        ready = buf["ts_us"].to_numpy(dtype="int64") <= wm_ms * 1000
-        if ready.any():
-            r = buf[ready].sort_values(["car_id", "ts_us", "id"], kind="stable")
-            base = r[["car_id"]].merge(seqs, on="car_id", how="left")["next_seq"].fillna(1).to_numpy(dtype="int64")
-            seq = base + r.groupby("car_id", sort=False).cumcount().to_numpy(dtype="int64")
-            out = pd.DataFrame({"id": r["id"].to_numpy(), "car_id": r["car_id"].to_numpy(),
-                                "ts": pd.to_datetime(r["ts_us"].to_numpy(), unit="us", utc=True),
-                                "speed": r["speed"].to_numpy(), "seq": seq})
-            last = out.groupby("car_id", as_index=False)["seq"].max()
-            last = last.assign(next_seq=last["seq"] + 1)[["car_id", "next_seq"]]
-            seqs = pd.concat([seqs[~seqs["car_id"].isin(last["car_id"])], last], ignore_index=True)
-            buf = buf[~ready].reset_index(drop=True)
-    state.update((to_blob(buf) if len(buf) else None, to_blob(seqs) if len(seqs) else None))
-    if len(buf):
-        state.setTimeoutTimestamp(next_timeout_ms(int(buf["ts_us"].min()), wm_ms))
-    if out is not None:
-        yield out
-
-
-def sort_events_stream(events: DataFrame, key_groups: int = 256) -> DataFrame:
-    """Each car's readings released in ``(ts, id)`` order once the watermark passes them, numbered from 1."""
-    return (events.select(_car_group(key_groups), "id", "car_id", "ts", "speed").groupBy("car_group")
-            .applyInPandasWithState(_release, "id string, car_id string, ts timestamp, speed float, seq bigint",
-                                    "buf binary, seqs binary", "append", GroupStateTimeout.EventTimeTimeout))
+    staged = events.select("car_id", "ts", F.unix_micros("ts").alias("at"), "id", "speed")
+    rows = StructType([f for f in staged.schema if f.name not in ("car_id", "ts")])
+    numbered = staged.groupBy("car_id").transformWithState(
+        _Numbered(rows, 2), "car_id string, at bigint, id string, speed float, seq bigint", "append", "eventTime")
+    return numbered.select("id", "car_id", F.timestamp_micros("at").alias("ts"), "speed", "seq")
 
 
 def _ordered_events(spark: SparkSession, data_dir: str, replay: BoundedReplay) -> DataFrame:
@@ -151,9 +116,11 @@ def run_driving_sessions(spark: SparkSession, data_dir: str, run_dir: str) -> Da
 
 def run_driving_segments(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
     r = BoundedReplay(spark, run_dir)
-    return spark.read.parquet(r.run(driving_segments_stream(_ordered_events(spark, data_dir, r))))
+    with keyed_state_store(spark):
+        return spark.read.parquet(r.run(driving_segments_stream(_ordered_events(spark, data_dir, r))))
 
 
 def run_sort_events(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
     r = BoundedReplay(spark, run_dir)
-    return spark.read.parquet(r.run(sort_events_stream(_ordered_events(spark, data_dir, r))))
+    with keyed_state_store(spark):
+        return spark.read.parquet(r.run(sort_events_stream(_ordered_events(spark, data_dir, r))))

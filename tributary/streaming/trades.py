@@ -1,116 +1,78 @@
 """Low-latency as-of enrichment of a trade stream from a customer-version stream.
 
-Both inputs carry their own event time and watermark and meet in keyed
-state that holds each customer's versions and pending trades. A trade is answered at once from the versions known so
-far (``is_final`` false) and again, finally, once the watermark passes it.
-Versions that can no longer be the answer for any future trade are dropped:
-all those older than the watermark except the latest of them.
+Both inputs carry their own event time and watermark and meet in the state of their
+customer. A trade is answered at once from the versions known so far (``is_final``
+false) and again, finally, once the watermark passes it. By then only the latest of the
+older versions can still be an answer, so the state keeps that one and what waits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import Any
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessorHandle
+from pyspark.sql.types import StructType
 
 from tributary.operators.trades import NO_CUSTOMER_INFO
+from tributary.streaming.ordered import InEventTime, keyed_state_store
 from tributary.streaming.runner import BoundedReplay, drop_end_marker, table_stream
-from tributary.streaming.state import from_blob, gather, micros, next_timeout_ms, to_blob
 
-OUT_SCHEMA = "ts timestamp, customer_id bigint, trade_info string, customer_info string, is_final boolean"
+_ANSWER = Row("customer_id", "at", "trade_info", "customer_info", "is_final")
 
 
-def _lookup(trades: pd.DataFrame, versions: pd.DataFrame, default: str) -> np.ndarray:
-    """For each trade, the info of its customer's latest version at or before the trade.
+class _VersionInForce(InEventTime):
+    """Answers a customer's trades; rows are (at, is_trade, customer_info, trade_info), so versions come first."""
 
-    ``versions`` is sorted by (ts, info), so among versions sharing an instant
-    the last - the greatest info - is taken.
-    """
-    if not len(trades):
-        return np.array([], dtype=object)
-    left = trades[["cust", "t_us"]].reset_index().sort_values("t_us", kind="stable")
-    if not len(versions):
-        return np.full(len(trades), default, dtype=object)
-    right = versions.rename(columns={"v_us": "t_us"})[["cust", "t_us", "info"]]
-    m = pd.merge_asof(left, right, on="t_us", by="cust", direction="backward", allow_exact_matches=True)
-    out = np.empty(len(trades), dtype=object)
-    out[m["index"].to_numpy()] = m["info"].where(m["info"].notna(), default).to_numpy()
-    return out
-
-
-def _make_join(default: str):
-    def join(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        vblob, tblob = state.get if state.exists else (None, None)
-        versions = from_blob(vblob, ["cust", "v_us", "info"])
-        trades = from_blob(tblob, ["cust", "t_us", "trade_info"])
-        new_v, new_t = [], []
-        for b in batches:
-            side = b["side"].to_numpy()
-            v, t = b[side == 0], b[side == 1]
-            if len(v):
-                new_v.append(pd.DataFrame({"cust": v["customer_id"].to_numpy(dtype="int64"),
-                                           "v_us": micros(v["ts"]), "info": v["customer_info"]}))
-            if len(t):
-                new_t.append(pd.DataFrame({"cust": t["customer_id"].to_numpy(dtype="int64"),
-                                           "t_us": micros(t["ts"]), "trade_info": t["trade_info"]}))
-        versions = gather(versions, new_v)
-        if len(versions):
-            versions = (versions.astype({"cust": "int64", "v_us": "int64"})
-                        .sort_values(["v_us", "info"], kind="stable").reset_index(drop=True))
-        out = []
-        arrived = gather(pd.DataFrame({"cust": pd.Series(dtype="int64"), "t_us": pd.Series(dtype="int64"),
-                                       "trade_info": pd.Series(dtype=object)}), new_t)
-        if len(arrived):
-            arrived = arrived.astype({"cust": "int64", "t_us": "int64"}).reset_index(drop=True)
-            out.append(arrived.assign(customer_info=_lookup(arrived, versions, default), is_final=False))
-        trades = gather(trades, [arrived] if len(arrived) else [])
-        wm_ms = state.getCurrentWatermarkMs()
-        wm_us = wm_ms * 1000
-        if len(trades):
-            trades = trades.astype({"cust": "int64", "t_us": "int64"}).reset_index(drop=True)
-            ready = trades["t_us"].to_numpy(dtype="int64") <= wm_us
-            if ready.any():
-                done = trades[ready].reset_index(drop=True)
-                out.append(done.assign(customer_info=_lookup(done, versions, default), is_final=True))
-            trades = trades[~ready].reset_index(drop=True)
-        if len(versions):
-            # Per customer keep the versions at or after the watermark and the latest one before it.
-            old = versions["v_us"].to_numpy(dtype="int64") < wm_us
-            latest_old = versions[old].groupby("cust").tail(1)
-            versions = pd.concat([latest_old, versions[~old]]).sort_values(["v_us", "info"], kind="stable")
-        state.update((to_blob(versions) if len(versions) else None, to_blob(trades) if len(trades) else None))
-        if len(trades):
-            state.setTimeoutTimestamp(next_timeout_ms(int(trades["t_us"].min()), wm_ms))
-        if out:
-            o = pd.concat(out, ignore_index=True)
-            yield pd.DataFrame({"ts": pd.to_datetime(o["t_us"].to_numpy(dtype="int64"), unit="us", utc=True),
-                                "customer_id": o["cust"].to_numpy(dtype="int64"), "trade_info": o["trade_info"],
-                                "customer_info": o["customer_info"], "is_final": o["is_final"].astype(bool)})
-    return join
-
-
-def enrich_trades_stream(trades: DataFrame, customers: DataFrame, default: str = NO_CUSTOMER_INFO,
-                         key_groups: int = 256) -> DataFrame:
+    def __init__(self, rows: StructType, default: str):
+        super().__init__(rows, 3)
+        self.default = default
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
+        self.latest = handle.getValueState("latest", "customer_info string")
+
+    def _in_force(self) -> str:
+        return (self.latest.get() or (self.default,))[0]
+
+    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
+        new = list(rows)
+        yield from super().handleInputRows(key, iter(new), timerValues)
+        if any(r.is_trade for r in new):
+            older = self._in_force()
+            versions = sorted((r[0], r[2]) for r in self.waiting_rows() if not r[1])
+            for trade in new:
+                if trade.is_trade:
+                    known = [info for at, info in versions if at <= trade.at]
+                    yield _ANSWER(*key, trade.at, trade.trade_info, known[-1] if known else older, False)
+
+    def release(self, key: Any, rows: list[tuple], watermark_ms: int) -> Iterator[Row]:
+        before = info = self._in_force()
+        for at, is_trade, version, trade in rows:
+            if is_trade:
+                yield _ANSWER(*key, at, trade, info, True)
+            else:
+                info = version
+        if info != before:
+            self.latest.update((info,))
+
+
+def enrich_trades_stream(trades: DataFrame, customers: DataFrame, default: str = NO_CUSTOMER_INFO) -> DataFrame:
     """Provisional and final enrichments of a watermarked trade stream (``is_final`` marks the latter).
 
-    Customers are spread over ``key_groups`` keyed states (by a hash of the
-    customer id); each state holds, per customer, the versions still needed
-    and the trades waiting for the watermark, and answers a whole micro-batch
-    with one vectorised as-of merge, so the cost per batch does not grow with
-    the number of distinct customers.
+    Start the query with :func:`tributary.streaming.ordered.keyed_state_store`.
     """
-    group = F.pmod(F.xxhash64("customer_id"), F.lit(key_groups))
-    t = trades.select("ts", "customer_id", "trade_info", F.lit(None).cast("string").alias("customer_info"),
-                      F.lit(1).alias("side"))
-    c = customers.select("ts", "customer_id", F.lit(None).cast("string").alias("trade_info"), "customer_info",
-                         F.lit(0).alias("side"))
-    return (t.unionByName(c).withColumn("customer_group", group).groupBy("customer_group")
-            .applyInPandasWithState(_make_join(default), OUT_SCHEMA, "versions binary, trades binary",
-                                    "append", GroupStateTimeout.EventTimeTimeout))
+    nothing = F.lit(None).cast("string")
+    t = trades.select("ts", "customer_id", F.lit(True).alias("is_trade"), nothing.alias("customer_info"), "trade_info")
+    c = customers.select("ts", "customer_id", F.lit(False).alias("is_trade"), "customer_info", nothing.alias("trade_info"))
+    both = t.unionByName(c).select("customer_id", "ts", F.unix_micros("ts").alias("at"), "is_trade", "customer_info", "trade_info")
+    rows = StructType([f for f in both.schema if f.name not in ("customer_id", "ts")])
+    answers = both.groupBy("customer_id").transformWithState(
+        _VersionInForce(rows, default),
+        "customer_id bigint, at bigint, trade_info string, customer_info string, is_final boolean", "append", "eventTime")
+    return answers.select(F.timestamp_micros("at").alias("ts"), "customer_id", "trade_info", "customer_info", "is_final")
 
 
 def run_enrich_trades(spark: SparkSession, data_dir: str, run_dir: str, delay: str = "10 seconds") -> DataFrame:
@@ -121,4 +83,5 @@ def run_enrich_trades(spark: SparkSession, data_dir: str, run_dir: str, delay: s
                    "end-customers")
     trades = drop_end_marker(trades.withWatermark("ts", delay), "ts")
     custs = drop_end_marker(custs.withWatermark("ts", delay), "ts")
-    return spark.read.parquet(r.run(enrich_trades_stream(trades, custs)))
+    with keyed_state_store(spark):
+        return spark.read.parquet(r.run(enrich_trades_stream(trades, custs)))

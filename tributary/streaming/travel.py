@@ -3,94 +3,63 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import Any
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessorHandle
+from pyspark.sql.types import StructType
 
 from tributary.operators.rides import event_time
 from tributary.operators.travel import model_inputs
+from tributary.streaming.ordered import InEventTime, keyed_state_store
 from tributary.streaming.runner import BoundedReplay
 from tributary.streaming.sources import ride_events
-from tributary.streaming.state import from_blob, gather, micros, next_timeout_ms, to_blob
 
-_BUF = ["ride_id", "is_start", "t_us", "cell", "distance", "bucket", "minutes"]
-_MODEL = ["cell", "bucket", "n", "sxx", "sxy"]
-KEYS = ["cell", "bucket"]
+_ANSWER = Row("ride_id", "minutes")
 
 
-def _predict(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    mblob, bblob = state.get if state.exists else (None, None)
-    model = from_blob(mblob, _MODEL)
-    buf = from_blob(bblob, _BUF)
-    new = [pd.DataFrame({"ride_id": b["ride_id"], "is_start": b["is_start"], "t_us": micros(b["event_time"]),
-                         "cell": b["cell"], "distance": b["distance"], "bucket": b["bucket"],
-                         "minutes": b["minutes"]}) for b in batches]
-    buf = gather(buf, new)
-    wm_ms = state.getCurrentWatermarkMs()
-    out = None
-    if len(buf):
-        buf = buf.sort_values(["t_us", "is_start", "ride_id"], ascending=[True, False, True],
-                              kind="stable").reset_index(drop=True)
-        ready = buf["t_us"].to_numpy(dtype="int64") <= wm_ms * 1000
-        if ready.any():
-            r = buf[ready].reset_index(drop=True)
-            end = ~r["is_start"].to_numpy(dtype=bool)
-            d = r["distance"].to_numpy(dtype=float)
-            m = np.where(end, pd.to_numeric(r["minutes"], errors="coerce").to_numpy(dtype=float), 0.0)
-            parts = pd.DataFrame({"cell": r["cell"].to_numpy(dtype="int64"),
-                                  "bucket": r["bucket"].to_numpy(dtype="int64"),
-                                  "n": end.astype("int64"), "xx": np.where(end, d * d, 0.0),
-                                  "xy": np.where(end, d * m, 0.0)})
-            # Totals of the ENDs before each event within its (cell, bucket), on top of the stored model.
-            before = parts.groupby(KEYS)[["n", "xx", "xy"]].cumsum() - parts[["n", "xx", "xy"]]
-            base = parts[KEYS].merge(model.astype({"cell": "int64", "bucket": "int64"}) if len(model)
-                                     else pd.DataFrame(columns=_MODEL).astype({"cell": "int64", "bucket": "int64"}),
-                                     on=KEYS, how="left")
-            def stored(c):
-                return np.nan_to_num(pd.to_numeric(base[c], errors="coerce").to_numpy(dtype=float))
+class _CellModel(InEventTime):
+    """The model of one destination cell: per direction the number of rides, sum(x * x) and sum(x * y)."""
 
-            nb = stored("n") + before["n"].to_numpy()
-            xxb = stored("sxx") + before["xx"].to_numpy()
-            xyb = stored("sxy") + before["xy"].to_numpy()
-            start = ~end
-            ok = (nb >= 2) & (xxb != 0)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                pred = np.where(ok, np.trunc(d * xyb / np.where(xxb == 0, 1.0, xxb)), -1)
-            out = pd.DataFrame({"ride_id": r["ride_id"].to_numpy()[start].astype("int64"),
-                                "minutes": pred[start].astype("int32")})
-            add = parts.groupby(KEYS, as_index=False)[["n", "xx", "xy"]].sum().rename(
-                columns={"xx": "sxx", "xy": "sxy"})
-            model = (pd.concat([model, add], ignore_index=True) if len(model) else add)
-            model = model.groupby(KEYS, as_index=False)[["n", "sxx", "sxy"]].sum()
-            buf = buf[~ready].reset_index(drop=True)
-    state.update((to_blob(model) if len(model) else None, to_blob(buf) if len(buf) else None))
-    if len(buf):
-        state.setTimeoutTimestamp(next_timeout_ms(int(buf["t_us"].min()), wm_ms))
-    if out is not None and len(out):
-        yield out
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
+        self.sums = handle.getMapState("sums", "bucket int", "n bigint, xx double, xy double")
 
+    def release(self, key: Any, rows: list[tuple], watermark_ms: int) -> Iterator[Row]:
+        models, trained = {}, set()
+        for _, is_end, ride_id, bucket, distance, minutes in rows:
+            if bucket not in models:
+                models[bucket] = tuple(self.sums.getValue((bucket,)) or (0, 0.0, 0.0))
+            n, xx, xy = models[bucket]
+            if is_end:
+                models[bucket] = n + 1, xx + distance * distance, xy + distance * minutes
+                trained.add(bucket)
+            else:
+                yield _ANSWER(ride_id, int(distance * xy / xx) if n >= 2 and xx else -1)
+        for bucket in trained:
+            self.sums.updateValue((bucket,), models[bucket])
 
-def travel_time_prediction_stream(events: DataFrame, cells_per_key: int = 250) -> DataFrame:
+
+def travel_time_prediction_stream(events: DataFrame) -> DataFrame:
     """``ride_id, minutes`` for every START, from the model of its destination cell and direction.
 
-    Each destination cell keeps its own model (count and sums per direction
-    bucket); the models of ``cells_per_key`` neighbouring cells (one grid row
-    by default) share one keyed state, together with the events waiting for
-    the watermark. Events are applied in (event time, STARTs first, ride id)
-    order, so the answer does not depend on arrival order.
+    Each destination cell keeps its own model and its own events that wait for the
+    watermark. Events are applied in (event time, STARTs first, ride id) order, so the
+    answer does not depend on arrival order. Start the query with
+    :func:`tributary.streaming.ordered.keyed_state_store`.
     """
     inputs = model_inputs(events).where(F.col("bucket").isNotNull() & F.col("event_time").isNotNull())
-    return (inputs.select(F.floor(F.col("cell") / cells_per_key).alias("cell_group"), "cell", "ride_id",
-                          "is_start", "event_time", "distance", "bucket", "minutes")
-            .groupBy("cell_group")
-            .applyInPandasWithState(_predict, "ride_id bigint, minutes int", "models binary, buf binary",
-                                    "append", GroupStateTimeout.EventTimeTimeout))
+    staged = inputs.select("cell", "event_time", F.unix_micros("event_time").alias("at"), (~F.col("is_start")).alias("is_end"),
+                           "ride_id", F.col("bucket").cast("int").alias("bucket"), F.col("distance").cast("double").alias("distance"),
+                           F.col("minutes").cast("double").alias("minutes"))
+    rows = StructType([f for f in staged.schema if f.name not in ("cell", "event_time")])
+    return staged.groupBy("cell").transformWithState(_CellModel(rows, 3), "ride_id bigint, minutes int", "append", "eventTime")
 
 
-def run_travel_time_prediction(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
+def run_travel_time_prediction(spark: SparkSession, data_dir: str, run_dir: str, finish: bool = True) -> DataFrame:
+    """Replay the rides. With ``finish=False`` the last events wait for more input, and a later run in ``run_dir`` goes on."""
     r = BoundedReplay(spark, run_dir)
     rides = ride_events(spark, r.in_time_order(data_dir, "taxi_rides", event_time()), r)
-    return spark.read.parquet(r.run(travel_time_prediction_stream(rides)))
+    with keyed_state_store(spark):
+        return spark.read.schema("ride_id bigint, minutes int").parquet(r.run(travel_time_prediction_stream(rides), finish=finish))

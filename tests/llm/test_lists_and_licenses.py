@@ -1,6 +1,10 @@
 import datetime as dt
+import math
+import random
+from collections import Counter
 
-from tributary.llm.licenses import scan_licenses
+from tributary.llm.license_texts import TEMPLATES
+from tributary.llm.licenses import _NEGATIONS, _TERM, known_wordings, scan_licenses
 from tributary.llm.url_lists import filter_captures
 
 ENTRIES = "list_name string, pattern string, listed boolean, effective timestamp, url string"
@@ -45,7 +49,7 @@ def test_licences_are_found_and_inherited(spark):
              (13, "a/b/c/long.txt", "word " * 50_000 + "\n" + "This work is licensed under the GNU General Public "
                                                               "License, version 3.")]
     expected = {1: ("MIT", None), 2: ("MIT", "a"), 3: ("Apache-2.0", "a/b"), 4: ("Apache-2.0", None), 5: ("MIT", None),
-                6: (None, None), 7: ("Apache-2.0", None), 8: (None, None), 9: (None, None), 10: (None, None),
+                6: (None, None), 7: ("Apache-2.0", None), 8: (None, None), 9: (None, "d"), 10: (None, "d"),
                 11: (None, None), 12: ("Apache-2.0", None), 13: ("GPL-3.0", None)}
     frame = spark.createDataFrame([(*f, "clash") for f in [*files, files[1]]],
                                   "file_id long, path string, text string, license string")
@@ -147,3 +151,60 @@ def test_wrapped_headers_and_whole_texts(spark):
     frame = spark.createDataFrame([(i, *f) for i, f in enumerate(files)], "file_id long, path string, text string")
     found = {r.path: r.license for r in scan_licenses(frame).collect()}
     assert found == {path: license for path, (license, _) in stated.items()} | below
+
+
+def _licenses(spark, texts):
+    rows = [(i, path, text) for i, (path, text) in enumerate(texts.items())]
+    return {r.path: (r.license, r.licensed_by) for r in
+            scan_licenses(spark.createDataFrame(rows, "file_id long, path string, text string")).collect()}
+
+
+def test_nearest_licence_file_wins_even_if_unknown(spark):
+    found = _licenses(spark, {  # made-up texts
+        "LICENSE": MIT_TEXT, "x.py": "x", "vendor/acme/LICENSE": "All rights reserved by Acme. Ask before you copy this.",
+        "vendor/acme/deep/y.py": "y", "vendor/acme/z.py": "// SPDX-License-Identifier: (MIT OR Apache-2.0)",
+        "vendor/COPYING": "  ", "vendor/a.c": "/* SPDX-License-Identifier: GPL-2.0-or-later */",
+        "vendor/b.c": "This file is NOT released under the MIT License.", "vendor/c.c": "Not so fast. Released under the MIT License.",
+        "vendor/boost/LICENSE": dict((k, t) for k, t in TEMPLATES)["BSL-1.0"], "vendor/boost/x.hpp": "x",
+        "vendor/bsd/x.c": BSD_CONDITIONS + BSD_DISCLAIMER})
+    acme = (None, "vendor/acme")
+    assert found == {
+        "LICENSE": ("MIT", None), "x.py": ("MIT", ""), "vendor/acme/LICENSE": acme, "vendor/acme/deep/y.py": acme,
+        "vendor/acme/z.py": ("MIT OR Apache-2.0", None), "vendor/COPYING": ("MIT", ""), "vendor/a.c": ("GPL-2.0", None),
+        "vendor/b.c": ("MIT", ""), "vendor/c.c": ("MIT", None), "vendor/boost/LICENSE": ("BSL-1.0", None),
+        "vendor/boost/x.hpp": ("BSL-1.0", "vendor/boost"), "vendor/bsd/x.c": ("BSD-2-Clause", None)}
+
+
+def _plain_find(text, threshold):
+    """Every window of every wording compared word by word."""
+    known = [(license, _TERM.findall(t.lower())) for license, t in TEMPLATES]
+    holders = Counter(w for _, words in known for w in set(words))
+    top = math.log(len(known) + 1) + 0.1
+    idf = {w: math.log((len(known) + 1) / n) + 0.1 for w, n in holders.items()}
+    words, found = _TERM.findall(text.lower()), []
+    for license, wanted in known:
+        target = {w: n * idf[w] for w, n in Counter(wanted).items()}
+        length, n, best = math.hypot(*target.values()), min(len(wanted), len(words)), 0.0
+        for i in range(len(words) - n + 1 if words else 0):
+            if len(wanted) < 12 and set(words[max(0, i - 2):i + n]) & set(_NEGATIONS):
+                continue
+            counts = Counter(words[i:i + n])
+            norm = math.sqrt(sum((c * idf[w]) ** 2 if w in idf else c * top ** 2 for w, c in counts.items()))
+            best = max(best, sum(c * idf[w] * target.get(w, 0.0) for w, c in counts.items() if w in idf) / norm / length)
+        if round(best, 9) >= threshold:
+            found.append((len(wanted), -round(best, 9), license))
+    longest = max(found, default=(0,))[0]
+    return min(((d, name) for n, d, name in found if 2 * n >= longest), default=None)
+
+
+def test_equals_comparing_every_window():
+    rng = random.Random(12)
+    for _ in range(60):
+        words = []
+        for _ in range(rng.randrange(1, 4)):
+            words += rng.choices(["boat", "the", "license", "not", "software", "under", "harbour"], k=rng.randrange(12))
+            wording = _TERM.findall(rng.choice(TEMPLATES)[1])[:60]
+            words += [w for w in wording if rng.random() < 0.9]
+        text = " ".join(words)
+        found, want = known_wordings().find(text, 0.7), _plain_find(text, 0.7)
+        assert (found is None) == (want is None) and (found is None or abs(found[1] + want[0]) < 1e-8), text

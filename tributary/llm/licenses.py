@@ -2,8 +2,9 @@
 
 The wordings of known licences - short notices, the headers of source files and whole
 licence texts - are laid over every text, word by word across line ends and comment
-marks, and compared by the cosine of their TF-IDF vectors. A file that states no
-licence takes that of the nearest folder above it that holds a licence file.
+marks, and compared by the cosine of their TF-IDF vectors. An SPDX tag says the licence
+outright. A file that states no licence takes that of the nearest licence file in its
+folder or above; if nobody knows that one's wording, the licence is unknown.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from functools import cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,10 @@ from tributary.operators.skew import lookup
 from tributary.session import spread, stored
 
 _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying)(\.[a-z]+)?$"
-#: Every known wording has one of these words; other texts are read only if they are licence files.
-_SPEAKS_OF_LICENSE = r"(?i)licen[cs]e|permission|redistribution"
+#: A tag with one identifier, or several joined by operators.
+_SPDX = re.compile(r"SPDX-License-Identifier:\s*\(?([\w.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+-]+)*)", re.IGNORECASE)
+#: One of these in or just before a short notice denies it; wordings from this length on use them themselves.
+_NEGATIONS, _SHORT_NOTICE = ("not", "never", "neither", "nor", "no"), 12
 _TERM = re.compile(r"[a-z]+(?:-[a-z]+)*|[0-9]+(?:\.[0-9]+)*")
 
 
@@ -44,25 +48,16 @@ class Wordings:
             vector = np.bincount([self.ids[w] for w in words], minlength=len(self.idf)) * self.idf
             self.known.append((license, len(words), vector / np.linalg.norm(vector) * self.idf))
 
-    def _best_cosine(self, at: np.ndarray, products: np.ndarray, bounds: np.ndarray, n: int, threshold: float) -> float:
-        """The greatest cosine of all windows of ``n`` words whose bound reaches the ``threshold``."""
-        hopeful = np.flatnonzero(bounds >= threshold)
-        if not len(hopeful):
-            return 0.0
-        first, last = int(hopeful[0]), int(hopeful[-1])
-        words, squares, other = at[first:last + n].tolist(), (self.idf ** 2).tolist(), len(self.ids)
-        count = [0] * len(squares)
-        norm, best = 0.0, 0.0
-        for i, word in enumerate(words):
-            norm += squares[word] * (1 if word == other else 2 * count[word] + 1)
-            count[word] += 1
-            if i >= n:
-                gone = words[i - n]
-                count[gone] -= 1
-                norm -= squares[gone] * (1 if gone == other else 2 * count[gone] + 1)
-            if i >= n - 1:
-                best = max(best, products[first + i - n + 1] / norm ** 0.5)
-        return float(best)
+    def _cosines(self, at: np.ndarray, products: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
+        """Exact cosines of the windows of ``n`` words at ``starts``."""
+        out = []
+        for some in np.array_split(starts, len(starts) * n // 1_000_000 + 1):
+            words = np.sort(np.lib.stride_tricks.sliding_window_view(at, n)[some], axis=1)
+            place = np.arange(n)
+            first = np.maximum.accumulate(np.where(np.diff(words, axis=1, prepend=-1) != 0, place, 0), axis=1)
+            times = np.where(words == len(self.ids), 0, place - first)  # earlier occurrences of the word in the window
+            out.append(products[some] / np.sqrt((self.idf[words] ** 2 * (2 * times + 1)).sum(1)))
+        return np.concatenate(out)
 
     def find(self, text: str, threshold: float) -> tuple[str, float] | None:
         """The licence that ``text`` states and its cosine, if any reaches the ``threshold``.
@@ -70,20 +65,28 @@ class Wordings:
         Wordings less than half as long as the longest one found only repeat or mention a
         licence, and do not count. Of equally near licences the first by name is taken.
         """
+        if tag := _SPDX.search(text):
+            return re.sub(r"(-only|-or-later|\+)(?=\s|$)", "", tag[1]), 1.0
         other = len(self.ids)
-        at = np.array([self.ids.get(term, other) for term in _TERM.findall(text.lower())], np.int64)
+        terms = _TERM.findall(text.lower())
+        at = np.fromiter(map(self.ids.get, terms, repeat(other)), np.int64, len(terms))
         if not len(at):
             return None
         squares = np.concatenate([[0.0], np.cumsum(self.idf[at] ** 2)])
+        denied = np.array([i for i, term in enumerate(terms) if term in _NEGATIONS], np.int64)
         found = []
         for license, length, weights in self.known:
             n = min(length, len(at))
             sums = np.concatenate([[0.0], np.cumsum(weights[at])])
             products = sums[n:] - sums[:-n]
             bounds = products / np.sqrt(squares[n:] - squares[:-n])  # as if no word came twice
-            score = round(self._best_cosine(at, products, bounds, n, threshold - 1e-9), 9)
-            if score >= threshold:
-                found.append((length, -score, license))
+            hopeful = np.flatnonzero(bounds >= threshold - 1e-9)
+            if length < _SHORT_NOTICE:
+                hopeful = hopeful[np.searchsorted(denied, hopeful - 2) == np.searchsorted(denied, hopeful + n)]
+            if len(hopeful):
+                score = round(float(self._cosines(at, products, hopeful, n).max()), 9)
+                if score >= threshold:
+                    found.append((length, -score, license))
         if not found:
             return None
         longest = max(found)[0]
@@ -103,8 +106,11 @@ def scan_licenses(files: DataFrame, threshold: float = 0.7) -> DataFrame:
     ``file_id``, ``path``, ``own_license`` and ``own_score`` (stated in the file itself),
     ``license`` (its own, else that of the nearest licence file in its folder or one
     above) and ``licensed_by`` (the folder of that file, empty for the top; null when
-    the licence is its own or unknown). Whole texts are searched; a wording counts from a
-    cosine of ``threshold``. Files without a path inherit nothing. One row per input row.
+    the licence is its own or there is no such file). A licence file with a wording that is
+    not known leaves the files below it without a licence. Whole texts are searched; a
+    wording counts from a cosine of ``threshold``. A null or empty text states nothing, and as
+    a licence file it does not count. Files without a path inherit nothing. One row
+    per input row.
     """
     @F.arrow_udf("struct<license: string, score: double>")
     def stated(texts: pa.Array) -> pa.Array:
@@ -113,14 +119,14 @@ def scan_licenses(files: DataFrame, threshold: float = 0.7) -> DataFrame:
                         pa.struct([("license", pa.string()), ("score", pa.float64())]))
 
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
-    telling = F.col("text").rlike(_SPEAKS_OF_LICENSE) | F.col("path").rlike(_LICENSE_FILE)
-    searched = spread(files).select("file_id", "path", folder.alias("folder"),
-                                    stated(F.when(telling, F.col("text"))).alias("own"))
-    known = stored(searched.select("file_id", "path", "folder", F.col("own.license").alias("own_license"),
+    is_grant = F.coalesce(F.col("path").rlike(_LICENSE_FILE) & F.col("text").rlike(r"\S"), F.lit(False))
+    searched = spread(files).select("file_id", "path", folder.alias("folder"), is_grant.alias("grants"),
+                                    stated("text").alias("own"))
+    known = stored(searched.select("file_id", "path", "folder", "grants", F.col("own.license").alias("own_license"),
                                    F.col("own.score").alias("own_score")), "licensed-files")
 
-    granted = known.where(F.col("path").rlike(_LICENSE_FILE) & F.col("own_license").isNotNull()).groupBy("folder").agg(
-        F.min(F.struct((-F.col("own_score")).alias("distance"), F.col("own_license").alias("license"))).alias("best"))
+    granted = known.where("grants").groupBy("folder").agg(F.min(F.struct(
+        F.coalesce(-F.col("own_score"), F.lit(1.0)).alias("distance"), F.col("own_license").alias("license"))).alias("best"))
     folders = known.where("folder IS NOT NULL").groupBy("folder").agg(F.count(F.lit(1)).alias("n"))
     parts = F.split("folder", "/")
     above = folders.select("folder", F.explode(F.concat(F.array(F.lit("")), F.transform(

@@ -142,9 +142,9 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, lines: int = 96, share: float = 0.7,
-                       miss: float = 0.05, width: float = 0.3,
-                       block_rows: int = 16_384, query_rows: int = 4_096) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, lines: int = 512, share: float = 0.7,
+                       miss: float = 0.25, width: float = 0.3,
+                       block_rows: int = 16_384, query_rows: int = 16_384) -> DataFrame:
     """The ``k`` nearest vectors found for every query: ``query_id, rank, vec_id, score``.
 
     ``vectors`` has ``vec_id`` and ``embedding``; the SQL condition ``is_query`` chooses
@@ -153,6 +153,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, lines: in
     A vector is verified once it collides on ``share`` of the ``lines``. Windows start at
     ``width`` and widen until a vector as near as the ``k``-th best found so far would be
     left unverified with a chance of at most ``miss``; nearer ones are missed less often.
+    More lines tell near vectors from far ones more sharply, so fewer are verified.
 
     Vectors that are null, all zero, or hold a null or non-finite component take no
     part, and vectors of different dimension never meet. Repeated rows are separate

@@ -1,3 +1,5 @@
+"""Threads and similar mails of an archive, and suggestions in a follow graph."""
+
 import datetime as dt
 import random
 
@@ -56,6 +58,10 @@ def test_threads_of_replies_in_a_circle(spark):
         ("b", 3, 2, 2, at[0], at[2]), ("e", 1, 1, 0, at[3], at[3])]
 
 
+def test_similar_mails(spark, duck, data_dir):
+    assert_same(mail.similar_mails(spark, data_dir), duck, mail.SIMILAR_MAILS_SQL)
+
+
 def test_suggestions(spark, duck, data_dir):
     assert_same(graph.follow_suggestions(spark, data_dir), duck, graph.FOLLOW_SUGGESTIONS_SQL)
 

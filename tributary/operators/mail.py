@@ -143,3 +143,28 @@ def tf_idf(mails: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFram
     return (tf.join(df, "word").crossJoin(F.broadcast(n))
             .select("message_id", "word",
                     (F.col("tf") * (F.col("_n") / F.col("df"))).cast("double").alias("score")))
+
+
+def similar_mails(mails: DataFrame, threshold: float = 0.3, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+    """Pairs of mails whose TF-IDF vectors have a cosine of at least ``threshold``.
+
+    Returns ``message_id`` (the smaller), ``other_id`` and ``similarity``. The words of every
+    mail are ordered from rare to common. The words at the end whose weights together have
+    a length below the threshold cannot make a pair similar alone, so a similar pair shares a
+    word before them. Only these words are joined, which leaves the common ones out; each
+    pair found is then compared in full.
+    """
+    scores = tf_idf(mails, stop_words)
+    lengths = scores.groupBy("message_id").agg(F.sqrt(F.sum(F.col("score") * F.col("score"))).alias("length"))
+    holders = scores.groupBy("word").agg(F.count(F.lit(1)).alias("holders"))
+    weights = stored(scores.join(lengths, "message_id").join(holders, "word").select(
+        "message_id", "word", "holders", (F.col("score") / F.col("length")).alias("weight")), "mail-weights")
+    onwards = Window.partitionBy("message_id").orderBy("holders", "word").rowsBetween(0, Window.unboundedFollowing)
+    telling = weights.withColumn("rest", F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(onwards))).where(
+        F.col("rest") >= threshold - 1e-9).select("message_id", "word")
+    pairs = stored(telling.join(telling.withColumnRenamed("message_id", "other_id"), "word")
+                   .where("message_id < other_id").select("message_id", "other_id").distinct(), "mail-pairs")
+    others = weights.select(F.col("message_id").alias("other_id"), "word", F.col("weight").alias("other_weight"))
+    return (pairs.join(weights.select("message_id", "word", "weight"), "message_id").join(others, ["other_id", "word"])
+            .groupBy("message_id", "other_id").agg(F.sum(F.col("weight") * F.col("other_weight")).alias("similarity"))
+            .where(F.col("similarity") >= threshold))

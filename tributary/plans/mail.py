@@ -52,6 +52,11 @@ def mail_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.mail_threads(read_table(spark, data_dir, "mails"))
 
 
+def similar_mails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of mails about the same thing."""
+    return ops.similar_mails(distinct_mails(spark, data_dir))
+
+
 def replies_by_message(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.replies_by_message(distinct_mails(spark, data_dir))
 
@@ -193,3 +198,11 @@ t AS (
 SELECT thread_id, count(*) AS mails, count(DISTINCT email) AS senders, max(depth) AS depth, min(ts) AS first_ts, max(ts) AS last_ts
 FROM t JOIN m USING (message_id) GROUP BY thread_id
 """
+
+SIMILAR_MAILS_SQL = f"""
+WITH s AS MATERIALIZED ({MAIL_TF_IDF_SQL}),
+     l AS (SELECT message_id, sqrt(sum(score * score)) AS length FROM s GROUP BY message_id),
+     w AS MATERIALIZED (SELECT message_id, word, score / length AS weight FROM s JOIN l USING (message_id))
+SELECT a.message_id, b.message_id AS other_id, sum(a.weight * b.weight) AS similarity
+FROM w a JOIN w b ON a.word = b.word AND a.message_id < b.message_id GROUP BY 1, 2 HAVING similarity >= 0.3
+"""

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.functions.markup import markup_to_text
+from tributary.operators import users as ops
 from tributary.operators.users import top_users
-from tributary.session import read_table, run_folder, spread
+from tributary.session import read_table, run_folder, spread, use_utc
 from tributary.sources.text import write_text_lines
 from tributary.sources.user_dump import USER_COLUMNS, ingest_xml_rows, write_xml_rows
 
@@ -33,6 +37,19 @@ def top_users_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_users(_users(spark, data_dir), 10, distinct_scores=False)
 
 
+def user_profiles(spark: SparkSession, data_dir: str,
+                  clean_about: Callable[[str], str] = markup_to_text) -> DataFrame:
+    """A typed, readable profile of every user; ``clean_about`` replaces the cleaning of ``about``."""
+    use_utc(spark)
+    return ops.user_profiles(_users(spark, data_dir), clean_about)
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of each month's sign-ups still seen so many months later."""
+    use_utc(spark)
+    return ops.user_retention(_users(spark, data_dir))
+
+
 # Attribute pairs of a record line, the last value winning for a repeated name.
 INGEST_USER_DUMP_SQL = r"""
 WITH l AS (
@@ -63,3 +80,34 @@ TOP_USERS_RANKED_SQL = f"""
 SELECT id, max(reputation) AS reputation, arg_max(raw, (reputation, raw)) AS raw
 FROM ({INGEST_USER_DUMP_SQL}) GROUP BY id ORDER BY reputation DESC, id DESC LIMIT 10
 """
+
+_ONE_PER_ID_SQL = f"(SELECT id, arg_min(reputation, raw) AS reputation, arg_min(attrs, raw) AS attrs FROM ({INGEST_USER_DUMP_SQL}) GROUP BY id)"
+
+
+def _decoded_sql(text: str) -> str:
+    """Cut the text into references and other pieces, decode each reference, and join the pieces."""
+    return f"""array_to_string(list_transform(
+      regexp_extract_all({text}, '&(?:amp|lt|gt|quot|apos|#[0-9]{{1,7}}|#x[0-9A-Fa-f]{{1,6}});|[^&]+|&'),
+      lambda t: CASE t WHEN '&amp;' THEN '&' WHEN '&lt;' THEN '<' WHEN '&gt;' THEN '>' WHEN '&quot;' THEN '"' WHEN '&apos;' THEN chr(39)
+                ELSE CASE WHEN regexp_full_match(t, '&#x[0-9A-Fa-f]+;') THEN chr(('0x' || t[4:-2])::INT)
+                          WHEN regexp_full_match(t, '&#[0-9]+;') THEN chr(t[3:-2]::INT) ELSE t END END), '')"""
+
+
+_CLEANED_SQL = _decoded_sql(f"regexp_replace({_decoded_sql("attrs['AboutMe']")}, '<[^>]*>', ' ', 'g')")
+
+USER_PROFILES_SQL = f"""
+SELECT id, reputation, TRY_CAST(attrs['CreationDate'] AS TIMESTAMP) AS created, {_decoded_sql("attrs['DisplayName']")} AS name,
+       {_decoded_sql("attrs['Location']")} AS location,
+       trim(regexp_replace({_CLEANED_SQL}, '[ \\t\\n\\r]+', ' ', 'g'), ' ') AS about
+FROM {_ONE_PER_ID_SQL}
+"""
+
+USER_RETENTION_SQL = f"""
+WITH u AS (SELECT date_trunc('month', TRY_CAST(attrs['CreationDate'] AS TIMESTAMP))::DATE AS cohort,
+                  date_trunc('month', TRY_CAST(attrs['LastAccessDate'] AS TIMESTAMP))::DATE AS seen FROM {_ONE_PER_ID_SQL}),
+     s AS (SELECT cohort, date_diff('month', cohort, seen) AS stay FROM u WHERE seen >= cohort),
+     m AS (SELECT cohort, count(*) AS users, unnest(range(max(stay) + 1)) AS months_later FROM s GROUP BY cohort)
+SELECT cohort, months_later::INT AS months_later, users,
+       (SELECT count(*) FROM s WHERE s.cohort = m.cohort AND stay >= months_later) AS active
+FROM m
+"""

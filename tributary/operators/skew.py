@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,3 +26,23 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str) -> DataFram
     cold = table.where(~heavy)
     return rows.join(hot, key).unionByName(
         rows.join(F.broadcast(table.where(heavy).select(key)), key, "left_anti").join(cold, key))
+
+
+def join_all_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_task: int = 5_000_000) -> DataFrame:
+    """Inner join in which a key with many rows on both sides is dealt to several tasks.
+
+    A key with n rows on the left and m on the right gives n * m pairs, however small the rows
+    are. Where that is more than ``pairs_per_task``, the left rows of the key are dealt into
+    slots by a hash and its right rows go to every slot. Both inputs are read twice and should be stored
+    or cheap; they may share no column but ``keys``.
+    """
+    keys = list(keys)
+    sizes = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).join(
+        right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m")), keys)
+    slots = F.least("_n", F.ceil(F.col("_n") * F.col("_m") / pairs_per_task))
+    busy = sizes.select(*keys, slots.alias("_slots")).where("_slots > 1")
+    count = F.coalesce("_slots", F.lit(1).cast("bigint"))
+    dealt = left.join(busy, keys, "left").withColumn("_slot", F.pmod(F.xxhash64(*left.columns), count)).drop("_slots")
+    copied = right.join(busy, keys, "left").withColumn(
+        "_slot", F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1))).drop("_slots")
+    return dealt.join(copied, [*keys, "_slot"]).drop("_slot")

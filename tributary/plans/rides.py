@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.operators import fleet_demand
 from tributary.operators import relational as rel
 from tributary.operators import rides as ops
 from tributary.session import read_table, run_folder, use_utc
@@ -107,6 +108,16 @@ def ride_timeout_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.timeout_matches(events(spark, data_dir))
 
 
+def rides_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most rides under way at once in every hour, since when, and the average."""
+    return fleet_demand.rides_under_way(completed_trips(spark, data_dir))
+
+
+def shared_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of rides that could have shared one taxi."""
+    return fleet_demand.shared_rides(events(spark, data_dir))
+
+
 # --- the same results in plain SQL ------------------------------------------------
 
 EVENTS_SQL = "SELECT DISTINCT * FROM taxi_rides"
@@ -225,3 +236,23 @@ WHERE s.is_start AND NOT EXISTS (
   SELECT 1 FROM e x WHERE NOT x.is_start AND x.ride_id = s.ride_id
     AND x.end_time >= s.start_time AND x.end_time < s.start_time + INTERVAL 2 HOUR)
 """
+
+RIDES_UNDER_WAY_SQL = f"""
+WITH r AS (SELECT start_time AS s, end_time AS e FROM ({EVENTS_SQL}) WHERE NOT is_start AND end_time > start_time
+             AND ride_id IN (SELECT ride_id FROM taxi_rides WHERE is_start)),
+     h AS (SELECT s, e, unnest(generate_series(date_trunc('hour', s), e - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour FROM r),
+     a AS (SELECT hour, sum(epoch(least(e, hour + INTERVAL 1 HOUR)) - epoch(greatest(s, hour))) / 3600 AS average FROM h GROUP BY hour),
+     m AS (SELECT DISTINCT hour, greatest(s, hour) AS t FROM h),
+     n AS (SELECT m.hour, m.t, count(*) AS n FROM m JOIN h ON h.hour = m.hour AND h.s <= m.t AND h.e > m.t GROUP BY ALL)
+SELECT hour, max(n) AS peak, arg_min(t, (-n, t)) AS peak_time, any_value(average) AS average FROM n JOIN a USING (hour) GROUP BY hour
+"""
+
+SHARED_RIDES_SQL = f"""
+WITH r AS (SELECT ride_id, start_time AS t, passengers::INT AS p,
+                  floor((74.05::DOUBLE - abs(start_lon::DOUBLE)) / 0.0014::DOUBLE) AS sx, floor((41.0::DOUBLE - start_lat::DOUBLE) / 0.00125::DOUBLE) AS sy,
+                  floor((74.05::DOUBLE - abs(end_lon::DOUBLE)) / 0.0014::DOUBLE) AS ex, floor((41.0::DOUBLE - end_lat::DOUBLE) / 0.00125::DOUBLE) AS ey
+           FROM ({RIDE_CLEANSING_SQL}) WHERE NOT is_start)
+SELECT a.ride_id, b.ride_id AS other_id, a.p + b.p AS passengers
+FROM r a JOIN r b ON a.ride_id < b.ride_id AND b.t BETWEEN a.t - INTERVAL 5 MINUTE AND a.t + INTERVAL 5 MINUTE
+WHERE abs(a.sx - b.sx) <= 1 AND abs(a.sy - b.sy) <= 1 AND abs(a.ex - b.ex) <= 1 AND abs(a.ey - b.ey) <= 1
+"""

@@ -7,15 +7,20 @@ rank movement) back to the driver, and cut the growing lineage with
 executor recomputes at most a few rounds.
 
 Hot vertices (one person followed by a large share of all edges) appear as
-keys of the aggregations, where map-side partial aggregation splits them, and
-as join keys, where adaptive execution splits skewed partitions.
+keys of the aggregations, where map-side partial aggregation splits them. Joins
+on a vertex leave the edges of the heaviest ones where they are and broadcast the
+few values those need (:func:`place_edges`, :func:`tributary.operators.skew.lookup`).
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tributary.operators.skew import HEAVY_PART, lookup
 from tributary.session import shared_dir, stored
 
 
@@ -92,25 +97,68 @@ def neighbor_lists(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 def transition_weights(edges: DataFrame, weight: str | None = "weight") -> DataFrame:
     """Each edge's weight over the total weight leaving its source (``1/outdeg`` unweighted).
 
-    Totals are aggregated per source and joined back rather than computed in a
-    window, so a source with very many edges is not sorted inside one task.
+    Totals are aggregated per source and looked up rather than computed in a window,
+    so the edges of a busy source never meet in one task.
     """
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
     e = edges.select("src", "dst", w.alias("_w"))
-    totals = e.groupBy("src").agg(F.sum("_w").alias("_t"))
-    return e.join(totals, "src").select("src", "dst", (F.col("_w") / F.col("_t")).alias("p"))
+    totals = e.groupBy("src").agg(F.sum("_w").alias("_t"), F.count(F.lit(1)).alias("_n"))
+    return lookup(e, totals, "src", "_n").select("src", "dst", (F.col("_w") / F.col("_t")).alias("p"))
+
+
+@dataclass(frozen=True)
+class PlacedEdges:
+    """Edges laid out for repeated message rounds; see :func:`place_edges`."""
 
+    usual: DataFrame
+    hub_edges: DataFrame | None = None
+    hubs: DataFrame | None = None
 
-def aggregate_messages(edges: DataFrame, values: DataFrame, message: Column,
-                       combine=F.sum, name: str = "msg") -> DataFrame:
-    """One superstep: join source values onto edges, send ``message``, combine per receiver.
+    def unpersist(self) -> None:
+        for part in (self.usual, self.hub_edges, self.hubs):
+            if part is not None:
+                part.unpersist()
 
-    ``values`` has ``(id, value)``; ``message`` may refer to edge columns and
-    ``value`` (the source's value). Returns ``(id, <name>)`` for receivers only.
+
+def place_edges(edges: DataFrame, hub_size: int = 100_000) -> PlacedEdges:
+    """Keep ``edges`` (``src``, ``dst``, ...) where message rounds need them, hubs spread over all tasks.
+
+    Edges are partitioned by source, so that values partitioned by id meet them without a
+    shuffle. A hub is a source with more than ``hub_size`` edges and more than one in a
+    thousand of all edges; there are never more than 1,000. Its edges are dealt out by both
+    ends instead, and each round broadcasts the hubs' values, at most 1,000 rows.
+    """
+    width = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    hubs = sizes.where((F.col("n") > hub_size) & (F.col("n") * HEAVY_PART > total)).select("src")
+    hubs = edges.sparkSession.createDataFrame(hubs.collect(), hubs.schema)
+    sizes.unpersist()
+    if hubs.isEmpty():
+        return PlacedEdges(edges.repartition(width, "src").persist(StorageLevel.MEMORY_AND_DISK))
+    usual = edges.join(F.broadcast(hubs), "src", "left_anti").repartition(width, "src")
+    spread_out = edges.join(F.broadcast(hubs), "src", "left_semi").repartition(width, "src", "dst")
+    return PlacedEdges(usual.persist(StorageLevel.MEMORY_AND_DISK), spread_out.persist(StorageLevel.MEMORY_AND_DISK), hubs)
+
+
+def _sent(edges: PlacedEdges, values: DataFrame) -> DataFrame:
+    """Every edge with its source's row of ``values``."""
+    sources = values.withColumnRenamed("id", "src")
+    sent = edges.usual.join(sources, "src")
+    if edges.hubs is None:
+        return sent
+    known = sources.join(F.broadcast(edges.hubs), "src", "left_semi")
+    return sent.unionByName(edges.hub_edges.join(F.broadcast(known), "src"))
+
+
+def aggregate_messages(edges: PlacedEdges, values: DataFrame, **combined: Column) -> DataFrame:
+    """One message round: every edge sees its source's row of ``values``, and receivers combine.
+
+    ``values`` has one row per ``id``. Each keyword names a column of the result and gives
+    an aggregate over the columns of edges and values, such as ``s=F.sum(F.col("rank") * F.col("w"))``.
+    Returns ``id`` and these columns for vertices that some source with a value points to.
     """
-    sent = edges.join(values.withColumnRenamed("id", "src"), "src").select(
-        F.col("dst").alias("id"), message.alias("_m"))
-    return sent.groupBy("id").agg(combine("_m").alias(name))
+    return _sent(edges, values).groupBy(F.col("dst").alias("id")).agg(*[value.alias(name) for name, value in combined.items()])
 
 
 def follower_age_stats(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -176,30 +224,31 @@ def follow_suggestions(vertices: DataFrame, edges: DataFrame, top: int = 10, pai
         "id", "suggested", "common", "place")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100,
-                         checkpoint_every: int = 2) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Weakly connected components labelled by their smallest vertex id.
 
     Alternates large-star and small-star rounds (Kiveris et al., "Connected
     Components in MapReduce and Beyond", SoCC 2014) until the edge set stops
     changing; the number of rounds grows with the logarithm of the component
     size rather than with its diameter, so long chains converge quickly. Each
-    round is a few shuffles on the edge table; no component is gathered in one
-    task. Raises if ``max_rounds`` is reached without convergence.
+    round is a few shuffles on the edge table; no component, and no vertex that
+    much of the graph is linked to, is gathered in one task. Edge sets are compared by
+    their size and two sums of 64-bit hashes. Raises if ``max_rounds`` is reached
+    without convergence.
     """
     e = (edges.where(F.col("src") != F.col("dst"))
          .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
          .distinct())
     e = _checkpoint(e)
-    for rnd in range(max_rounds):
-        e_large = _large_star(e)
-        e_next = _small_star(e_large)
-        e_next = _checkpoint(e_next) if rnd % checkpoint_every == 0 else e_next.persist()
-        # Exact convergence test: the edge sets are equal when neither has a row the other lacks.
-        diff = e_next.subtract(e).limit(1).count() + e.subtract(e_next).limit(1).count()
-        e = e_next
-        if diff == 0:
+    before = _edge_digest(e)
+    for _ in range(max_rounds):
+        large = _large_star(e).persist(StorageLevel.MEMORY_AND_DISK)
+        e = _checkpoint(_small_star(large))
+        large.unpersist()
+        after = _edge_digest(e)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     label = (e.select(F.col("b").alias("id"), F.col("a").alias("component"))
@@ -208,6 +257,45 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             .withColumn("component", F.least(F.coalesce("component", "id"), F.col("id"))))
 
 
+def communities(vertices: DataFrame, edges: DataFrame, rounds: int = 20, hub_size: int = 100_000,
+                checkpoint_every: int = 4) -> DataFrame:
+    """Circles of vertices that are mostly linked among themselves, by label propagation.
+
+    Every vertex starts with its id as label. In each round all take, at once, the label most
+    frequent among themselves and their neighbours, ties to the smallest. Returns per vertex
+    ``id``, ``community`` (its last label), ``members`` of that community and how many of its
+    neighbours are ``inside``. Direction, repeated edges and self-links do not matter.
+    Labels are counted per receiver before they are compared, so no neighbourhood is gathered.
+    """
+    links = (edges.where(F.col("src") != F.col("dst"))
+             .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
+    ids = vertices.select("id").distinct()
+    both = stored(_both_ways(links).toDF("src", "dst").unionByName(ids.select(F.col("id").alias("src"), F.col("id").alias("dst"))),
+                  "community-links")
+    placed = place_edges(both, hub_size)
+    labels = ids.select("id", F.col("id").alias("label"))
+    for rnd in range(rounds):
+        votes = _sent(placed, labels).groupBy(F.col("dst").alias("id"), "label").agg(F.count(F.lit(1)).alias("n"))
+        labels = votes.groupBy("id").agg(F.max_by("label", F.struct("n", (-F.col("label")).alias("small"))).alias("label"))
+        if (rnd + 1) % checkpoint_every == 0:
+            labels = _checkpoint(labels)
+    labels = stored(labels, "community-labels")
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("members"))
+    # What a vertex hears of its own label, itself excepted, are its neighbours inside.
+    heard = _sent(placed, labels).groupBy(F.col("dst").alias("id"), "label").agg(F.count(F.lit(1)).alias("n"))
+    inside = heard.join(labels, ["id", "label"]).select("id", "label", (F.col("n") - 1).alias("inside"))
+    found = stored(lookup(inside, sizes, "label", "members").select("id", F.col("label").alias("community"), "members", "inside"),
+                   "communities")
+    placed.unpersist()
+    return found
+
+
+def _edge_digest(e: DataFrame) -> tuple:
+    def total(seed):
+        return F.sum(F.xxhash64(F.lit(seed), "a", "b").cast("decimal(20,0)"))
+    return tuple(e.agg(F.count(F.lit(1)), total(1), total(2)).first())
+
+
 def _both_ways(e: DataFrame) -> DataFrame:
     return e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         e.select(F.col("b").alias("u"), F.col("a").alias("v")))
@@ -216,8 +304,8 @@ def _both_ways(e: DataFrame) -> DataFrame:
 def _large_star(e: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the smallest vertex of u's neighbourhood."""
     d = _both_ways(e)
-    m = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = (d.where(F.col("v") > F.col("u")).join(m, "u")
+    m = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count(F.lit(1)).alias("n"))
+    out = (lookup(d.where(F.col("v") > F.col("u")), m, "u", "n")
            .select(F.least("v", "m").alias("a"), F.greatest("v", "m").alias("b")))
     return out.where(F.col("a") != F.col("b")).distinct()
 
@@ -225,8 +313,8 @@ def _large_star(e: DataFrame) -> DataFrame:
 def _small_star(e: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
     d = e.select(F.col("b").alias("u"), F.col("a").alias("v"))  # v < u
-    m = d.groupBy("u").agg(F.min("v").alias("m"))
-    nb = d.join(m, "u").select(F.col("v").alias("x"), "m")
+    m = d.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+    nb = lookup(d, m, "u", "n").select(F.col("v").alias("x"), "m")
     me = m.select(F.col("u").alias("x"), "m")
     out = nb.unionByName(me).select(F.least("x", "m").alias("a"), F.greatest("x", "m").alias("b"))
     return out.where(F.col("a") != F.col("b")).distinct()

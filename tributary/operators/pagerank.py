@@ -9,8 +9,9 @@
 * :func:`pagerank_weighted` - transition probabilities from edge weights, start at
   ``1/N``, ``r = damping * sum(p * r(u)) + (1 - damping) / N``.
 
-The per-edge factor (``1/outdeg`` or ``p``) is computed once and the edge table
-persisted; each round ships only ``(id, rank)`` through the join and combines
+The per-edge factor (``1/outdeg`` or ``p``) is computed once and the edges are placed
+for message rounds (:func:`tributary.operators.graph.place_edges`), those of heavy sources
+spread over all tasks; each round ships only ``(id, rank)`` and combines
 messages per receiver with map-side partial sums. Lineage is cut with
 ``checkpoint()`` into the shared checkpoint folder every few rounds.
 """
@@ -21,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.operators.graph import endpoint_ids, transition_weights
+from tributary.operators.graph import PlacedEdges, aggregate_messages, endpoint_ids, place_edges, transition_weights
 from tributary.session import shared_dir
 
 
@@ -37,26 +38,16 @@ def _partitions(df: DataFrame) -> int:
 
 
 def _weighted_edges(edges: DataFrame, weight: str | None) -> DataFrame:
-    """Edges with their transition factor, hash-partitioned by source and kept for the loop.
-
-    Ranks are kept hash-partitioned by vertex id with the same partition count,
-    so the per-round join of ranks onto edges needs no shuffle; the only
-    exchange of a round is the one that combines messages per receiver.
-    """
-    return (transition_weights(edges, weight)
-            .select("src", "dst", F.col("p").alias("w"))
-            .repartition(_partitions(edges), "src")
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    """Edges with their transition factor ``w``."""
+    return transition_weights(edges, weight).select("src", "dst", F.col("p").alias("w"))
 
 
 def _by_id(df: DataFrame) -> DataFrame:
     return df.repartition(_partitions(df), "id")
 
 
-def _received(e: DataFrame, ranks: DataFrame) -> DataFrame:
-    return (e.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
+def _received(e: PlacedEdges, ranks: DataFrame) -> DataFrame:
+    return aggregate_messages(e, ranks.select("id", "rank"), s=F.sum(F.col("rank") * F.col("w")))
 
 
 def _with_self_edges(e: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -68,21 +59,18 @@ def _with_self_edges(e: DataFrame, vertices: DataFrame) -> DataFrame:
     """
     own = vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("w"),
                           F.lit(True).alias("own"))
-    return (e.select("src", "dst", "w", F.lit(False).alias("own")).unionByName(own)
-            .repartition(_partitions(e), "src").persist(StorageLevel.MEMORY_AND_DISK))
+    return e.select("src", "dst", "w", F.lit(False).alias("own")).unionByName(own)
 
 
-def _round(ext: DataFrame, ranks: DataFrame, reset: float) -> DataFrame:
-    m = ext.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-    agg = m.groupBy(F.col("dst").alias("id")).agg(
-        F.sum(F.when(~F.col("own"), F.col("rank") * F.col("w"))).alias("s"),
-        F.max(F.when(F.col("own"), F.col("rank"))).alias("old"))
+def _round(ext: PlacedEdges, ranks: DataFrame, reset: float) -> DataFrame:
+    agg = aggregate_messages(ext, ranks, s=F.sum(F.when(~F.col("own"), F.col("rank") * F.col("w"))),
+                             old=F.max(F.when(F.col("own"), F.col("rank"))))
     new = F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))
     return agg.select("id", new.alias("rank"), F.abs(new - F.col("old")).alias("delta"))
 
 
 def pagerank_converged(edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
-                       max_iter: int = 500, check_every: int = 3) -> DataFrame:
+                       max_iter: int = 500, check_every: int = 3, hub_size: int = 100_000) -> DataFrame:
     """Ranks to a fixpoint within ``tol``, scaled to sum to the number of vertices.
 
     Every endpoint is a vertex; weights are ignored. Rounds run in blocks of
@@ -94,7 +82,7 @@ def pagerank_converged(edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
     """
     e = _weighted_edges(edges, None)
     vertices = endpoint_ids(edges)
-    ext = _with_self_edges(e, vertices)
+    ext = place_edges(_with_self_edges(e, vertices), hub_size)
     ranks = _by_id(vertices.select("id", F.lit(1.0).alias("rank")))
     done = 0
     while done < max_iter:
@@ -116,14 +104,14 @@ def pagerank_converged(edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
 
 
 def pagerank_pregel(edges: DataFrame, iterations: int = 20, reset: float = 0.15,
-                    checkpoint_every: int = 4) -> DataFrame:
+                    checkpoint_every: int = 4, hub_size: int = 100_000) -> DataFrame:
     """Vertex-program PageRank: start at ``reset``; only vertices that just received send.
 
     A vertex that receives messages takes ``reset + (1 - reset) * sum`` and stays
     active; the others keep their rank and fall silent. Stops early once no
     vertex is active, which leaves every rank unchanged.
     """
-    e = _weighted_edges(edges, None)
+    e = place_edges(_weighted_edges(edges, None), hub_size)
     state = endpoint_ids(edges).select("id", F.lit(reset).alias("rank"), F.lit(True).alias("active"))
     state = _by_id(state).persist()
     for rnd in range(iterations):
@@ -140,9 +128,9 @@ def pagerank_pregel(edges: DataFrame, iterations: int = 20, reset: float = 0.15,
 
 
 def pagerank_iterative(edges: DataFrame, iterations: int = 21, reset: float = 0.15,
-                       checkpoint_every: int = 4) -> DataFrame:
+                       checkpoint_every: int = 4, hub_size: int = 100_000) -> DataFrame:
     """Join-and-reduce PageRank from 1.0: each round only receivers stay ranked."""
-    e = _weighted_edges(edges, None)
+    e = place_edges(_weighted_edges(edges, None), hub_size)
     ranks = endpoint_ids(edges).select("id", F.lit(1.0).alias("rank"))
     for rnd in range(iterations):
         ranks = _received(e, ranks).select(
@@ -152,13 +140,13 @@ def pagerank_iterative(edges: DataFrame, iterations: int = 21, reset: float = 0.
 
 
 def pagerank_weighted(edges: DataFrame, iterations: int = 20, damping: float = 0.85,
-                      weight: str = "weight", checkpoint_every: int = 4) -> DataFrame:
+                      weight: str = "weight", checkpoint_every: int = 4, hub_size: int = 100_000) -> DataFrame:
     """PageRank over weight-proportional transition probabilities, any id type.
 
     Start at ``1/N``; every round ``r(v) = damping * sum(p(u, v) * r(u)) + (1 - damping) / N``,
     so a vertex without incoming edges holds ``(1 - damping) / N``.
     """
-    e = _weighted_edges(edges, weight)
+    e = place_edges(_weighted_edges(edges, weight), hub_size)
     vertices = _by_id(endpoint_ids(edges)).persist()
     n = vertices.count()
     base = (1.0 - damping) / n if n else 0.0

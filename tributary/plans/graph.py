@@ -113,6 +113,12 @@ def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.triangle_counts(g.complete_vertices(_persons(spark, data_dir), links), links)
 
 
+def communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Circles of people who are mostly linked among themselves."""
+    links = _links(spark, data_dir)
+    return g.communities(g.complete_vertices(_persons(spark, data_dir), links), links)
+
+
 _VERTICES_SQL = """
 (SELECT id, name, age FROM persons
  UNION ALL

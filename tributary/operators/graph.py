@@ -242,8 +242,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     e = _checkpoint(e)
     before = _edge_digest(e)
     for _ in range(max_rounds):
-        large = _large_star(e).persist(StorageLevel.MEMORY_AND_DISK)
-        e = _checkpoint(_small_star(large))
+        large = _large_star(e, before[0]).persist(StorageLevel.MEMORY_AND_DISK)
+        e = _checkpoint(_small_star(large, before[0]))  # a large-star round adds no edges
         large.unpersist()
         after = _edge_digest(e)
         if after == before:
@@ -301,20 +301,20 @@ def _both_ways(e: DataFrame) -> DataFrame:
         e.select(F.col("b").alias("u"), F.col("a").alias("v")))
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame, count: int) -> DataFrame:
     """Connect every larger neighbour of u to the smallest vertex of u's neighbourhood."""
     d = _both_ways(e)
     m = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count(F.lit(1)).alias("n"))
-    out = (lookup(d.where(F.col("v") > F.col("u")), m, "u", "n")
+    out = (lookup(d.where(F.col("v") > F.col("u")), m, "u", "n", 2 * count)
            .select(F.least("v", "m").alias("a"), F.greatest("v", "m").alias("b")))
     return out.where(F.col("a") != F.col("b")).distinct()
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, count: int) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
     d = e.select(F.col("b").alias("u"), F.col("a").alias("v"))  # v < u
     m = d.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
-    nb = lookup(d, m, "u", "n").select(F.col("v").alias("x"), "m")
+    nb = lookup(d, m, "u", "n", count).select(F.col("v").alias("x"), "m")
     me = m.select(F.col("u").alias("x"), "m")
     out = nb.unionByName(me).select(F.least("x", "m").alias("a"), F.greatest("x", "m").alias("b"))
     return out.where(F.col("a") != F.col("b")).distinct()

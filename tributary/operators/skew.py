@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 HEAVY_PART = 1000
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str, total: int | None = None) -> DataFrame:
     """Inner join of ``rows`` with a ``table`` that has one row per key, safe for hot keys.
 
     ``weight`` is a column of ``table`` saying how many of ``rows`` have that key.
     The heavy keys - never more than :data:`HEAVY_PART`, whatever the data - are
     broadcast, so their rows stay where they are; all other keys meet in an
-    ordinary shuffled join. Both inputs are read more than once and should be
+    ordinary shuffled join. ``total`` is the number of ``rows``, or a bound that they do not
+    exceed; without it the weights are summed up first. Both inputs are read more than once and should be
     stored or cheap. Rows with a null key, or a key the table lacks, are left out.
     """
-    total = table.agg(F.coalesce(F.sum(weight), F.lit(0)).alias("n")).first()["n"]
+    if total is None:
+        total = table.agg(F.coalesce(F.sum(weight), F.lit(0)).alias("n")).first()["n"]
     heavy = F.col(weight) * HEAVY_PART > F.lit(total)
     hot = F.broadcast(table.where(heavy))
     cold = table.where(~heavy)

@@ -1,8 +1,10 @@
 import datetime as dt
+import random
 
 import numpy as np
 import pytest
 
+from tributary.operators import telemetry as telemetry_ops
 from tributary.plans import telemetry as tplan
 from tributary.plans import trades as trplan
 from tributary.plans import travel as tvplan
@@ -98,3 +100,22 @@ def test_travel_time_small(spark):
 def test_malformed_telemetry_can_stop_the_job(spark, data_dir):
     with pytest.raises(Exception, match="malformed telemetry line"):
         tplan.fleet_daily_report(spark, data_dir, fail_on_bad=True)
+
+
+def test_segments_of_one_busy_car(spark):
+    """Most readings belong to one car, over several hours; a plain scan gives the same segments."""
+    rng = random.Random(8)
+    start = dt.datetime(2025, 12, 1)
+    rows = sorted({("busy" if rng.random() < 0.8 else f"car{rng.randrange(30)}", start + dt.timedelta(seconds=7 * rng.randrange(3000)))
+                   for _ in range(3000)})
+    rows = [(n, car, ts, float(rng.choice([0, 10, 20, 30, 40, 50])), float(rng.randrange(20))) for n, (car, ts) in enumerate(rows)]
+    want, driven = [], {}
+    for _, car, ts, speed, _ in rows:
+        if speed:
+            driven.setdefault(car, []).append((ts, speed))
+        elif driven.get(car):
+            part = driven.pop(car)
+            want.append((car, part[0][0], len(part), int(max(s for _, s in part))))
+    events = spark.createDataFrame(rows, "id bigint, car_id string, ts timestamp, speed float, throttle float")
+    found = [tuple(r)[:4] for r in telemetry_ops.driving_segments(events).collect()]
+    assert sorted(found) == sorted(want) and len(want) > 300

@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tributary.operators.skew import lookup
 from tributary.operators.temporal import HOUR, next_times, running_sums_before, sequence_numbers, time_bucket
+from tributary.session import stored
 
 SEGMENT_COLUMNS = ["car_id", "start_time", "events", "max_speed", "erraticness", "style"]
 
@@ -82,20 +84,20 @@ def driving_segments(events: DataFrame, bucket_seconds: int = HOUR) -> DataFrame
     A segment holds the non-stop readings after one stop (or the car's first
     reading) and before the next, leaving out readings that share a stop's
     timestamp; only segments closed by a stop are returned. The segment of a
-    reading is the number of stops strictly before it, so the whole job is two
-    running counts and one aggregation.
+    reading is the number of stops strictly before it, so the whole job is a
+    running count and an aggregation, neither of which gathers a busy car in one task.
     """
     e = events.withColumn("_stop", (F.coalesce(F.col("speed"), F.lit(0.0)) == 0).cast("bigint"))
     ranked = running_sums_before(e, ["car_id"], "ts", [F.col("ts")], {"_before": F.col("_stop")},
                                  bucket_seconds, strict_time=True)
     # A reading that shares its instant with a stop is left out.
     ranked = ranked.withColumn("_stop_here", F.max("_stop").over(Window.partitionBy("car_id", "ts")))
-    stops = e.groupBy("car_id").agg(F.sum("_stop").alias("_total"))
-    kept = (ranked.where(F.col("_stop_here") == 0)
-            .join(stops, "car_id").where(F.col("_total") > F.col("_before")))
-    seg = kept.groupBy("car_id", "_before").agg(*_summary())
-    return seg.select("car_id", "start_time", "events", "max_speed", "erraticness",
-                      style_of(F.col("erraticness")).alias("style"))
+    seg = stored(ranked.where(F.col("_stop_here") == 0).groupBy("car_id", "_before").agg(*_summary()), "segments")
+    # Only now look at how many stops the car makes in all: there are far fewer segments than readings.
+    stops = stored(e.groupBy("car_id").agg(F.sum("_stop").alias("_total")).withColumn("_most", F.col("_total") + 1), "stops")
+    closed = lookup(seg, stops, "car_id", "_most").where("_total > _before")
+    return closed.select("car_id", "start_time", "events", "max_speed", "erraticness",
+                         style_of(F.col("erraticness")).alias("style"))
 
 
 def sort_events(events: DataFrame, bucket_seconds: int = HOUR) -> DataFrame:

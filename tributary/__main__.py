@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result as Parquet to this path")
     parser.add_argument("--master", default=None, help="Spark master when not started by spark-submit")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
-    parser.add_argument("--partitions", type=int, default=200, help="shuffle partitions")
+    parser.add_argument("--partitions", type=int, help="shuffle partitions (default: the session's own setting)")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.job == "list":

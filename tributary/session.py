@@ -9,13 +9,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def create_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
+def create_session(master: str | None = "local[*]", shuffle_partitions: int | None = None,
                    app_name: str = "tributary", **conf: str) -> SparkSession:
     """Build (or reuse) a session configured the way the jobs expect.
 
     UTC session time, adaptive execution with skew-join handling, and no web UI.
-    ``master=None`` leaves the master to ``spark-submit``; on a cluster pass a
-    ``shuffle_partitions`` sized to the data (AQE coalesces small ones).
+    ``master=None`` leaves the master to ``spark-submit``. Without ``shuffle_partitions``
+    the cluster's own setting holds; size it to the data (AQE coalesces small partitions).
     Extra Spark settings may be passed as keyword arguments with dots written as
     double underscores, e.g. ``spark__driver__memory="8g"``.
     """
@@ -24,7 +24,6 @@ def create_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
         builder = builder.master(master)
     builder = (
         builder.appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -32,6 +31,8 @@ def create_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     return builder.getOrCreate()

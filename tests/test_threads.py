@@ -1,6 +1,7 @@
 """Threads and similar mails of an archive, and suggestions in a follow graph."""
 
 import datetime as dt
+import pathlib
 import random
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tests.oracle import assert_same
 from tributary.operators.forest import forest_roots
 from tributary.operators.graph import follow_suggestions
 from tributary.plans import graph, mail
+from tributary.session import shared_dir
 
 
 def _climb(parents):
@@ -62,6 +64,23 @@ def test_similar_mails(spark, duck, data_dir):
     assert_same(mail.similar_mails(spark, data_dir), duck, mail.SIMILAR_MAILS_SQL)
 
 
+def test_similar_mails_store_no_pairs_that_are_compared(spark, duck):
+    rng = random.Random(3)
+    words = [a + b for a in "bdfgklmnprst" for b in ("eno", "iru", "ola")]
+    at = dt.datetime(2025, 11, 1)
+    mails = [(f"m{k:03}", at, "ann@x.org", "s", " ".join(rng.choices(words, k=6)), None) for k in range(300)]  # made-up mails
+    duck.execute("CREATE OR REPLACE TEMP TABLE alike (message_id VARCHAR, ts TIMESTAMP, sender VARCHAR, subject VARCHAR, body VARCHAR, reply_to VARCHAR)")
+    duck.executemany("INSERT INTO alike VALUES (?, ?, ?, ?, ?, ?)", mails)
+    rows = spark.createDataFrame(mails, "message_id string, ts timestamp, sender string, subject string, body string, reply_to string")
+    folder = pathlib.Path(shared_dir(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    similar = mail.ops.similar_mails(rows, block=40)
+    assert_same(similar, duck, mail.SIMILAR_MAILS_SQL.replace("FROM mails", "FROM alike"))
+    stored = [spark.read.parquet(str(f)).count() for f in set(folder.iterdir()) - before if any(f.glob("*.parquet"))]
+    assert 0 < sum(stored) < 3 * 6 * len(mails)
+
+
+
 def test_suggestions(spark, duck, data_dir):
     assert_same(graph.follow_suggestions(spark, data_dir), duck, graph.FOLLOW_SUGGESTIONS_SQL)
 

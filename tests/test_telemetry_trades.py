@@ -119,3 +119,29 @@ def test_segments_of_one_busy_car(spark):
     events = spark.createDataFrame(rows, "id bigint, car_id string, ts timestamp, speed float, throttle float")
     found = [tuple(r)[:4] for r in telemetry_ops.driving_segments(events).collect()]
     assert sorted(found) == sorted(want) and len(want) > 300
+
+
+class _Counted(int):
+    """A time that counts how often it is compared."""
+    compared = 0
+
+    def __le__(self, other):
+        _Counted.compared += 1
+        return int(self) <= int(other)
+
+    def __lt__(self, other):
+        _Counted.compared += 1
+        return int(self) < int(other)
+
+    def __gt__(self, other):
+        _Counted.compared += 1
+        return int(self) > int(other)
+
+
+def test_busy_customer_does_not_compare_every_trade_with_every_version():
+    from tributary.streaming.trades import version_lookup
+    in_force = version_lookup([(_Counted(at), f"v{at}") for at in range(10, 20_010, 10)] + [(_Counted(50), "v50b")], "none")
+    assert [in_force(at) for at in (9, 10, 55, 20_000, 99_999)] == ["none", "v10", "v50b", "v20000", "v20000"]
+    _Counted.compared = 0
+    assert [in_force(_Counted(at)) for at in range(60, 10_000)] == [f"v{at // 10 * 10}" for at in range(60, 10_000)]
+    assert _Counted.compared < 9_940 * 15

@@ -1,5 +1,7 @@
 import random
+from collections import Counter
 
+from tributary.llm import pairwise_quality
 from tributary.llm.pairwise_quality import score_quality
 from tributary.llm.toxicity import score_toxicity
 
@@ -50,3 +52,22 @@ def test_odd_documents_and_labels(spark, odd_docs, odd_texts, no_docs):
         assert {r.score for r in score(odd_docs, same).collect()} == {alike}
         assert score(odd_docs, labels.limit(0)).count() == len(rows)
         assert score(no_docs, labels).count() == 0
+
+
+def test_quality_is_learned_from_all_labels(spark, monkeypatch):
+    # Made-up documents: every seventh is noise.
+    docs = spark.range(21_000).selectExpr("id AS doc_id", "repeat(if(id % 7 = 0, '## ', 'word '), 12 + int(id % 5)) AS text")
+    learned = []
+    weigh = pairwise_quality.preference_weights
+    monkeypatch.setattr(pairwise_quality, "preference_weights", lambda known: learned.append(known.count()) or weigh(known))
+    rows = score_quality(docs, docs.selectExpr("doc_id", "int(doc_id % 7 <> 0) AS quality"))
+    assert learned == [21_000]
+    assert rows.where("predicted = int(doc_id % 7 <> 0)").count() == 21_000
+
+
+def test_every_labelled_document_has_its_partners(spark):
+    known = spark.range(900).selectExpr("id AS doc_id", "array(double(id)) AS x", "double(id % 30 > 0) AS label")
+    pairs = [(r.good[0], r.bad[0]) for r in pairwise_quality.preference_pairs(known, partners=3, block=100).collect()]
+    assert len(pairs) == 2700 and all(good % 30 and not bad % 30 for good, bad in pairs)
+    seen = Counter(x for pair in pairs for x in pair)
+    assert len(seen) == 900 and min(seen.values()) >= 3

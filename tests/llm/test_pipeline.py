@@ -3,6 +3,8 @@ import random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tributary.llm import pairwise_quality
+from tributary.llm.jobs import HELD_OUT
 
 
 def test_every_stage_takes_odd_documents(spark, odd_docs, no_docs, tmp_path):
@@ -39,3 +41,16 @@ def test_clean_documents_without_an_id_or_with_a_shared_one_stay(spark, data_dir
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, kept, data_dir).localCheckpoint()
         assert kept.where(F.col("text").isin(texts)).count() == len(texts), name
+
+
+def test_classifier_stage_learns_from_all_labels_in_use(spark, monkeypatch, tmp_path):
+    # Made-up documents: every seventh is noise.
+    docs = spark.range(27_000).selectExpr("id AS doc_id", "repeat(if(id % 7 = 0, '## ', 'word '), 12 + int(id % 5)) AS text", "'x' AS source")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 7 <> 0) AS quality")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    learned = []
+    weigh = pairwise_quality.preference_weights
+    monkeypatch.setattr(pairwise_quality, "preference_weights", lambda known: learned.append(known.count()) or weigh(known))
+    kept = corpus_pipeline.apply_quality_classifier(spark, docs, str(tmp_path))
+    assert learned == [labels.where(f"NOT {HELD_OUT}").count()] and learned[0] > 20_000
+    assert kept.count() == labels.where("quality = 1").count()

@@ -1,5 +1,7 @@
 import random
-from collections import Counter
+
+import numpy as np
+import pytest
 
 from tributary.llm import pairwise_quality
 from tributary.llm.pairwise_quality import score_quality
@@ -66,8 +68,27 @@ def test_quality_is_learned_from_all_labels(spark, monkeypatch):
 
 
 def test_every_labelled_document_has_its_partners(spark):
-    known = spark.range(900).selectExpr("id AS doc_id", "array(double(id)) AS x", "double(id % 30 > 0) AS label")
-    pairs = [(r.good[0], r.bad[0]) for r in pairwise_quality.preference_pairs(known, partners=3, block=100).collect()]
-    assert len(pairs) == 2700 and all(good % 30 and not bad % 30 for good, bad in pairs)
-    seen = Counter(x for pair in pairs for x in pair)
-    assert len(seen) == 900 and min(seen.values()) >= 3
+    known = spark.range(900).selectExpr("id AS doc_id", "array(id / 900, double(id % 7)) AS x", "double(id % 30 > 0) AS label")
+    x = np.array([[i / 900, i % 7] for i in range(900)])
+    is_good = np.arange(900) % 30 > 0
+    apart = (x[is_good][:, None] - x[~is_good]).reshape(-1, 2)  # every good document beside every bad one
+    weights = np.array([0.8, -0.3])
+    wrong = 1 / (1 + np.exp(apart @ weights))
+    pairs, loss, slope, curve = pairwise_quality.compare_all(known, weights)
+    assert pairs == len(apart) == 870 * 30
+    assert loss == pytest.approx(-np.log(1 - wrong).mean(), rel=1e-5)
+    assert slope == pytest.approx(-(wrong[:, None] * apart).mean(axis=0), abs=1e-4)
+    assert curve == pytest.approx((apart.T * wrong * (1 - wrong)) @ apart / len(apart), abs=1e-4)
+
+
+def test_weights_fit_all_pairs(spark):
+    # Made-up features: the second one alone tells good from bad, with errors; the third never changes.
+    rng = np.random.default_rng(3)
+    x = np.column_stack([rng.normal(size=400), rng.normal(size=400), np.ones(400)])
+    is_good = x[:, 1] + rng.normal(size=400) > 0.5
+    known = spark.createDataFrame([(i, v.tolist(), float(g)) for i, (v, g) in enumerate(zip(x, is_good))],
+                                  "doc_id long, x array<double>, label double")
+    weights = np.array(pairwise_quality.preference_weights(known))
+    apart = (x[is_good][:, None] - x[~is_good]).reshape(-1, 3)
+    slope = -(apart / (1 + np.exp(apart @ weights))[:, None]).mean(axis=0) + 1e-3 * (apart ** 2).mean(axis=0) * weights
+    assert np.abs(slope).max() < 1e-3 and weights[1] > 1 and abs(weights[2]) < 1e-9

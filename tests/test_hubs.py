@@ -1,6 +1,7 @@
 """Graph jobs on graphs in which one vertex holds a large share of the edges, and communities."""
 
 import collections
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,3 +63,18 @@ def test_communities_with_a_hub(spark, star):
     edges = [tuple(r) for r in star.collect()]
     found = g.communities(spark.range(0, 2002), star, rounds=5, hub_size=500)
     assert sorted(map(tuple, found.collect())) == _propagated(range(2002), edges, 5)
+
+
+def test_message_rounds_do_not_sort_the_edges_again(spark):
+    placed = g.place_edges(spark.range(1000).selectExpr("id % 50 AS src", "id AS dst", "1.0D AS w"))
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        sent = g.aggregate_messages(placed, spark.range(50).selectExpr("id", "1.0D AS rank"), "left", s=F.sum("w"))
+        plan = sent._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+        placed.unpersist()
+    assert "SortMergeJoin" in plan
+    assert not re.search(r"Sort \[src[^\n]*\n(?:[^\n]*Filter[^\n]*\n)?[^\n]*InMemoryTableScan", plan)

@@ -1,11 +1,14 @@
 """Stream jobs against their batch forms, over several micro-batches and across a restart."""
 
+import pickle
 import time
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.oracle import assert_same
 from tributary.operators import rides as ride_ops
@@ -19,7 +22,7 @@ from tributary.plans import travel as travel_plan
 from tributary.session import read_table, run_folder
 from tributary.streaming import rides as sr
 from tributary.streaming import telemetry as st
-from tributary.streaming.ordered import keyed_state_store
+from tributary.streaming.ordered import PART, InEventTime, keyed_state_store
 from tributary.streaming.runner import BoundedReplay
 from tributary.streaming.sources import car_events, ride_events
 from tributary.streaming.travel import travel_time_prediction_stream
@@ -176,3 +179,16 @@ def scattered(spark, data_dir):
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_results_do_not_depend_on_how_files_are_cut(spark, duck, scattered, job, sql):
     assert_same(job(spark, scattered), duck, sql)
+
+
+def test_busy_keys_are_taken_in_by_parts():
+    # Made-up readings of one car, more than are taken in at a time.
+    entries, timers = [], []
+    keyed = InEventTime(StructType().add("at", "long").add("speed", "double"), 1)
+    keyed.waiting = SimpleNamespace(appendValue=entries.append)
+    keyed.handle = SimpleNamespace(registerTimer=timers.append)
+    rows = (Row(car="a", at=at * 1000, speed=1.0) for at in range(2 * PART + 5, 0, -1))
+    assert list(keyed.handleInputRows(("a",), rows, SimpleNamespace(getCurrentWatermarkInMs=lambda: 0))) == []
+    parts = [pickle.loads(entry) for (entry,) in entries]
+    assert [len(part) for part in parts] == [PART, PART, 5]
+    assert parts[-1][-1] == (1000, 1.0) and timers == [1]

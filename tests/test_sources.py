@@ -163,3 +163,9 @@ def test_lines_with_faulty_fields_are_set_aside(spark, tmp_path):
     spark.createDataFrame([("a b\tB\t1.250e+00",), ("a\tb",), ("a\tb\t0",), ("\tb\t1",), ("a\tb\t1\t2",)],
                           "v string").write.text(named)
     assert read_weighted_string_edges(spark, named).collect() == [("a b", "B", 1.25)]
+
+
+def test_telemetry_lines_are_split_once(spark):
+    from tributary.sources.car_events import parse_car_lines
+    lines = spark.range(3).selectExpr("string(id) AS line")
+    assert parse_car_lines(lines)._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1

@@ -5,6 +5,7 @@ import time
 from collections import Counter
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from tributary.session import read_table, run_folder
 from tributary.streaming import rides as sr
 from tributary.streaming import telemetry as st
 from tributary.streaming.ordered import PART, InEventTime, keyed_state_store
+from tributary.streaming.packed import PackedInEventTime, from_packs, packed_by, unpacked
 from tributary.streaming.runner import BoundedReplay
 from tributary.streaming.sources import car_events, ride_events
 from tributary.streaming.travel import travel_time_prediction_stream
@@ -192,3 +194,41 @@ def test_busy_keys_are_taken_in_by_parts():
     parts = [pickle.loads(entry) for (entry,) in entries]
     assert [len(part) for part in parts] == [PART, PART, 5]
     assert parts[-1][-1] == (1000, 1.0) and timers == [1]
+
+
+def test_rows_are_packed_by_key(spark):
+    # Made-up readings of three cars; every seventh lacks its speed.
+    readings = spark.range(0, 3000, 1, 2).selectExpr(
+        "concat('car', id % 3) AS car", "id AS at", "CASE WHEN id % 7 > 0 THEN id / 2 END AS speed")
+    packs = packed_by(readings, "car")
+    assert Counter(r.car for r in packs.collect()) == {"car0": 2, "car1": 2, "car2": 2}
+    assert _bag(unpacked(packs.select("rows"), "at bigint, speed double")) == _bag(readings.select("at", "speed"))
+
+
+@pytest.mark.parametrize("job, opener", [
+    (st.sort_events_stream, car_events), (st.driving_segments_stream, car_events)], ids=lambda x: getattr(x, "__name__", ""))
+def test_no_single_readings_reach_the_state(spark, data_dir, job, opener):
+    plan = job(opener(spark, data_dir, None))._jdf.queryExecution().analyzed().toString()
+    below = plan[plan.index("TransformWithState"):]
+    assert below.index("MapInArrow pack(") < below.index("Deduplicate")
+
+
+def test_packed_rows_leave_in_order_once_due():
+    # Made-up readings of one car in no order of time; two of them come after the watermark.
+    state, timers, released = [], [], []
+
+    class Kept(PackedInEventTime):
+        def release(self, key, rows, watermark_ms):
+            released.extend(rows.to_pylist())
+            return iter(())
+
+    keyed = Kept("at", "id")
+    keyed.waiting = SimpleNamespace(appendValue=state.append, get=lambda: iter(list(state)), clear=state.clear,
+                                    put=lambda rows: state.__setitem__(slice(None), rows))
+    keyed.handle = SimpleNamespace(registerTimer=timers.append)
+    packs = [pa.table({"at": [9000, 2000], "id": ["c", "b"]}), pa.table({"at": [2000, 7000, 1000], "id": ["a", "d", None]})]
+    rows = [row for pack in packs for row in PackedInEventTime.packs(pack)]
+    assert list(keyed.handleInputRows(("x",), iter(rows), SimpleNamespace(getCurrentWatermarkInMs=lambda: 0))) == []
+    assert list(keyed.handleExpiredTimer(("x",), SimpleNamespace(getCurrentWatermarkInMs=lambda: 5), None)) == []
+    assert [(r["at"], r["id"]) for r in released] == [(1000, None), (2000, "a"), (2000, "b")]
+    assert sorted(from_packs([pack for (pack,) in state])["at"].to_pylist()) == [7000, 9000] and timers == [1, 7]

@@ -174,3 +174,15 @@ def test_weighted_pagerank_of_text_edges(spark, data_dir):
     got = {r.id: r["rank"] for r in weighted_edge_pagerank(spark, data_dir).collect()}
     assert got.keys() == ids
     assert all(abs(got[i] - rank[i]) < 1e-9 for i in ids)
+
+
+def test_converged_ranks_skip_ahead_to_the_fixpoint(spark):
+    # Two made-up circles of 50; ten of the first also follow someone in the second, so rank seeps over for long.
+    edges = [(v + c, (v + k) % 50 + c) for c in (0, 50) for v in range(50) for k in (1, 4, 9, 16, 25)] + [(v, v + 50) for v in range(10)]
+    found = pr.pagerank_converged(spark.createDataFrame(edges, "src bigint, dst bigint"), max_iter=30)  # plain rounds need more
+    src, dst = np.array(edges).T
+    ranks = np.ones(100)
+    for _ in range(200):
+        ranks = 0.15 + 0.85 * np.bincount(dst, (ranks / np.bincount(src))[src])
+    want = ranks * 100 / ranks.sum()
+    assert found.count() == 100 and all(abs(r["rank"] - want[r.id]) < 1e-3 * want[r.id] for r in found.collect())

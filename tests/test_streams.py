@@ -206,7 +206,8 @@ def test_rows_are_packed_by_key(spark):
 
 
 @pytest.mark.parametrize("job, opener", [
-    (st.sort_events_stream, car_events), (st.driving_segments_stream, car_events)], ids=lambda x: getattr(x, "__name__", ""))
+    (st.sort_events_stream, car_events), (st.driving_segments_stream, car_events),
+    (travel_time_prediction_stream, ride_events)], ids=lambda x: getattr(x, "__name__", ""))
 def test_no_single_readings_reach_the_state(spark, data_dir, job, opener):
     plan = job(opener(spark, data_dir, None))._jdf.queryExecution().analyzed().toString()
     below = plan[plan.index("TransformWithState"):]

@@ -16,6 +16,7 @@ from tributary.streaming import ordered
 from tributary.streaming.candles import run_price_candles
 from tributary.streaming.runner import BoundedReplay, table_stream
 from tributary.streaming.sources import watermarked
+from tributary.streaming.weblogs import numbered_requests
 
 START = dt.datetime(2025, 12, 1)
 
@@ -59,6 +60,17 @@ def test_broken_pages(spark, duck, data_dir):
     assert_same(streams.broken_pages(spark, data_dir), duck, weblogs.BROKEN_PAGES_SQL)
 
 
+def test_requests_of_a_log_stream_are_parsed_once_per_line(spark):
+    # Made-up log lines for the test; the last four are deliberately broken.
+    good = 'h - - [03/Feb/2020:23:30:00 -0400] "GET /a?b HTTP/1.0" 404 -'
+    rows = [good, good, good + " ", 'h - - [03/Feb/2020:23:30:00 -0400] "GET / HTTP/1.0" 2x0 12',
+            'h - - [31/Feb/2020:23:30:00 -0400] "GET / HTTP/1.0" 200 12', "", None]
+    requests = numbered_requests(spark.createDataFrame([(line,) for line in rows], "line string").distinct())
+    assert [(r.ip, str(r.ts), r.status, r.endpoint) for r in requests.collect()] == [("h", "2020-02-04 03:30:00", 404, "/a?b")] * 2
+    assert requests.select("line_id").distinct().count() == 2
+    assert requests._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") == 1
+
+
 def test_candles(spark, duck, data_dir):
     assert_same(streams.price_candles(spark, data_dir), duck, trades.PRICE_CANDLES_SQL)
 

broken_pages: parse each log line once before the replay

Symptom: broken_pages spent most of its processor time on reading log lines, before any request was judged.
Evidence: On 421,260 lines the scan stage took 51 s of task time. Spark had pushed the filter on parsed lines below the parser's steps and repeated its regular expressions there, 27 replacements for each line in place of one.
Fix: Parsed requests are now kept with keep_rows, like those of the other log jobs, so each expression runs once for a line. The rows are the same.
Effect: at 1 GB of input CPU 2309 -> 1633 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 58 -> 19 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 10209 -> 6597 s, shuffle 6.19 -> 6.20 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 3.70 GB, longest task 408 -> 438 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 2315 -> 1735 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 67 -> 21 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tributary.operators.weblogs import FAILED, page_losses
 from tributary.sources.access_log import parse_access_log
+from tributary.sources.outcome import keep_rows
 from tributary.streaming.ordered import keyed_state_store, next_decides
 from tributary.streaming.runner import BoundedReplay, table_stream
 from tributary.streaming.sources import watermarked
@@ -21,12 +22,17 @@ def failed_requests_stream(requests: DataFrame, limit_minutes: int = 30) -> Data
                         limit_minutes * 60, ("status", "endpoint"))
 
 
+def numbered_requests(lines: DataFrame) -> DataFrame:
+    """``ip, ts, status, endpoint`` of every line that parses, with a ``line_id`` that identical lines share."""
+    parsed = parse_access_log(lines).withColumn("line_id", F.xxhash64("line"))
+    return keep_rows(parsed, F.col("parsed"), ["ip", "ts", "status", "endpoint", "line_id"])
+
+
 def run_broken_pages(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
     """Replay the log, store the fate of every failed request, and sum them up by page. Identical lines count once."""
     replay = BoundedReplay(spark, run_dir)
     lines = spark.read.parquet(f"{data_dir.rstrip('/')}/access_lines.parquet").distinct()
-    parsed = parse_access_log(lines).where("parsed").select("ip", "ts", "status", "endpoint", F.xxhash64("line").alias("line_id"))
-    parsed.write.parquet(f"{run_dir}/requests/requests.parquet")
+    numbered_requests(lines).write.parquet(f"{run_dir}/requests/requests.parquet")
     ordered = replay.in_time_order(f"{run_dir}/requests", "requests", "ts")
     requests = watermarked(replay.mark(table_stream(spark, ordered, "requests")), "ts", "1 minute", ["line_id"]).drop("line_id")
     with keyed_state_store(spark):

@@ -4,6 +4,7 @@ import datetime as dt
 import pathlib
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
@@ -81,6 +82,19 @@ def test_similar_mails_store_no_pairs_that_are_compared(spark, duck):
 
 
 
+def test_mails_go_only_to_words_where_they_can_be_similar(spark, monkeypatch):
+    at = dt.datetime(2025, 11, 1)
+    bodies = [f"{rare} common common" for rare in ("red", "green", "blue", "white", "black") for _ in range(2)] + ["", None]  # made-up mails
+    mails = spark.createDataFrame([(f"m{k:02}", at, "ann@x.org", "s", body, None) for k, body in enumerate(bodies)],
+                                  "message_id string, ts timestamp, sender string, subject string, body string, reply_to string")
+    pairs = mail.ops.similar_mails(mails).collect()
+    assert sorted((r.message_id, r.other_id, round(r.similarity, 9)) for r in pairs) == [
+        (f"m{k:02}", f"m{k + 1:02}", 1.0) for k in range(0, 10, 2)]
+    monkeypatch.setattr(mail.ops, "_compare_finders", lambda threshold: lambda met: pa.table(
+        {"message_id": met["message_id"], "other_id": met["message_id"], "similarity": [1.0] * met.num_rows}))
+    assert sorted(r.message_id for r in mail.ops.similar_mails(mails).collect()) == [f"m{k:02}" for k in range(10)]
+
+
 def test_suggestions(spark, duck, data_dir):
     assert_same(graph.follow_suggestions(spark, data_dir), duck, graph.FOLLOW_SUGGESTIONS_SQL)
 
